@@ -42,12 +42,35 @@ def regex_capture(c: Column | str, pattern: str, group: int) -> Column:
 
 def date_text(starttime: Column | str) -> Column:
     """Start text up to its last space; NULL when there is no space."""
-    return regex_capture(starttime, DATE_TEXT_PATTERN, 1)
+    s = _col(starttime)
+    after_last_space = F.substring_index(s, " ", -1)
+    return F.when(
+        F.instr(s, " ") > 0,
+        F.substring(s, F.lit(1), F.length(s) - F.length(after_last_space) - F.lit(1)),
+    )
 
 
-def date_part_texts(starttime: Column | str) -> tuple[Column, Column, Column]:
-    """Month, day and year texts of an ``A/B/C D`` start time (greedy from the left)."""
-    return tuple(regex_capture(starttime, DATE_PARTS_PATTERN, g) for g in (1, 2, 3))
+def date_part_texts(date: Column | str) -> tuple[Column, Column, Column]:
+    """Month, day and year texts of a start time's date text (see :func:`date_text`).
+
+    A start time reads as ``A/B/C D`` with every part as long as possible
+    from the left, i.e. the regular expression ``^(.*)/(.*)/(.*) (.*)$``
+    with dot matching line breaks.  C therefore ends at the last space, B
+    and C are the last two slash-separated parts of the date text and A is
+    everything before them, slashes included.  ``'1/2/2014 9:00 AM'`` gives
+    year text ``'2014 9:00'``.  Fewer than two slashes (or no date text)
+    gives NULL for all three.  Written with ``split`` rather than a regular
+    expression per part.
+    """
+    parts = F.split(_col(date), "/")
+    n = F.size(parts)
+    matched = n >= 3
+    month = F.array_join(F.slice(parts, F.lit(1), n - F.lit(2)), "/")
+    return (
+        F.when(matched, month),
+        F.when(matched, F.element_at(parts, -2)),
+        F.when(matched, F.element_at(parts, -1)),
+    )
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -58,12 +81,9 @@ def lenient_int(c: Column | str) -> Column:
     exponents) and values outside 32 bits become NULL.
     """
     c = _col(c)
-    digits = F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)
-    negative = c.startswith("-")
-    whole = F.when(digits == "", F.lit("0")).otherwise(
-        F.when(negative, F.concat(F.lit("-"), digits)).otherwise(digits)
-    )
-    return F.when(c.rlike(DECIMAL_TEXT_PATTERN), whole.try_cast("int"))
+    whole = F.substring_index(c, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(c.rlike(DECIMAL_TEXT_PATTERN), value)
 
 
 def digit_runs_shape(c: Column | str) -> Column:

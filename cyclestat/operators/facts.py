@@ -10,14 +10,25 @@ from cyclestat.schemas import DAILY_FACTS, DAY_KEYS, names
 
 
 def join_on_day(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Inner equi-join on (year, month, day); NULL parts never match.
+    """Inner join on (year, month, day); a day with a NULL part never matches.
+
+    The right side's undated rows are dropped first and the keys are then
+    compared null-safe, which gives exactly the inner-join result.  Written
+    this way because a plain equi-join makes the optimizer infer
+    ``IS NOT NULL`` filters on the left keys and push them down to the raw
+    scan, re-evaluating the date parsing inside the filter.
 
     Both sides are daily aggregates, one row per day, so the join is
     one-to-one.  No broadcast hint: adaptive execution measures the
     aggregated sides at run time and broadcasts one when it is small, and
     falls back to a shuffle join otherwise.
     """
-    return left.join(right, DAY_KEYS, "inner")
+    right = dated(right)
+    cond = [left[k].eqNullSafe(right[k]) for k in DAY_KEYS]
+    joined = left.join(right, cond, "inner")
+    return joined.select(*[left[k] for k in DAY_KEYS],
+                         *[left[c] for c in left.columns if c not in DAY_KEYS],
+                         *[right[c] for c in right.columns if c not in DAY_KEYS])
 
 
 def daily_facts(daily_rides: DataFrame, daily_weather: DataFrame) -> DataFrame:

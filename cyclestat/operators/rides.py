@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclestat.functions.numeric import age_from_year, round_half_up
@@ -21,34 +21,45 @@ def require_fields(records: DataFrame, fields: list[str] = REQUIRED_TRIP_FIELDS)
     return records.where(all_present(fields))
 
 
-def ride_columns(keep: list[str] | None = None) -> list[Column]:
-    """Typed ride columns computed from raw trip fields, after the completeness filter.
+def with_date_parts(df: DataFrame, carry: list[str]) -> DataFrame:
+    """``carry`` columns plus ``date`` and the INT ``month``, ``day``, ``year`` of ``starttime``.
 
     ``date`` is the start text up to its last space; month, day and year are
-    the parts of ``A/B/C D`` (greedy from the left) cast leniently; duration
-    and birth year are cast leniently.  No calendar check is made.
+    the parts of ``A/B/C D`` (greedy from the left) cast leniently.  No
+    calendar check is made.  The work is split into projections that each
+    reference the previous one's columns, so every derived text is computed
+    once per row; the optimizer keeps them apart because collapsing would
+    duplicate non-trivial string expressions.
     """
-    month_t, day_t, year_t = date_part_texts("starttime")
-    cols = [F.col(c) for c in (keep or [])]
-    return cols + [
-        F.col("trip_id"),
-        date_text("starttime").alias("date"),
-        lenient_int(month_t).alias("month"),
-        lenient_int(day_t).alias("day"),
-        lenient_int(year_t).alias("year"),
-        lenient_int("tripduration").alias("tripduration"),
-        F.col("gender"),
+    with_date = df.select(*carry, date_text("starttime").alias("date"))
+    month_t, day_t, year_t = date_part_texts("date")
+    with_parts = with_date.select(*carry, "date", month_t.alias("_m"), day_t.alias("_d"), year_t.alias("_y"))
+    return with_parts.select(
+        *carry, "date",
+        lenient_int("_m").alias("month"), lenient_int("_d").alias("day"), lenient_int("_y").alias("year"),
+    )
+
+
+def type_rides(complete: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed ride columns (``keep`` columns first) computed from complete raw trip records."""
+    keep = list(keep or [])
+    raw = [c for c in ("trip_id", "tripduration", "gender", "birthyear") if c not in keep]
+    parted = with_date_parts(complete, keep + raw)
+    return parted.select(
+        *keep, "trip_id", "date", "month", "day", "year",
+        lenient_int("tripduration").alias("tripduration"), "gender",
         lenient_int("birthyear").alias("birthyear"),
-    ]
+    )
 
 
 def clean_rides(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed rides: incomplete trips dropped, start date split as text, numbers cast leniently.
 
     One row per kept record; repeated records stay.  ``keep`` names raw
-    columns to carry in front (e.g. ``source_file``).
+    columns to carry in front (e.g. ``source_file``).  The completeness
+    filter runs before any cast.
     """
-    return require_fields(trips).select(*ride_columns(keep))
+    return type_rides(require_fields(trips), keep)
 
 
 def incomplete_trips(trips: DataFrame) -> DataFrame:

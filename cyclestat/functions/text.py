@@ -7,12 +7,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A trip start reads as A/B/C D; every part is as long as possible from the left.
-DATE_PARTS_PATTERN = r"(?s)^(.*)/(.*)/(.*) (.*)$"
-# The date text is everything before the last space.
-DATE_TEXT_PATTERN = r"(?s)^(.*) (.*)$"
-# Decimal text that the lenient integer cast accepts: optional sign, digits, optional fraction.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Decimal text that the lenient integer cast accepts: optional sign, digits, optional
+# fraction; anchored with \z rather than $ so that a trailing line break does not pass.
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

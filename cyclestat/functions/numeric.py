@@ -44,6 +44,34 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return int_divide(F.sum(total_from_mean(value, weight)), F.sum(_col(weight).cast("decimal(38,0)")))
 
 
+# Exact decimal type the weather means are summed in.
+MEAN_DECIMAL = "decimal(38,18)"
+
+
+def exact_sum(x: Column | str) -> Column:
+    """Aggregate: sum of a DOUBLE column in DECIMAL(38,18), exact and independent of row order.
+
+    NaN, infinite and out-of-range values do not convert and are skipped.
+    """
+    return F.sum(_col(x).try_cast(MEAN_DECIMAL))
+
+
+def mean_of_sum(total: Column, count: Column) -> Column:
+    """An exact decimal sum divided by its count, as DOUBLE; NULL for a zero count."""
+    return F.try_divide(total, count.cast("decimal(20,0)")).cast("double")
+
+
+def exact_mean(x: Column | str) -> Column:
+    """Aggregate: mean of the non-NULL values of a DOUBLE column, the same on any partitioning.
+
+    Floating-point sums depend on the order rows are added in, so the same
+    data spread over different tasks can give means differing in the last
+    bits; summing in DECIMAL(38,18) makes every run give the same double.
+    """
+    x = _col(x)
+    return mean_of_sum(exact_sum(x), F.count(x.try_cast(MEAN_DECIMAL)))
+
+
 def majority_flag(flag: Column | str) -> Column:
     """Aggregate: 1 when at least half of the non-NULL readings are 1; NULL if none."""
     return F.floor(F.avg(_col(flag)) + F.lit(0.5)).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclestat.functions.cells import cell_or_missing, report_title
-from cyclestat.functions.numeric import int_divide, is_one, month_name, total_from_mean
+from cyclestat.functions.numeric import exact_mean, int_divide, is_one, month_name, total_from_mean
 from cyclestat.schemas import CONDITIONS, MONTHLY_VIEW, REPORT_YEAR, WEATHER_VIEW_CELLS, names
 
 
@@ -16,9 +16,9 @@ def _month_measures() -> list:
         int_divide(F.sum(total_from_mean("avgtrip", "numtrips")), trips).alias("avgtrip"),
         F.sum("numtrips").cast("bigint").alias("numtrips"),
         int_divide(F.sum(total_from_mean("avgage", "numtrips")), trips).alias("avgage"),
-        F.avg("temp").alias("temp"),
-        F.avg("visibility").alias("visibility"),
-        F.avg("windspeed").alias("windspeed"),
+        exact_mean("temp").alias("temp"),
+        exact_mean("visibility").alias("visibility"),
+        exact_mean("windspeed").alias("windspeed"),
     ]
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestat.functions.numeric import clear_from_means, majority_flag
+from cyclestat.functions.numeric import clear_from_means, exact_mean, majority_flag
 from cyclestat.schemas import DAY_KEYS, DEFAULT_STATION, FLAGS
 
 # Missing-value markers some stations send in place of a measurement.
@@ -23,9 +23,9 @@ def filter_station(readings: DataFrame, station: int = DEFAULT_STATION) -> DataF
 def _day_measures() -> list:
     means = [F.avg(f) for f in FLAGS]
     return [
-        F.avg("meanTemperature").alias("temp"),
-        F.avg("meanVisibility").alias("visibility"),
-        F.avg("meanWindSpeed").alias("windspeed"),
+        exact_mean("meanTemperature").alias("temp"),
+        exact_mean("meanVisibility").alias("visibility"),
+        exact_mean("meanWindSpeed").alias("windspeed"),
         *[majority_flag(f).alias(f) for f in FLAGS],
         clear_from_means(means).alias("clear"),
     ]
@@ -34,6 +34,9 @@ def _day_measures() -> list:
 def daily_weather(readings: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
     """One station's readings per calendar day: three means, six majority flags, ``clear``.
 
+    The three means are exact (:func:`~cyclestat.functions.numeric.exact_mean`),
+    so reruns on any partitioning publish the same values.
+
     A flag is 1 when at least half of the day's non-NULL readings have it;
     ``clear`` tests the unrounded means, so one rainy reading in three makes
     a day neither rainy nor clear.  Sentinel values are averaged in as sent.

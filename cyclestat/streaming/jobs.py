@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cyclestat.functions.numeric import clear_from_means, round_half_up
+from cyclestat.functions.numeric import MEAN_DECIMAL, clear_from_means, exact_sum, mean_of_sum
 from cyclestat.operators.facts import dated
 from cyclestat.operators.rides import clean_rides, incomplete_trips
 from cyclestat.operators.views import format_month_line, monthly_view
@@ -138,16 +138,22 @@ WEATHER_STATE = T.StructType(
     [T.StructField(k, T.IntegerType()) for k in DAY_KEYS]
     + [T.StructField("readings", T.LongType())]
     + [f for name, _ in WEATHER_MEASURES
-       for f in (T.StructField(f"{name}_sum", T.DoubleType()), T.StructField(f"{name}_n", T.LongType()))]
+       for f in (T.StructField(f"{name}_sum", T.DecimalType(38, 18)), T.StructField(f"{name}_n", T.LongType()))]
     + [f for flag in FLAGS
        for f in (T.StructField(f"{flag}_sum", T.LongType()), T.StructField(f"{flag}_n", T.LongType()))]
 )
 
 
-def _weather_sums(readings: DataFrame) -> list:
-    aggs = [F.count(F.lit(1)).alias("readings")]
+def _measure_sums() -> list:
+    aggs = []
     for name, source in WEATHER_MEASURES:
-        aggs += [F.sum(source).alias(f"{name}_sum"), F.count(source).alias(f"{name}_n")]
+        aggs += [exact_sum(source).alias(f"{name}_sum"),
+                 F.count(F.col(source).try_cast(MEAN_DECIMAL)).alias(f"{name}_n")]
+    return aggs
+
+
+def _weather_sums() -> list:
+    aggs = [F.count(F.lit(1)).alias("readings"), *_measure_sums()]
     for flag in FLAGS:
         aggs += [F.sum(flag).cast("bigint").alias(f"{flag}_sum"), F.count(flag).alias(f"{flag}_n")]
     return aggs
@@ -159,8 +165,9 @@ def weather_from_sums(state: DataFrame) -> DataFrame:
         return F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum").cast("double") / F.col(f"{name}_n"))
 
     flag_means = [mean(f) for f in FLAGS]
+    measures = [mean_of_sum(F.col(f"{name}_sum"), F.col(f"{name}_n")).alias(name) for name, _ in WEATHER_MEASURES]
     return state.select(
-        *DAY_KEYS, *[mean(name).alias(name) for name, _ in WEATHER_MEASURES],
+        *DAY_KEYS, *measures,
         *[F.floor(m + F.lit(0.5)).cast("int").alias(f) for f, m in zip(FLAGS, flag_means)],
         clear_from_means(flag_means).alias("clear"),
     )
@@ -172,7 +179,7 @@ def stream_daily_weather(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or new_output_dir(spark, "stream_daily_weather")
     table = VersionedTable(spark, f"{out_dir}/day_sums", WEATHER_STATE)
     readings = accepted_readings(decode_weather(stream_table(spark, tables_dir, "weather_records")))
-    sums = readings.where(F.col("station") == station).groupBy(*DAY_KEYS).agg(*_weather_sums(readings))
+    sums = readings.where(F.col("station") == station).groupBy(*DAY_KEYS).agg(*_weather_sums())
     writer = sums.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(i, b, DAY_KEYS))
     run_to_end(writer, f"{out_dir}/_checkpoint")
     return weather_from_sums(table.read()).select(*names(DAILY_WEATHER))
@@ -205,8 +212,7 @@ def _joint_day_sums(spark: SparkSession, tables_dir: str, station: int) -> DataF
         F.sum("birthyear").cast("bigint").alias("born_sum"), F.count("birthyear").alias("born_n"),
         F.count(F.when(is_ride, True)).alias("ride_rows"), F.count(F.when(is_weather, True)).alias("readings"),
     ]
-    for name, source in WEATHER_MEASURES:
-        aggs += [F.sum(source).alias(f"{name}_sum"), F.count(source).alias(f"{name}_n")]
+    aggs += _measure_sums()
     for flag in FLAGS:
         aggs += [F.sum(flag).cast("bigint").alias(f"{flag}_sum"), F.count(flag).alias(f"{flag}_n")]
     return both.groupBy(*DAY_KEYS).agg(*aggs)

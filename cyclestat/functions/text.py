@@ -7,11 +7,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal text that the lenient integer cast accepts: optional sign, digits, optional
-# fraction; anchored with \z rather than $ so that a trailing line break does not pass.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -73,14 +68,22 @@ def date_part_texts(date: Column | str) -> tuple[Column, Column, Column]:
 def lenient_int(c: Column | str) -> Column:
     """Text to INT without ever failing.
 
-    Decimal text is truncated toward zero ('902.9' -> 902, '-.5' -> 0,
-    '07' -> 7).  Anything else (thousands separators, spaces, words,
-    exponents) and values outside 32 bits become NULL.
+    Decimal text -- an optional leading sign, digits, at most one point --
+    is truncated toward zero ('902.9' -> 902, '-.5' -> 0, '07' -> 7).
+    Anything else (thousands separators, spaces, words, exponents) and
+    values outside 32 bits become NULL.  The shape test uses plain string
+    functions (no regular expression per row): with the digits removed, at
+    most a sign and a point may remain, the sign only in front.
     """
     c = _col(c)
+    rest = F.translate(c, "0123456789", "")
+    has_digit = F.length(c) > F.length(rest)
+    sign = F.substring(rest, 1, 1)
+    signed = sign.isin("+", "-")
+    shape_ok = rest.isin("", ".", "+", "-", "+.", "-.") & has_digit & (~signed | c.startswith(sign))
     whole = F.substring_index(c, ".", 1)
     value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
-    return F.when(c.rlike(DECIMAL_TEXT_PATTERN), value)
+    return F.when(shape_ok, value)
 
 
 def digit_runs_shape(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclestat.functions.numeric import int_divide, is_one, total_from_mean
+from cyclestat.operators.facts import on_days
 from cyclestat.schemas import CONDITIONS, DAY_KEYS, FLAGS
 
 
@@ -113,8 +114,7 @@ def monthly_trip_means_unrounded(rides: DataFrame, facts: DataFrame, age_year: i
     The rides are restricted to fact days with a semi-join against the
     daily facts (one row per day), then averaged per month.
     """
-    fact_days = facts.select(*DAY_KEYS)
-    kept = rides.join(fact_days, DAY_KEYS, "left_semi")
+    kept = on_days(rides, facts)
     return kept.groupBy(F.col("month").alias("key")).agg(
         F.count("tripduration").alias("numtrips"),
         F.avg("tripduration").alias("avgtrip"),

@@ -36,6 +36,17 @@ def daily_facts(daily_rides: DataFrame, daily_weather: DataFrame) -> DataFrame:
     return join_on_day(daily_rides, daily_weather).select(*names(DAILY_FACTS))
 
 
+def on_days(df: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose (year, month, day) is one of the dated ``days`` (a semi-join).
+
+    Like :func:`join_on_day`, the keys compare null-safe against dated days
+    only, so no filter is pushed into the computation of ``df``'s keys.
+    """
+    days = dated(days.select(*DAY_KEYS))
+    cond = [df[k].eqNullSafe(days[k]) for k in DAY_KEYS]
+    return df.join(days, cond, "left_semi")
+
+
 def dated(df: DataFrame) -> DataFrame:
     """Rows whose year, month and day are all non-NULL."""
     return df.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
@@ -75,6 +86,6 @@ def station_daily_facts(rides_with_station: DataFrame, daily_weather: DataFrame)
         round_half_up(F.avg("tripduration")).alias("avgtrip"),
     )
     weather = daily_weather.select(*DAY_KEYS, "temp", "rain", "clear")
-    return per_station_day.join(weather, DAY_KEYS, "inner").select(
+    return join_on_day(per_station_day, weather).select(
         "from_station_id", *DAY_KEYS, "numtrips", "avgtrip", "temp", "rain", "clear"
     )

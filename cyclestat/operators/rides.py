@@ -21,35 +21,48 @@ def require_fields(records: DataFrame, fields: list[str] = REQUIRED_TRIP_FIELDS)
     return records.where(all_present(fields))
 
 
+def _emit(df: DataFrame, columns: list) -> DataFrame:
+    # Emit the columns through a one-row generator.  The optimizer pushes a
+    # filter on generated columns no further down, so a later filter on
+    # month or year tests the typed value instead of re-deriving it from the
+    # raw text at the scan.
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
+def _date_texts(df: DataFrame, carry: list[str]) -> DataFrame:
+    # Split into projections that each reference the previous one's columns,
+    # so every derived text is computed once per row; the optimizer keeps
+    # them apart because collapsing would duplicate string expressions.
+    with_date = df.select(*carry, date_text("starttime").alias("date"))
+    month_t, day_t, year_t = date_part_texts("date")
+    return with_date.select(*carry, "date", month_t.alias("_m"), day_t.alias("_d"), year_t.alias("_y"))
+
+
 def with_date_parts(df: DataFrame, carry: list[str]) -> DataFrame:
     """``carry`` columns plus ``date`` and the INT ``month``, ``day``, ``year`` of ``starttime``.
 
     ``date`` is the start text up to its last space; month, day and year are
     the parts of ``A/B/C D`` (greedy from the left) cast leniently.  No
-    calendar check is made.  The work is split into projections that each
-    reference the previous one's columns, so every derived text is computed
-    once per row; the optimizer keeps them apart because collapsing would
-    duplicate non-trivial string expressions.
+    calendar check is made.
     """
-    with_date = df.select(*carry, date_text("starttime").alias("date"))
-    month_t, day_t, year_t = date_part_texts("date")
-    with_parts = with_date.select(*carry, "date", month_t.alias("_m"), day_t.alias("_d"), year_t.alias("_y"))
-    return with_parts.select(
-        *carry, "date",
+    texts = _date_texts(df, carry)
+    return _emit(texts, [
+        *[F.col(c) for c in carry], F.col("date"),
         lenient_int("_m").alias("month"), lenient_int("_d").alias("day"), lenient_int("_y").alias("year"),
-    )
+    ])
 
 
 def type_rides(complete: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed ride columns (``keep`` columns first) computed from complete raw trip records."""
     keep = list(keep or [])
     raw = [c for c in ("trip_id", "tripduration", "gender", "birthyear") if c not in keep]
-    parted = with_date_parts(complete, keep + raw)
-    return parted.select(
-        *keep, "trip_id", "date", "month", "day", "year",
-        lenient_int("tripduration").alias("tripduration"), "gender",
+    texts = _date_texts(complete, keep + raw)
+    return _emit(texts, [
+        *[F.col(c) for c in keep], F.col("trip_id"), F.col("date"),
+        lenient_int("_m").alias("month"), lenient_int("_d").alias("day"), lenient_int("_y").alias("year"),
+        lenient_int("tripduration").alias("tripduration"), F.col("gender"),
         lenient_int("birthyear").alias("birthyear"),
-    )
+    ])
 
 
 def clean_rides(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -8,12 +8,12 @@ from cyclestat.operators.facts import daily_facts
 from cyclestat.operators.rides import clean_rides, daily_rides
 from cyclestat.operators.weather import daily_weather
 from cyclestat.schemas import DEFAULT_AGE_YEAR, DEFAULT_STATION
-from cyclestat.sources.tables import new_output_dir, read_table
+from cyclestat.sources.tables import new_output_dir, read_raw_table
 from cyclestat.sources.weather_records import readings
 
 
 def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trip_records")
+    return read_raw_table(spark, tables_dir, "trip_records")
 
 
 def rides_of(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def rides_of(spark: SparkSession, tables_dir: str, keep: list[str] | None = None
 
 def readings_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted readings of the weather records table."""
-    return readings(read_table(spark, tables_dir, "weather_records"))
+    return readings(read_raw_table(spark, tables_dir, "weather_records"))
 
 
 def daily_weather_of(spark: SparkSession, tables_dir: str, station: int = DEFAULT_STATION) -> DataFrame:

@@ -24,7 +24,7 @@ from cyclestat.schemas import (
     DAILY_FACTS, DAY_KEYS, DEFAULT_AGE_YEAR, DEFAULT_STATION, MONTHLY_VIEW, RIDES, WEATHER_VIEW, names,
 )
 from cyclestat.sources import keyed_store, text_tables, trip_csv
-from cyclestat.sources.tables import list_children, new_output_dir, read_table, write_text_file
+from cyclestat.sources.tables import list_children, new_output_dir, read_raw_table, read_table, write_text_file
 from cyclestat.sources.versioned_table import VersionedTable
 from cyclestat.sources.weather_records import accepted_readings, decode_weather, rejected_records
 
@@ -33,18 +33,18 @@ log = logging.getLogger(__name__)
 
 def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip CSV files as positional text records, one header skipped per file."""
-    return trip_csv.ingest_trip_files(read_table(spark, tables_dir, "trip_files"))
+    return trip_csv.ingest_trip_files(read_raw_table(spark, tables_dir, "trip_files"))
 
 
 def clean_rides_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip CSV files to typed rides, written as the rides table."""
-    records = trip_csv.ingest_trip_files(read_table(spark, tables_dir, "trip_files"))
+    records = trip_csv.ingest_trip_files(read_raw_table(spark, tables_dir, "trip_files"))
     return materialize(spark, clean_rides(records), "rides_from_files")
 
 
 def trip_file_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header wording and width, record counts, short and long records per raw file."""
-    return trip_csv.header_audit(read_table(spark, tables_dir, "trip_files"))
+    return trip_csv.header_audit(read_raw_table(spark, tables_dir, "trip_files"))
 
 
 def incomplete_trip_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def decode_to_tables(spark: SparkSession, weather_records: DataFrame, out_dir: s
 
 def decode_weather_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Binary weather records to typed readings; unreadable records go to a quarantine table."""
-    readings, _ = decode_to_tables(spark, read_table(spark, tables_dir, "weather_records"),
+    readings, _ = decode_to_tables(spark, read_raw_table(spark, tables_dir, "weather_records"),
                                    out_dir or new_output_dir(spark, "decode_weather"))
     return readings
 
@@ -79,7 +79,7 @@ def decode_weather_records(spark: SparkSession, tables_dir: str, out_dir: str |
 def weather_decode_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weather records that cannot be decoded, with the reason and payload size."""
     out_dir = out_dir or new_output_dir(spark, "weather_rejects")
-    decoded = decode_weather(read_table(spark, tables_dir, "weather_records"))
+    decoded = decode_weather(read_raw_table(spark, tables_dir, "weather_records"))
     return materialize(spark, rejected_records(decoded), "weather_rejects", out_dir)
 
 
@@ -240,7 +240,7 @@ def refresh_views(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or new_output_dir(spark, "refresh_views")
     rides = materialize(spark, clean_rides(trip_records(spark, tables_dir)), "rides", f"{out_dir}/rides")
-    readings, _ = decode_to_tables(spark, read_table(spark, tables_dir, "weather_records"), out_dir)
+    readings, _ = decode_to_tables(spark, read_raw_table(spark, tables_dir, "weather_records"), out_dir)
     facts = join_facts(daily_rides(rides, age_year), daily_weather(readings, station))
     facts = materialize(spark, facts, "daily_facts", f"{out_dir}/daily_facts")
     month_store = month_store or seeded_store(spark, tables_dir, "stored_month_view", MONTHLY_VIEW,

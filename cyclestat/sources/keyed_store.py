@@ -36,13 +36,17 @@ def publish(batch: DataFrame, store_path: str, key: str = "key") -> None:
     the store is left unchanged.  Publishing the same batch twice leaves the
     same store.
     """
-    check_unique_keys(batch, key)
-    (
-        batch.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(store_path)
-    )
+    batch = batch.persist()
+    try:
+        check_unique_keys(batch, key)
+        (
+            batch.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(key)
+            .parquet(store_path)
+        )
+    finally:
+        batch.unpersist()
 
 
 def read_store(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:

@@ -17,6 +17,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism over all cores.
+
+    A raw table stored as one or a few large row groups would otherwise be
+    typed, parsed or decoded by one task.  The check is made at plan time;
+    tables that already split into enough partitions (any table of real
+    size) are returned unchanged, so no shuffle is added at scale.  Filters
+    and column pruning still reach the scan below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a raw input table whose rows need per-row parsing, spread over all cores."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder jobs write intermediate and output tables to.
 

@@ -15,8 +15,9 @@ from cyclestat.schemas import CONDITIONS, DAY_KEYS
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 2000
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Theta sketch size (log2 of nominal entries): exact below 16384 distinct
+# values, about 0.8% relative standard error above.
+THETA_LG_ENTRIES = 14
 
 
 def duration_quantiles_by_month(rides: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -49,19 +50,33 @@ def duration_median_by_condition(rides: DataFrame, facts: DataFrame, accuracy: i
     )
 
 
-def distinct_trip_ids_by_month(rides: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per year and month: exact rides and a HyperLogLog++ estimate of distinct trip ids."""
+def approx_distinct(c: str, lg_entries: int = THETA_LG_ENTRIES):
+    """Aggregate: theta-sketch estimate of the distinct non-NULL values of a column.
+
+    A theta sketch keeps the exact set of value hashes until it holds
+    ``2**lg_entries`` of them, so small groups are counted exactly, and
+    samples hashes beyond that (relative standard error about
+    ``1 / sqrt(2**lg_entries)``, 0.8% by default).  Sketches merge across
+    tasks, so a group's values are never gathered in one place.  (A
+    HyperLogLog counts small groups approximately: with a few dozen values
+    one register collision already costs more than 5%.)
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_entries)).cast("bigint")
+
+
+def distinct_trip_ids_by_month(rides: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Per year and month: exact rides and an estimate of distinct trip ids."""
     return rides.where(F.col("year").isNotNull() & F.col("month").isNotNull()).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rides"),
-        F.approx_count_distinct("trip_id", rsd).alias("distinct_trip_ids"),
+        approx_distinct("trip_id", lg_entries).alias("distinct_trip_ids"),
     )
 
 
-def distinct_bikes_by_day(rides_with_bike: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per dated day: exact rides and a HyperLogLog++ estimate of distinct bikes."""
+def distinct_bikes_by_day(rides_with_bike: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Per dated day: exact rides and an estimate of distinct bikes."""
     return dated(rides_with_bike).groupBy(*DAY_KEYS).agg(
         F.count(F.lit(1)).alias("rides"),
-        F.approx_count_distinct("bikeid", rsd).alias("distinct_bikes"),
+        approx_distinct("bikeid", lg_entries).alias("distinct_bikes"),
     )
 
 

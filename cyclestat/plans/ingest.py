@@ -24,7 +24,7 @@ from cyclestat.schemas import (
     DAILY_FACTS, DAY_KEYS, DEFAULT_AGE_YEAR, DEFAULT_STATION, MONTHLY_VIEW, RIDES, WEATHER_VIEW, names,
 )
 from cyclestat.sources import keyed_store, text_tables, trip_csv
-from cyclestat.sources.tables import list_children, new_output_dir, read_raw_table, read_table, write_text_file
+from cyclestat.sources.tables import list_children, new_output_dir, read_raw_table, read_table, spread, write_text_file
 from cyclestat.sources.versioned_table import VersionedTable
 from cyclestat.sources.weather_records import accepted_readings, decode_weather, rejected_records
 
@@ -42,6 +42,25 @@ def clean_rides_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, clean_rides(records), "rides_from_files")
 
 
+def clean_rides_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Trip CSV files of a folder (or glob) to typed rides, written as the rides table.
+
+    The files are read by Spark's CSV reader, fields bound by position, one
+    header skipped per file; quoted fields may span lines.
+    """
+    records = trip_csv.read_trip_csv(spark, csv_path)
+    return materialize(spark, clean_rides(records), "rides_from_csv", out_dir)
+
+
+def decode_weather_sequence_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Weather records stored as Hadoop SequenceFiles to typed readings, rejects quarantined."""
+    from cyclestat.sources.sequence_files import read_weather_sequence_files
+
+    raw = spread(read_weather_sequence_files(spark, path))
+    readings, _ = decode_to_tables(spark, raw, out_dir or new_output_dir(spark, "decode_weather"))
+    return readings
+
+
 def trip_file_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header wording and width, record counts, short and long records per raw file."""
     return trip_csv.header_audit(read_raw_table(spark, tables_dir, "trip_files"))

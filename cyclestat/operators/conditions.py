@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclestat.functions.numeric import int_divide, is_one, total_from_mean
 from cyclestat.operators.facts import on_days
-from cyclestat.schemas import CONDITIONS, DAY_KEYS, FLAGS
+from cyclestat.schemas import CONDITIONS, FLAGS
 
 
 def wide_to_long(df: DataFrame, keys: list[str], rows: list[tuple[dict[str, Column], dict[str, Column]]]) -> DataFrame:

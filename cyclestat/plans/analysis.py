@@ -8,7 +8,6 @@ result DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cyclestat.operators import audits as A
 from cyclestat.operators import conditions as C
@@ -18,7 +17,7 @@ from cyclestat.operators import weather as W
 from cyclestat.operators.facts import daily_facts as join_facts
 from cyclestat.operators.facts import station_daily_facts as station_facts
 from cyclestat.operators.facts import unmatched_days
-from cyclestat.operators.rides import clean_rides, daily_rides, dedup_rides as dedup
+from cyclestat.operators.rides import daily_rides, dedup_rides as dedup
 from cyclestat.plans.common import daily_weather_of, facts_of, readings_of, rides_of, trip_records
 from cyclestat.schemas import DEFAULT_AGE_YEAR
 

@@ -24,7 +24,7 @@ from cyclestat.schemas import (
     DAILY_FACTS, DAY_KEYS, DEFAULT_AGE_YEAR, DEFAULT_STATION, MONTHLY_VIEW, RIDES, WEATHER_VIEW, names,
 )
 from cyclestat.sources import keyed_store, text_tables, trip_csv
-from cyclestat.sources.tables import list_children, new_output_dir, read_raw_table, read_table, spread, write_text_file
+from cyclestat.sources.tables import list_children, new_output_dir, read_raw_table, spread, write_text_file
 from cyclestat.sources.versioned_table import VersionedTable
 from cyclestat.sources.weather_records import accepted_readings, decode_weather, rejected_records
 

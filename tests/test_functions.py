@@ -84,3 +84,25 @@ def test_csv_field(spark, value, field):
                                     (-0.5, "-0.5"), (1e-4, "0.0001"), (None, None)])
 def test_double_text(spark, x, text):
     assert one(spark, double_text(F.col("v")), x, "v double") == text
+
+
+def test_ternary_with_null_test_is_null(spark):
+    from cyclestat.functions import ternary
+    df = spark.createDataFrame([(True,), (False,), (None,)], "t boolean")
+    got = [r["v"] for r in df.select(ternary(F.col("t"), F.lit(1), F.lit(0)).alias("v")).collect()]
+    assert got == [1, 0, None]
+
+
+def test_regex_capture_keeps_empty_apart_from_no_match(spark):
+    from cyclestat.functions import regex_capture
+    df = spark.createDataFrame([("a-",), ("zz",)], "s string")
+    got = [r["c"] for r in df.select(regex_capture("s", r"^a-(.*)$", 1).alias("c")).collect()]
+    assert got == ["", None]
+
+
+def test_select_positions(spark):
+    from cyclestat.operators.rides import select_positions
+    df = spark.createDataFrame([tuple(str(i) for i in range(12))], ",".join(f"_c{i} string" for i in range(12)))
+    picked = select_positions(df, {0: "trip_id", 1: "starttime", 2: "stoptime", 4: "tripduration", 10: "gender", 11: "birthyear"})
+    assert picked.columns == ["trip_id", "starttime", "stoptime", "tripduration", "gender", "birthyear"]
+    assert tuple(picked.first()) == ("0", "1", "2", "4", "10", "11")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclestat.functions.numeric import int_divide, is_one, total_from_mean
 from cyclestat.operators.facts import on_days
-from cyclestat.schemas import CONDITIONS, FLAGS
+from cyclestat.schemas import CONDITIONS, DAY_KEYS, FLAGS
 
 
 def wide_to_long(df: DataFrame, keys: list[str], rows: list[tuple[dict[str, Column], dict[str, Column]]]) -> DataFrame:
@@ -111,12 +111,23 @@ def trips_weather_correlation(facts: DataFrame) -> DataFrame:
 def monthly_trip_means_unrounded(rides: DataFrame, facts: DataFrame, age_year: int) -> DataFrame:
     """Monthly ride means over individual rides of the fact days, without daily rounding.
 
-    The rides are restricted to fact days with a semi-join against the
-    daily facts (one row per day), then averaged per month.
+    Rides are first reduced to per-day sums and counts (map-side partial
+    aggregation), those days are restricted to the fact days by a semi-join
+    of two per-day tables, and the sums are added up per month: the same
+    means as averaging the rides, without shuffling ride rows for the join.
     """
-    kept = on_days(rides, facts)
-    return kept.groupBy(F.col("month").alias("key")).agg(
-        F.count("tripduration").alias("numtrips"),
-        F.avg("tripduration").alias("avgtrip"),
-        (F.lit(float(age_year)) - F.avg("birthyear")).alias("avgage"),
+    per_day = rides.groupBy(*DAY_KEYS).agg(
+        F.sum("tripduration").alias("trip_sum"), F.count("tripduration").alias("trip_n"),
+        F.sum("birthyear").alias("born_sum"), F.count("birthyear").alias("born_n"),
+    )
+    kept = on_days(per_day, facts)
+    per_month = kept.groupBy(F.col("month").alias("key")).agg(
+        F.sum("trip_n").alias("numtrips"), F.sum("trip_sum").alias("trip_sum"),
+        F.sum("born_sum").alias("born_sum"), F.sum("born_n").alias("born_n"),
+    )
+    return per_month.select(
+        "key", F.col("numtrips").cast("bigint").alias("numtrips"),
+        F.when(F.col("numtrips") > 0, F.col("trip_sum").cast("double") / F.col("numtrips")).alias("avgtrip"),
+        F.when(F.col("born_n") > 0, F.lit(float(age_year)) - F.col("born_sum").cast("double") / F.col("born_n"))
+        .alias("avgage"),
     )

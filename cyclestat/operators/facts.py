@@ -36,6 +36,25 @@ def daily_facts(daily_rides: DataFrame, daily_weather: DataFrame) -> DataFrame:
     return join_on_day(daily_rides, daily_weather).select(*names(DAILY_FACTS))
 
 
+# Largest table (in rows) that is broadcast to every task for a join.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit_rows`` rows, else unchanged.
+
+    Used for per-day and per-month tables joined to row-level data: their
+    size follows the calendar, not the data, but is checked rather than
+    assumed.  The table is cached and its rows counted (at most
+    ``limit_rows + 1`` of them); above the limit the join falls back to a
+    shuffle join.
+    """
+    df = df.persist()
+    if df.limit(limit_rows + 1).count() <= limit_rows:
+        return F.broadcast(df)
+    return df
+
+
 def on_days(df: DataFrame, days: DataFrame) -> DataFrame:
     """Rows of ``df`` whose (year, month, day) is one of the dated ``days`` (a semi-join).
 

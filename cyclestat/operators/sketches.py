@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclestat.functions.numeric import is_one
-from cyclestat.operators.facts import daily_facts, dated, join_on_day
+from cyclestat.operators.facts import broadcast_if_small, daily_facts, dated, join_on_day
 from cyclestat.operators.rides import clean_rides, daily_rides
 from cyclestat.operators.views import monthly_view
 from cyclestat.schemas import CONDITIONS, DAY_KEYS
@@ -36,13 +36,14 @@ def duration_quantiles_by_month(rides: DataFrame, accuracy: int = QUANTILE_ACCUR
 def duration_median_by_condition(rides: DataFrame, facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per year and condition: rides on days with that condition and their approximate median duration.
 
-    Rides are matched to fact days by an equi-join on the day (the facts
-    have one row per day), then one row per condition the day has is
+    Rides are matched to fact days by an equi-join on the day; the facts
+    (one row per day) are broadcast after a size check, so ride rows are
+    not shuffled for the join.  One row per condition the day has is then
     generated before aggregating.
     """
     day_conditions = facts.select(*DAY_KEYS, F.array(*[F.when(is_one(c), F.lit(c)) for c in CONDITIONS]).alias("conds"))
     timed = rides.where(F.col("tripduration").isNotNull()).select(*DAY_KEYS, "tripduration")
-    joined = join_on_day(timed, day_conditions)
+    joined = join_on_day(timed, broadcast_if_small(day_conditions))
     per_condition = joined.select("year", "tripduration", F.explode(F.filter("conds", lambda c: c.isNotNull())).alias("condition"))
     return per_condition.groupBy("year", "condition").agg(
         F.count(F.lit(1)).alias("rides"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclestat.functions.cells import cell_or_missing, report_title
+from cyclestat.operators.facts import broadcast_if_small
 from cyclestat.functions.numeric import exact_mean, int_divide, is_one, month_name, total_from_mean
 from cyclestat.schemas import CONDITIONS, MONTHLY_VIEW, REPORT_YEAR, WEATHER_VIEW_CELLS, names
 
@@ -68,10 +69,12 @@ def month_report(requests: DataFrame, view: DataFrame, year: int = REPORT_YEAR)
     """Each request that names a view key exactly, answered with that month's line as text.
 
     The view is formatted first (a dozen rows), then matched to requests on
-    the key's decimal text: an equi-join, so the requests are never
-    compared pairwise.  Unmatched requests give no row.
+    the key's decimal text: an equi-join with the formatted view broadcast
+    after a size check, so requests are neither shuffled nor compared
+    pairwise.  Unmatched requests give no row.
     """
     lines = format_month_line(view, year).withColumn("key_text", F.col("key").cast("string")).drop("key")
+    lines = broadcast_if_small(lines)
     matched = requests.join(lines, requests["month_num"] == lines["key_text"], "inner")
     return matched.select("request_id", "title", *names(MONTHLY_VIEW)[1:])
 

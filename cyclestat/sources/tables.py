@@ -77,6 +77,23 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
 
 
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (one listing call), empty when none match."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(hadoop_path)
+    return [] if statuses is None else sorted(str(s.getPath().toString()) for s in statuses)
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Recursively delete a folder this process created itself in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file holding ``text`` (used for commit markers); fails if it exists."""
     jvm = spark.sparkContext._jvm

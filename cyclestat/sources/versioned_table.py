@@ -7,7 +7,9 @@ committed version below ``n`` and overwrites ``v=n`` itself, so replaying
 an update after a failure -- as Structured Streaming does with a
 micro-batch -- produces the same version again instead of applying it
 twice.  Meant for tables of modest size (one row per day, per month, per
-hour); the whole table is rewritten on each version.
+hour); the whole table is rewritten on each version.  A table object
+deletes the versions it wrote itself once they are more than ``keep``
+versions old; versions left by earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -17,26 +19,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cyclestat.sources.tables import list_children, path_exists
+from cyclestat.sources.tables import delete_own_folder, glob_names
 
 _PREFIX = "v="
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._written: list[int] = []
 
     def _dir(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:012d}"
 
     def committed_versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append(int(name[len(_PREFIX):]))
-        return sorted(found)
+        markers = glob_names(self.spark, f"{self.path}/{_PREFIX}*/_SUCCESS")
+        return sorted(int(m.rstrip("/").split("/")[-2][len(_PREFIX):]) for m in markers)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version (below ``before`` when given); empty if there is none."""
@@ -47,6 +48,14 @@ class VersionedTable:
 
     def write(self, version: int, df: DataFrame) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._dir(version))
+        if version not in self._written:
+            self._written.append(version)
+        # Versions older than the newest `keep` are no longer read, not even
+        # by a replayed update, which starts from the newest version below it.
+        newest = max(self._written)
+        for old in [v for v in self._written if v < newest - self.keep]:
+            delete_own_folder(self.spark, self._dir(old))
+            self._written.remove(old)
 
     def upsert(self, version: int, updates: DataFrame, keys: list[str]) -> None:
         """Version ``version`` = the previous version with the rows of ``updates`` replacing theirs.

@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclestat.functions.numeric import int_divide, is_one, total_from_mean
-from cyclestat.operators.facts import on_days
+from cyclestat.functions.numeric import int_divide, is_one, round_half_up, total_from_mean
+from cyclestat.operators.facts import broadcast_if_small, join_on_day, on_days
 from cyclestat.schemas import CONDITIONS, DAY_KEYS, FLAGS
 
 
@@ -80,6 +80,27 @@ def rider_age_by_condition(facts: DataFrame) -> DataFrame:
     return wide_to_long(per_year, ["year"], rows)
 
 
+def rider_gender_by_condition(rides: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per year, condition and rider gender: timed trips on days with the condition and their mean duration.
+
+    Rides are reduced to per-(day, gender) sums first, so the join with the
+    fact days (one row per day, broadcast after a size check) sees a table
+    of days times genders, not ride rows.  A day counts under each
+    condition it has; gender text is kept as typed (a lone space is a value
+    of its own).  avgtrip is the mean duration rounded half up.
+    """
+    per_day = rides.groupBy(*DAY_KEYS, "gender").agg(
+        F.sum("tripduration").alias("trip_sum"), F.count("tripduration").alias("trips"))
+    conditions = facts.select(*DAY_KEYS, F.array(*[F.when(is_one(c), F.lit(c)) for c in CONDITIONS]).alias("conds"))
+    joined = join_on_day(per_day, broadcast_if_small(conditions))
+    exploded = joined.select("year", "gender", "trips", "trip_sum",
+                             F.explode(F.filter("conds", lambda c: c.isNotNull())).alias("condition"))
+    per_group = exploded.groupBy("year", "condition", "gender").agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("trip_sum").alias("trip_sum"))
+    mean = F.when(F.col("trips") > 0, F.col("trip_sum").cast("double") / F.col("trips"))
+    return per_group.select("year", "condition", "gender", "trips", round_half_up(mean).alias("avgtrip"))
+
+
 def trips_by_temperature_band(facts: DataFrame, width: float = 10.0) -> DataFrame:
     """Fact days in bands of mean daily temperature: days, trips and trips per day."""
     band = (F.floor(F.col("temp") / F.lit(width)) * F.lit(width)).cast("double")

@@ -31,6 +31,7 @@ CASES = [
     (daily.publish_weather_view, "published_weather_store"),
     (analysis.condition_day_counts, "condition_day_counts"),
     (analysis.rider_age_by_condition, "rider_age_by_condition"),
+    (analysis.rider_gender_by_condition, "rider_gender_by_condition"),
     (analysis.rain_vs_clear_by_month, "rain_vs_clear_by_month"),
     (analysis.trips_by_temperature_band, "trips_by_temperature_band"),
     (analysis.unmatched_trip_days, "unmatched_trip_days"),

@@ -26,13 +26,14 @@ from cyclestat.functions.numeric import MEAN_DECIMAL, clear_from_means, exact_su
 from cyclestat.operators.facts import dated
 from cyclestat.operators.rides import clean_rides, incomplete_trips
 from cyclestat.operators.views import format_month_line, monthly_view
-from cyclestat.plans.ingest import DAY_STATE, rides_from_sums
+from cyclestat.plans.daily import seeded_store
+from cyclestat.plans.ingest import DAY_STATE, ride_day_sums, rides_from_sums
 from cyclestat.schemas import (
     DAILY_FACTS, DAILY_WEATHER, DAY_KEYS, DEFAULT_AGE_YEAR, DEFAULT_STATION, FLAGS, MONTHLY_VIEW, RIDES,
     TRIP_FIELDS, names,
 )
 from cyclestat.sources import keyed_store
-from cyclestat.sources.tables import new_output_dir, read_table, table_path
+from cyclestat.sources.tables import list_children, new_output_dir, read_table, table_path
 from cyclestat.sources.trip_csv import ingest_trip_files
 from cyclestat.sources.versioned_table import VersionedTable
 from cyclestat.sources.weather_records import accepted_readings, decode_weather, rejected_records
@@ -59,8 +60,6 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Union of the per-micro-batch folders ``path/batch=<id>`` (empty when none was written)."""
-    from cyclestat.sources.tables import list_children
-
     if not [n for n in list_children(spark, path) if n.startswith("batch=")]:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*names(schema))
@@ -94,13 +93,6 @@ def stream_clean_rides(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_batches(spark, rides_path, RIDES)
 
 
-def _ride_sums(rides: DataFrame) -> DataFrame:
-    return rides.groupBy(*DAY_KEYS).agg(
-        F.sum("tripduration").cast("bigint").alias("trip_sum"), F.count("tripduration").alias("trip_n"),
-        F.sum("birthyear").cast("bigint").alias("born_sum"), F.count("birthyear").alias("born_n"),
-    )
-
-
 def stream_daily_rides(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
     """Per-day ride measures kept current as trips arrive, late trips updating their day.
@@ -110,7 +102,7 @@ def stream_daily_rides(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_output_dir(spark, "stream_daily_rides")
     table = VersionedTable(spark, f"{out_dir}/day_sums", DAY_STATE)
-    sums = _ride_sums(clean_rides(stream_table(spark, tables_dir, "trip_records")))
+    sums = ride_day_sums(clean_rides(stream_table(spark, tables_dir, "trip_records")))
     writer = sums.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(i, b, DAY_KEYS))
     run_to_end(writer, f"{out_dir}/_checkpoint")
     return rides_from_sums(table.read(), age_year)
@@ -267,8 +259,6 @@ def stream_monthly_view_publish(spark: SparkSession, tables_dir: str, out_dir: s
     changed days are recomputed from the facts table (one row per day) and
     those whose line differs from the store are published.
     """
-    from cyclestat.plans.daily import seeded_store
-
     out_dir = out_dir or new_output_dir(spark, "stream_monthly_view_publish")
     store_path = store_path or seeded_store(spark, tables_dir, "stored_month_view", MONTHLY_VIEW,
                                             f"{out_dir}/month_store")

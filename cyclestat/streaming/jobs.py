@@ -33,7 +33,7 @@ from cyclestat.schemas import (
     TRIP_FIELDS, names,
 )
 from cyclestat.sources import keyed_store
-from cyclestat.sources.tables import list_children, new_output_dir, read_table, table_path
+from cyclestat.sources.tables import list_children, new_output_dir, path_is_dir, read_table, table_path
 from cyclestat.sources.trip_csv import ingest_trip_files
 from cyclestat.sources.versioned_table import VersionedTable
 from cyclestat.sources.weather_records import accepted_readings, decode_weather, rejected_records
@@ -42,12 +42,20 @@ WEATHER_MEASURES = [("temp", "meanTemperature"), ("visibility", "meanVisibility"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A Parquet input table of ``tables_dir`` read as a file stream, schema taken from the table."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A Parquet input table of ``tables_dir`` read as a file stream, schema taken from the table.
+
+    A table stored as a folder of files streams its files as they land
+    (``max_files`` per micro-batch); a table stored as a single file is one
+    micro-batch.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir.rstrip("/"))
+    if path_is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
 def run_to_end(writer, checkpoint: str) -> None:
@@ -77,7 +85,8 @@ def stream_trip_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out_dir}/records")
 
 
-def stream_clean_rides(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_rides(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Clean trip records as they arrive into an append-only rides table, incomplete ones to quarantine."""
     out_dir = out_dir or new_output_dir(spark, "stream_clean_rides")
     rides_path, quarantine_path = f"{out_dir}/rides", f"{out_dir}/quarantine"
@@ -88,13 +97,13 @@ def stream_clean_rides(spark: SparkSession, tables_dir: str, out_dir: str | None
         _write_batch(incomplete_trips(batch), quarantine_path, batch_id)
         batch.unpersist()
 
-    source = stream_table(spark, tables_dir, "trip_records")
+    source = stream_table(spark, tables_dir, "trip_records", max_files)
     run_to_end(source.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return read_batches(spark, rides_path, RIDES)
 
 
 def stream_daily_rides(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
+                       age_year: int = DEFAULT_AGE_YEAR, max_files: int | None = None) -> DataFrame:
     """Per-day ride measures kept current as trips arrive, late trips updating their day.
 
     The state store holds running sums and counts per day; each micro-batch
@@ -102,7 +111,7 @@ def stream_daily_rides(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_output_dir(spark, "stream_daily_rides")
     table = VersionedTable(spark, f"{out_dir}/day_sums", DAY_STATE)
-    sums = ride_day_sums(clean_rides(stream_table(spark, tables_dir, "trip_records")))
+    sums = ride_day_sums(clean_rides(stream_table(spark, tables_dir, "trip_records", max_files)))
     writer = sums.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(i, b, DAY_KEYS))
     run_to_end(writer, f"{out_dir}/_checkpoint")
     return rides_from_sums(table.read(), age_year)
@@ -166,11 +175,11 @@ def weather_from_sums(state: DataFrame) -> DataFrame:
 
 
 def stream_daily_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         station: int = DEFAULT_STATION) -> DataFrame:
+                         station: int = DEFAULT_STATION, max_files: int | None = None) -> DataFrame:
     """One station's daily weather kept current as readings arrive."""
     out_dir = out_dir or new_output_dir(spark, "stream_daily_weather")
     table = VersionedTable(spark, f"{out_dir}/day_sums", WEATHER_STATE)
-    readings = accepted_readings(decode_weather(stream_table(spark, tables_dir, "weather_records")))
+    readings = accepted_readings(decode_weather(stream_table(spark, tables_dir, "weather_records", max_files)))
     sums = readings.where(F.col("station") == station).groupBy(*DAY_KEYS).agg(*_weather_sums())
     writer = sums.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(i, b, DAY_KEYS))
     run_to_end(writer, f"{out_dir}/_checkpoint")
@@ -183,10 +192,10 @@ FACT_STATE = T.StructType(
 )
 
 
-def _joint_day_sums(spark: SparkSession, tables_dir: str, station: int) -> DataFrame:
+def _joint_day_sums(spark: SparkSession, tables_dir: str, station: int, max_files: int | None = None) -> DataFrame:
     """Both inputs as one stream of per-day partial sums (a union, then one aggregation)."""
-    rides = clean_rides(stream_table(spark, tables_dir, "trip_records"))
-    readings = accepted_readings(decode_weather(stream_table(spark, tables_dir, "weather_records")))
+    rides = clean_rides(stream_table(spark, tables_dir, "trip_records", max_files))
+    readings = accepted_readings(decode_weather(stream_table(spark, tables_dir, "weather_records", max_files)))
     readings = readings.where(F.col("station") == station)
     ride_cols = {"tripduration": "double", "birthyear": "double"}
     weather_cols = {source: "double" for _, source in WEATHER_MEASURES} | {f: "double" for f in FLAGS}
@@ -233,7 +242,8 @@ def _facts_updater(state_table: VersionedTable, facts_table: VersionedTable, age
 
 
 def stream_daily_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       station: int = DEFAULT_STATION, age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
+                       station: int = DEFAULT_STATION, age_year: int = DEFAULT_AGE_YEAR,
+                       max_files: int | None = None) -> DataFrame:
     """Daily facts kept current as trips and weather stream in, a day appearing once both sides exist.
 
     Both inputs feed one streaming aggregation of per-day sums (a stream
@@ -244,7 +254,7 @@ def stream_daily_facts(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or new_output_dir(spark, "stream_daily_facts")
     state_table = VersionedTable(spark, f"{out_dir}/day_state", FACT_STATE)
     facts_table = VersionedTable(spark, f"{out_dir}/daily_facts", DAILY_FACTS)
-    sums = _joint_day_sums(spark, tables_dir, station)
+    sums = _joint_day_sums(spark, tables_dir, station, max_files)
     writer = sums.writeStream.outputMode("update").foreachBatch(_facts_updater(state_table, facts_table, age_year))
     run_to_end(writer, f"{out_dir}/_checkpoint")
     return facts_table.read()
@@ -252,7 +262,7 @@ def stream_daily_facts(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def stream_monthly_view_publish(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 store_path: str | None = None, station: int = DEFAULT_STATION,
-                                age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
+                                age_year: int = DEFAULT_AGE_YEAR, max_files: int | None = None) -> DataFrame:
     """Keep the month store current while trips and weather stream in, upserting changed months.
 
     After each micro-batch updates the daily facts, the months of the
@@ -272,7 +282,7 @@ def stream_monthly_view_publish(spark: SparkSession, tables_dir: str, out_dir: s
         cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(current[c]) for c in names(MONTHLY_VIEW)])
         keyed_store.publish(fresh.join(current, cond, "left_anti"), store_path)
 
-    sums = _joint_day_sums(spark, tables_dir, station)
+    sums = _joint_day_sums(spark, tables_dir, station, max_files)
     updater = _facts_updater(state_table, facts_table, age_year, after=publish_changed_months)
     run_to_end(sums.writeStream.outputMode("update").foreachBatch(updater), f"{out_dir}/_checkpoint")
     return keyed_store.read_store(spark, store_path, MONTHLY_VIEW)
@@ -301,7 +311,8 @@ HOURLY = T.StructType([
 ])
 
 
-def stream_request_counts_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_request_counts_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 max_files: int | None = None) -> DataFrame:
     """Requests and valid-month requests per UTC hour, late rows updating hours already emitted.
 
     No watermark: every row counts however late, and the state holds one
@@ -309,7 +320,7 @@ def stream_request_counts_hourly(spark: SparkSession, tables_dir: str, out_dir:
     """
     out_dir = out_dir or new_output_dir(spark, "stream_request_counts_hourly")
     table = VersionedTable(spark, f"{out_dir}/hours", HOURLY)
-    requests = stream_table(spark, tables_dir, "month_requests")
+    requests = stream_table(spark, tables_dir, "month_requests", max_files)
     counts = requests.groupBy(F.window("received_at", "1 hour").start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("month_num").isin(VALID_MONTH_TEXTS), True)).alias("valid"),
@@ -319,7 +330,8 @@ def stream_request_counts_hourly(spark: SparkSession, tables_dir: str, out_dir:
     return table.read()
 
 
-def stream_dedup_trip_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedup_trip_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
     """Drop exact re-deliveries of trip records, however far apart the copies arrive.
 
     The state store keeps every distinct row seen (keyed by all thirteen
@@ -327,7 +339,7 @@ def stream_dedup_trip_records(spark: SparkSession, tables_dir: str, out_dir: str
     RocksDB state store provider for large inputs.
     """
     out_dir = out_dir or new_output_dir(spark, "stream_dedup_trip_records")
-    records = stream_table(spark, tables_dir, "trip_records")
+    records = stream_table(spark, tables_dir, "trip_records", max_files)
     distinct = records.dropDuplicates([*TRIP_FIELDS, "source_file"])
     run_to_end(distinct.writeStream.format("parquet").option("path", f"{out_dir}/records"), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/records")

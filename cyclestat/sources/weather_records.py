@@ -21,7 +21,9 @@ that is not a Thrift type or sends a known id with another type
 ('bad_type'), or holds an integer outside 32 bits ('out_of_range').
 
 Decoding runs in :func:`decode_weather` as a ``mapInArrow`` over record
-batches: a narrow, shuffle-free stage.  Filters on decoded columns cannot be
+batches: a narrow, shuffle-free stage.  Records in the common layout
+(fields 1-13 in order, i32 integers) are decoded column-wise with numpy;
+the rest go through the field-by-field reader.  Filters on decoded columns cannot be
 pushed below it, so large inputs should be decoded once to Parquet
 (:func:`cyclestat.plans.ingest.decode_weather_records`) and queried there.
 """
@@ -30,6 +32,7 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -186,6 +189,54 @@ def decode_payload(buf: bytes | None) -> tuple[list | None, str | None]:
     return values, None
 
 
+def _canonical_layout() -> tuple[list[tuple[int, int, int, int]], int]:
+    """(offset, wire type, field id, value width) of each field of the common record layout.
+
+    Most writers send fields 1-13 in order with i32 integers, so those
+    records all have one byte layout and can be decoded column-wise.
+    """
+    layout, offset = [], 0
+    for fid in range(1, 14):
+        ttype, width = (I32, 4) if fid <= 4 else (DOUBLE, 8) if fid <= 7 else (BOOL, 1)
+        layout.append((offset, ttype, fid, width))
+        offset += 3 + width
+    return layout, offset + 1
+
+
+CANONICAL_LAYOUT, CANONICAL_SIZE = _canonical_layout()
+
+
+def decode_canonical(payloads: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Vectorised decoding of the payloads in the common layout.
+
+    Returns a mask over ``payloads`` of the records decoded here and one
+    array of values per reading column (rows of the mask only).  Records in
+    any other layout are left to :func:`decode_payload`; both give the same
+    values for a record in this layout.
+    """
+    sizes = np.fromiter((-1 if p is None else len(p) for p in payloads), dtype=np.int64, count=len(payloads))
+    candidates = np.flatnonzero(sizes == CANONICAL_SIZE)
+    mask = np.zeros(len(payloads), dtype=bool)
+    if candidates.size == 0:
+        return mask, []
+    grid = np.frombuffer(b"".join(payloads[i] for i in candidates), dtype=np.uint8).reshape(-1, CANONICAL_SIZE)
+    ok = grid[:, CANONICAL_SIZE - 1] == STOP
+    for offset, ttype, fid, _ in CANONICAL_LAYOUT:
+        ok &= (grid[:, offset] == ttype) & (grid[:, offset + 1] == 0) & (grid[:, offset + 2] == fid)
+    grid = grid[ok]
+    mask[candidates[ok]] = True
+    values = []
+    for offset, ttype, _, width in CANONICAL_LAYOUT:
+        cells = np.ascontiguousarray(grid[:, offset + 3:offset + 3 + width])
+        if ttype == I32:
+            values.append(cells.view(">i4").ravel().astype(np.int32))
+        elif ttype == DOUBLE:
+            values.append(cells.view(">f8").ravel().astype(np.float64))
+        else:
+            values.append((cells.ravel() != 0).astype(np.int32))
+    return mask, values
+
+
 def _arrow_schema() -> pa.Schema:
     fields = [("record_key", pa.int64())]
     fields += [(n, pa.int32()) for n in READING_COLUMNS[:4]]
@@ -195,26 +246,37 @@ def _arrow_schema() -> pa.Schema:
     return pa.schema(fields)
 
 
-def _decode_batches(batches):
+def decode_batch(payloads: list) -> tuple[list[pa.Array], list, list]:
+    """Reading columns (Arrow arrays), reject reasons and sizes of a list of payloads."""
     schema = _arrow_schema()
     width = len(READING_COLUMNS)
+    n = len(payloads)
+    fast, fast_values = decode_canonical(payloads)
+    columns = [np.zeros(n, dtype=schema.field(j + 1).type.to_pandas_dtype()) for j in range(width)]
+    present = [fast.copy() for _ in range(width)]
+    if fast_values:
+        for j in range(width):
+            columns[j][fast] = fast_values[j]
+    reasons: list = [None] * n
+    sizes = [None if p is None else len(p) for p in payloads]
+    for i in np.flatnonzero(~fast):
+        values, reasons[i] = decode_payload(payloads[i])
+        if values is None:
+            continue
+        for j, v in enumerate(values):
+            if v is not None:
+                columns[j][i] = v
+                present[j][i] = True
+    arrays = [pa.array(columns[j], schema.field(j + 1).type, mask=~present[j]) for j in range(width)]
+    return arrays, reasons, sizes
+
+
+def _decode_batches(batches):
+    schema = _arrow_schema()
     for batch in batches:
-        keys = batch.column("record_key")
-        payloads = batch.column("payload").to_pylist()
-        columns = [[] for _ in range(width)]
-        reasons, sizes = [], []
-        for payload in payloads:
-            values, reason = decode_payload(payload)
-            reasons.append(reason)
-            sizes.append(None if payload is None else len(payload))
-            if values is None:
-                values = [None] * width
-            for j in range(width):
-                columns[j].append(values[j])
-        arrays = [keys]
-        arrays += [pa.array(columns[j], schema.field(j + 1).type) for j in range(width)]
-        arrays += [pa.array(reasons, pa.string()), pa.array(sizes, pa.int32())]
-        yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+        arrays, reasons, sizes = decode_batch(batch.column("payload").to_pylist())
+        columns = [batch.column("record_key"), *arrays, pa.array(reasons, pa.string()), pa.array(sizes, pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def decode_weather(weather_records: DataFrame) -> DataFrame:

@@ -80,3 +80,29 @@ def test_decoded_and_rejected_cover_every_row(spark, sf001):
     assert reasons <= {"null", "empty", "truncated", "trailing", "bad_type", "out_of_range"}
     sizes = decoded.where("reason = 'null'").where(F.col("size").isNotNull()).count()
     assert sizes == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_columnwise_path_equals_field_reader(data_root, tables):
+    import pyarrow.parquet as pq
+    from cyclestat.sources.weather_records import decode_batch, decode_canonical
+
+    payloads = pq.read_table(f"{data_root}/{tables}/weather_records.parquet").column("payload").to_pylist()
+    fast, _ = decode_canonical(payloads)
+    assert fast.mean() > 0.5
+    arrays, reasons, sizes = decode_batch(payloads)
+    got = [tuple(a[i].as_py() for a in arrays) for i in range(len(payloads))]
+    for i, payload in enumerate(payloads):
+        values, reason = decode_payload(payload)
+        assert reasons[i] == reason
+        assert got[i] == tuple(values or [None] * 13)
+        assert sizes[i] == (None if payload is None else len(payload))
+
+
+def test_columnwise_path_handles_edge_values():
+    from cyclestat.sources.weather_records import decode_batch
+    extreme = dict(FULL, station=-(2**31), year=2**31 - 1, meanTemperature=float("-inf"), fog=1)
+    payloads = [reading(FULL), reading(extreme), None, b"", reading(FULL)[:-1]]
+    arrays, reasons, _ = decode_batch(payloads)
+    assert [a[1].as_py() for a in arrays][:5] == [-(2**31), 2**31 - 1, 7, 4, float("-inf")]
+    assert reasons == [None, None, "null", "empty", "truncated"]

@@ -45,11 +45,12 @@ def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) ->
 
     Used for per-day and per-month tables joined to row-level data: their
     size follows the calendar, not the data, but is checked rather than
-    assumed.  The table is cached and its rows counted (at most
-    ``limit_rows + 1`` of them); above the limit the join falls back to a
-    shuffle join.
+    assumed.  The table is checkpointed to the session's checkpoint folder
+    (computed once, lineage cut, nothing held in executor memory) and its
+    rows counted, at most ``limit_rows + 1`` of them; above the limit the
+    join falls back to a shuffle join.
     """
-    df = df.persist()
+    df = df.checkpoint(eager=True)
     if df.limit(limit_rows + 1).count() <= limit_rows:
         return F.broadcast(df)
     return df

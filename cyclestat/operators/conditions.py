@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclestat.functions.numeric import int_divide, is_one, round_half_up, total_from_mean
+from cyclestat.functions.text import all_present, lenient_int
 from cyclestat.operators.facts import broadcast_if_small, join_on_day, on_days
+from cyclestat.operators.rides import with_date_parts
 from cyclestat.schemas import CONDITIONS, DAY_KEYS, FLAGS
 
 
@@ -101,6 +103,35 @@ def rider_gender_by_condition(rides: DataFrame, facts: DataFrame) -> DataFrame:
     return per_group.select("year", "condition", "gender", "trips", round_half_up(mean).alias("avgtrip"))
 
 
+# Fields a trip needs for the user-type view; customers have no gender or birth year.
+TIMED_TRIP_FIELDS = ["trip_id", "starttime", "stoptime", "tripduration"]
+
+
+def trip_duration_by_user_type(trips: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per year, condition and user type: timed trips on days with the condition and their mean duration.
+
+    Unlike the rider views, trips need only an id, start, stop and duration
+    (customers carry no gender or birth year), so casual riders are
+    included; the start date and duration are typed by the cleaning rules.
+    Rides are reduced to per-(day, user type) sums before the broadcast join
+    with the fact days; a day counts under each condition it has.  avgtrip
+    is the mean duration rounded half up.
+    """
+    timed = trips.where(all_present(TIMED_TRIP_FIELDS)).select("starttime", "tripduration", "usertype")
+    dated_rides = with_date_parts(timed, ["tripduration", "usertype"]).select(
+        *DAY_KEYS, "usertype", lenient_int("tripduration").alias("tripduration"))
+    per_day = dated_rides.groupBy(*DAY_KEYS, "usertype").agg(
+        F.sum("tripduration").alias("trip_sum"), F.count("tripduration").alias("trips"))
+    conditions = facts.select(*DAY_KEYS, F.array(*[F.when(is_one(c), F.lit(c)) for c in CONDITIONS]).alias("conds"))
+    joined = join_on_day(per_day, broadcast_if_small(conditions))
+    exploded = joined.select("year", "usertype", "trips", "trip_sum",
+                             F.explode(F.filter("conds", lambda c: c.isNotNull())).alias("condition"))
+    per_group = exploded.groupBy("year", "condition", "usertype").agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("trip_sum").alias("trip_sum"))
+    mean = F.when(F.col("trips") > 0, F.col("trip_sum").cast("double") / F.col("trips"))
+    return per_group.select("year", "condition", "usertype", "trips", round_half_up(mean).alias("avgtrip"))
+
+
 def trips_by_temperature_band(facts: DataFrame, width: float = 10.0) -> DataFrame:
     """Fact days in bands of mean daily temperature: days, trips and trips per day."""
     band = (F.floor(F.col("temp") / F.lit(width)) * F.lit(width)).cast("double")

@@ -47,6 +47,11 @@ def rider_gender_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.rider_gender_by_condition(rides_of(spark, tables_dir), facts_of(spark, tables_dir))
 
 
+def trip_duration_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed trips and mean duration per year, weather condition and user type (customers included)."""
+    return C.trip_duration_by_user_type(trip_records(spark, tables_dir), facts_of(spark, tables_dir))
+
+
 def trips_by_temperature_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact days and trips per ten-degree band of mean daily temperature."""
     return C.trips_by_temperature_band(facts_of(spark, tables_dir))

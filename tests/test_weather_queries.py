@@ -32,6 +32,7 @@ CASES = [
     (analysis.condition_day_counts, "condition_day_counts"),
     (analysis.rider_age_by_condition, "rider_age_by_condition"),
     (analysis.rider_gender_by_condition, "rider_gender_by_condition"),
+    (analysis.trip_duration_by_user_type, "trip_duration_by_user_type"),
     (analysis.rain_vs_clear_by_month, "rain_vs_clear_by_month"),
     (analysis.trips_by_temperature_band, "trips_by_temperature_band"),
     (analysis.unmatched_trip_days, "unmatched_trip_days"),

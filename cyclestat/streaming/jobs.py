@@ -117,7 +117,8 @@ def stream_daily_rides(spark: SparkSession, tables_dir: str, out_dir: str | None
     return rides_from_sums(table.read(), age_year)
 
 
-def stream_decode_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_decode_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Decode weather records as they arrive; readings and quarantined rejects per micro-batch."""
     out_dir = out_dir or new_output_dir(spark, "stream_decode_weather")
     readings_path, rejects_path = f"{out_dir}/readings", f"{out_dir}/rejects"
@@ -128,7 +129,7 @@ def stream_decode_weather(spark: SparkSession, tables_dir: str, out_dir: str | N
         _write_batch(rejected_records(batch), rejects_path, batch_id)
         batch.unpersist()
 
-    decoded = decode_weather(stream_table(spark, tables_dir, "weather_records"))
+    decoded = decode_weather(stream_table(spark, tables_dir, "weather_records", max_files))
     run_to_end(decoded.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     schema = accepted_readings(decode_weather(read_table(spark, tables_dir, "weather_records"))).schema
     return read_batches(spark, readings_path, schema)
@@ -288,12 +289,13 @@ def stream_monthly_view_publish(spark: SparkSession, tables_dir: str, out_dir: s
     return keyed_store.read_store(spark, store_path, MONTHLY_VIEW)
 
 
-def stream_month_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_month_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Answer month requests as they arrive against the stored month view (a stream-static join)."""
     out_dir = out_dir or new_output_dir(spark, "stream_month_reports")
     store = read_table(spark, tables_dir, "stored_month_view").select(*names(MONTHLY_VIEW))
     lines = format_month_line(store).withColumn("key_text", F.col("key").cast("string")).drop("key")
-    requests = stream_table(spark, tables_dir, "month_requests")
+    requests = stream_table(spark, tables_dir, "month_requests", max_files)
     answered = requests.join(lines, requests["month_num"] == lines["key_text"], "inner").select(
         "request_id", "title", *names(MONTHLY_VIEW)[1:]
     )

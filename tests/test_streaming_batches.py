@@ -47,3 +47,13 @@ def test_hourly_counts_and_dedup_over_many_batches(spark, split_tables, sf001, s
         rows(streams.stream_request_counts_hourly(spark, sf001, f"{scratch}/h1"))
     assert rows(streams.stream_dedup_trip_records(spark, split_tables, f"{scratch}/d", max_files=1)) == \
         rows(spark.read.parquet(f"{sf001}/trip_records.parquet").distinct())
+
+
+def test_clean_rides_decode_and_reports_over_many_batches(spark, split_tables, sf001, scratch):
+    from cyclestat.plans import ingest
+    assert rows(streams.stream_clean_rides(spark, split_tables, f"{scratch}/c", max_files=1)) == \
+        rows(daily.clean_rides(spark, sf001))
+    assert rows(streams.stream_decode_weather(spark, split_tables, f"{scratch}/dw", max_files=1)) == \
+        rows(ingest.decode_weather_records(spark, sf001))
+    assert rows(streams.stream_month_reports(spark, split_tables, f"{scratch}/mr", max_files=1)) == \
+        rows(streams.stream_month_reports(spark, sf001, f"{scratch}/mr1"))

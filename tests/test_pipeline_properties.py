@@ -125,3 +125,32 @@ def test_lookup_prunes_to_one_partition(spark, scratch):
 def test_no_python_stage_in_ride_roll_up(spark, sf001):
     plan = daily_rides(clean_rides(trip_records(spark, sf001)))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
+
+
+def test_quarantine_keeps_whole_records(spark, sf001, scratch):
+    from cyclestat.schemas import TRIP_FIELDS
+    ingest.incomplete_trip_quarantine(spark, sf001, f"{scratch}/q")
+    stored = spark.read.parquet(f"{scratch}/q")
+    assert set(TRIP_FIELDS) | {"source_file", "missing"} <= set(stored.columns)
+    raw = trip_records(spark, sf001)
+    kept = clean_rides(raw).count()
+    assert stored.count() + kept == raw.count()
+
+
+def test_hot_start_station_is_aggregated_map_side(spark):
+    # Made-up trips: one start station holds a third of all rows.
+    trips = spark.range(0, 30000).select(
+        F.col("id").cast("string").alias("trip_id"),
+        F.lit("7/4/2014 12:00").alias("starttime"), F.lit("7/4/2014 12:10").alias("stoptime"),
+        F.lit("1").alias("bikeid"), (F.col("id") % 900 + 60).cast("string").alias("tripduration"),
+        F.when(F.col("id") % 3 == 0, F.lit("2271")).otherwise((F.col("id") % 97).cast("string")).alias("from_station_id"),
+        F.lit("x").alias("from_station_name"), F.lit("y").alias("to_station_id"), F.lit("z").alias("to_station_name"),
+        F.lit("Subscriber").alias("usertype"), F.lit("Male").alias("gender"), F.lit("1980").alias("birthyear"),
+    )
+    from cyclestat.operators.facts import station_daily_facts
+    weather = spark.createDataFrame([(2014, 7, 4, 80.0, 0, 1)], "year int, month int, day int, temp double, rain int, clear int")
+    out = station_daily_facts(clean_rides(trips, keep=["from_station_id"]), weather)
+    hot = out.where("from_station_id = '2271'").first()
+    assert hot["numtrips"] == 10000
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and "partial_avg" in plan

@@ -1,0 +1 @@
+"""Structured Streaming versions of the ingest, daily roll-ups, publishing and reports."""

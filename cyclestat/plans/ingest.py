@@ -76,15 +76,18 @@ def incomplete_trip_quarantine(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def decode_to_tables(spark: SparkSession, weather_records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Decode weather records once; write readings and the quarantine of rejected records.
+    """Decode weather records once; write readings, the quarantine of rejected records and a report.
 
     Returns (readings, rejects) read back from ``out_dir/readings`` and
-    ``out_dir/weather_rejects`` and logs the number of rejected records.
+    ``out_dir/weather_rejects``; ``out_dir/decode_report`` holds the number
+    of rejected records per reason, and the total is logged.
     """
     decoded = materialize(spark, decode_weather(weather_records), "weather_decoded", f"{out_dir}/weather_decoded")
     rejects = materialize(spark, rejected_records(decoded), "weather_rejects", f"{out_dir}/weather_rejects")
     readings = materialize(spark, accepted_readings(decoded), "readings", f"{out_dir}/readings")
-    log.info("weather decoding rejected %d records", rejects.count())
+    report = materialize(spark, rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("records")),
+                         "decode_report", f"{out_dir}/decode_report")
+    log.warning("weather decoding rejected %d records", report.agg(F.sum("records")).first()[0] or 0)
     return readings, rejects
 
 

@@ -154,3 +154,11 @@ def test_hot_start_station_is_aggregated_map_side(spark):
     assert hot["numtrips"] == 10000
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan and "partial_avg" in plan
+
+
+def test_decode_writes_a_reject_report(spark, sf001, scratch):
+    readings = ingest.decode_weather_records(spark, sf001, f"{scratch}/decode")
+    report = {r["reason"]: r["records"] for r in spark.read.parquet(f"{scratch}/decode/decode_report").collect()}
+    rejects = spark.read.parquet(f"{scratch}/decode/weather_rejects")
+    assert sum(report.values()) == rejects.count() > 0
+    assert readings.count() + rejects.count() == spark.read.parquet(f"{sf001}/weather_records.parquet").count()

@@ -51,3 +51,29 @@ def test_correlation_nulls_for_constant_series_and_single_days(spark):
     assert second["corr_temp"] is None
     assert second["corr_visibility"] is None
     assert second["corr_windspeed"] is None
+
+
+FLAG_COLUMNS = "year INT, numtrips BIGINT, fog INT, rain INT, snow INT, hail INT, thunder INT, tornado INT"
+
+
+def test_condition_pairs_cover_every_pair_and_ignore_null_flags(spark):
+    facts = spark.createDataFrame(
+        [
+            (2014, 100, 1, 1, 1, 0, 0, 0),       # fog, rain and snow: three pairs
+            (2014, 40, 0, 1, 1, 0, 0, 0),        # rain and snow
+            (2014, 7, None, 1, None, 0, 0, 0),   # NULL flags are not set
+            (2014, None, 0, 0, 0, 0, 1, 1),      # thunder and tornado, no trip count
+            (2015, 5, 0, 0, 0, 0, 0, 0),         # a year with no pair at all
+        ],
+        FLAG_COLUMNS,
+    )
+    rows = {(r["year"], r["first"], r["second"]): (r["days"], r["trips"])
+            for r in C.condition_pair_trips(facts).collect()}
+    assert len(rows) == 30
+    assert rows[(2014, "fog", "rain")] == (1, 100)
+    assert rows[(2014, "fog", "snow")] == (1, 100)
+    assert rows[(2014, "rain", "snow")] == (2, 140)
+    assert rows[(2014, "thunder", "tornado")] == (1, 0)
+    assert not any(k[1:] == ("rain", "fog") for k in rows)
+    assert rows[(2014, "hail", "thunder")] == (0, 0)
+    assert all(v == (0, 0) for k, v in rows.items() if k[0] == 2015)

@@ -77,3 +77,48 @@ def test_condition_pairs_cover_every_pair_and_ignore_null_flags(spark):
     assert not any(k[1:] == ("rain", "fog") for k in rows)
     assert rows[(2014, "hail", "thunder")] == (0, 0)
     assert all(v == (0, 0) for k, v in rows.items() if k[0] == 2015)
+
+
+AGE_COLUMNS = (
+    "year INT, month INT, numtrips BIGINT, avgage BIGINT, "
+    "fog INT, rain INT, snow INT, hail INT, thunder INT, tornado INT, clear INT"
+)
+
+
+def test_rain_and_clear_means_skip_null_flags(spark):
+    facts = spark.createDataFrame(
+        [
+            (2014, 6, 10, 30, 0, 1, 0, 0, 0, 0, 0),
+            (2014, 6, 20, 30, 0, 1, 0, 0, 0, 0, 0),
+            (2014, 6, 99, 30, 0, None, 0, 0, 0, 0, None),  # NULL flags: in neither group
+            (2014, 7, 8, 30, 0, 0, 0, 0, 0, 0, 1),
+        ],
+        AGE_COLUMNS,
+    )
+    rows = {(r["year"], r["month"]): r for r in C.rain_vs_clear_by_month(facts).collect()}
+    june, july = rows[(2014, 6)], rows[(2014, 7)]
+    assert (june["rain_days"], june["rain_trips_per_day"]) == (2, 15.0)
+    assert (june["clear_days"], june["clear_trips_per_day"]) == (0, None)
+    assert (july["rain_days"], july["rain_trips_per_day"]) == (0, None)
+    assert (july["clear_days"], july["clear_trips_per_day"]) == (1, 8.0)
+
+
+def test_rider_age_weights_by_trips_and_truncates(spark):
+    facts = spark.createDataFrame(
+        [
+            (2014, 6, 3, 30, 0, 1, 0, 0, 0, 0, 0),
+            (2014, 6, 2, 31, 0, 1, 0, 0, 0, 0, 0),
+            (2014, 6, 5, None, 0, 1, 0, 0, 0, 0, 0),  # counts in trips, not in the age sum
+            (2014, 6, 4, None, 1, 0, 0, 0, 0, 0, 0),  # fog: trips but no age at all
+            (2014, 6, 1, 40, 0, 0, 1, 0, 0, 0, 0),
+            (2014, 6, 2, 41, 0, 0, 1, 0, 0, 0, 0),
+        ],
+        AGE_COLUMNS,
+    )
+    rows = {r["condition"]: (r["trips"], r["avgage"])
+            for r in C.rider_age_by_condition(facts).collect() if r["year"] == 2014}
+    assert rows["rain"] == (10, 15)     # (90 + 62) / 10 = 15.2
+    assert rows["fog"] == (4, None)
+    assert rows["snow"] == (3, 40)      # (40 + 82) / 3 = 40.67, truncated
+    assert rows["clear"] == (0, None)
+    assert rows["tornado"] == (0, None)

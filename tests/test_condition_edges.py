@@ -122,3 +122,22 @@ def test_rider_age_weights_by_trips_and_truncates(spark):
     assert rows["snow"] == (3, 40)      # (40 + 82) / 3 = 40.67, truncated
     assert rows["clear"] == (0, None)
     assert rows["tornado"] == (0, None)
+
+
+def test_condition_day_counts_include_none_and_multi_condition_days(spark):
+    facts = spark.createDataFrame(
+        [
+            (2014, 6, 10, 30, 1, 1, 0, 0, 0, 0, 0),              # fog and rain
+            (2014, 6, 20, 30, None, None, None, None, None, None, None),  # all NULL: none
+            (2014, 6, 5, 30, 0, 0, 0, 0, 0, 0, 0),               # no flag set: none
+            (2014, 7, 8, 30, 0, 0, 0, 0, 0, 0, 1),
+        ],
+        AGE_COLUMNS,
+    )
+    rows = {r["condition"]: (r["days"], r["trips"]) for r in C.condition_day_counts(facts).collect()}
+    assert len(rows) == 8
+    assert rows["fog"] == (1, 10)
+    assert rows["rain"] == (1, 10)
+    assert rows["clear"] == (1, 8)
+    assert rows["none"] == (2, 25)
+    assert rows["snow"] == rows["hail"] == rows["thunder"] == rows["tornado"] == (0, 0)

@@ -99,3 +99,24 @@ def test_sampled_view_estimates_trip_counts(spark, sf001):
     assert set(sample) <= set(full) and all(r["fraction"] == 0.5 for r in sample.values())
     total_full, total_sample = sum(full.values()), sum(r["numtrips"] for r in sample.values())
     assert abs(total_sample - total_full) <= 0.05 * total_full
+
+
+def test_heavy_hitters_bound_holds_with_a_hot_value_and_many_rare_ones(spark):
+    # A third of the rows hold one value; the rest spread over 1000 values,
+    # far more than the 10 counters each task may keep.
+    counters = 10
+    rows = spark.range(0, 6000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 7 == 1, F.lit(None))
+        .otherwise(F.concat(F.lit("s"), (F.col("id") % 1000).cast("string")))
+        .alias("station")
+    )
+    n = 6000
+    exact = {r["station"]: r["count"] for r in rows.groupBy("station").count().collect()}
+    found = {r["value"]: r["count"] for r in heavy_hitters(rows, "station", counters).collect()}
+    bound = n / (counters + 1)
+    for value, count in exact.items():
+        estimate = found.get(value, 0)
+        assert 0 <= count - estimate <= bound, value
+    assert set(found) <= set(exact)
+    assert found["hot"] >= exact["hot"] - bound

@@ -87,12 +87,13 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float], share: float, most
               .withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))))
     edge = ranges.join(plan, "name").where("before <= rest AND rest < before + words").select("name", "part", "before", "rest")
     so_far = Window.partitionBy("name").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = (sizes.join(edge, ["name", "part"]).withColumn("reached", F.col("before") + F.sum("size").over(so_far))
+    # One row per source, as in the plan itself, so these joins need not bring a source's documents together.
+    inside = (sizes.join(F.broadcast(edge), ["name", "part"]).withColumn("reached", F.col("before") + F.sum("size").over(so_far))
               .withColumn("fits", F.col("reached") <= F.col("rest")))
     cut = inside.groupBy("name", F.col("part").alias("last_part"), "rest", "before").agg(
         F.max(F.when(F.col("fits"), F.col("turn"))).alias("last_turn"), F.max(F.when(F.col("fits"), F.col("reached"))).alias("reached"))
     cut = cut.select("name", "last_part", "last_turn", (F.col("rest") - F.coalesce("reached", "before")).alias("gap"))
-    others = sizes.join(cut, "name").where(~_in_order()).where("size < 2 * gap")
+    others = sizes.join(F.broadcast(cut), "name").where(~_in_order()).where("size < 2 * gap")
     filler = others.groupBy("name").agg(F.min_by("turn", F.struct(F.abs(F.col("size") - F.col("gap")), "turn")).alias("filler"))
     return plan.drop("rest").join(cut.drop("gap"), "name", "left").join(filler, "name", "left")
 

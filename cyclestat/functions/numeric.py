@@ -44,21 +44,27 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return int_divide(F.sum(total_from_mean(value, weight)), F.sum(_col(weight).cast("decimal(38,0)")))
 
 
-# Exact decimal type the weather means are summed in.
+# Exact decimal type the weather means are summed in, and the size up to which a value takes part.
 MEAN_DECIMAL = "decimal(38,18)"
+_EXACT_BELOW = 1e12
 
 
-def exact_sum(x: Column | str) -> Column:
-    """Aggregate: sum of a DOUBLE column in DECIMAL(38,18), exact and independent of row order.
+def sum_parts(x: Column | str) -> tuple[Column, Column]:
+    """Aggregates: the sum of a DOUBLE column in two parts.
 
-    NaN, infinite and out-of-range values do not convert and are skipped.
+    The first adds up, as decimals and so independently of row order, all
+    values below 1e12; the second adds up the others, NaN and infinities
+    included, as doubles (NULL when there are none).
     """
-    return F.sum(_col(x).try_cast(MEAN_DECIMAL))
+    x = _col(x)
+    exact = F.abs(x) < _EXACT_BELOW
+    return F.sum(F.when(exact, x.cast(MEAN_DECIMAL))), F.sum(F.when(~exact, x))
 
 
-def mean_of_sum(total: Column, count: Column) -> Column:
-    """An exact decimal sum divided by its count, as DOUBLE; NULL for a zero count."""
-    return F.try_divide(total, count.cast("decimal(20,0)")).cast("double")
+def mean_of_parts(exact: Column, rest: Column, count: Column) -> Column:
+    """The mean from both parts of a sum and the number of values, as DOUBLE; NULL for a zero count."""
+    wide = (F.coalesce(exact.cast("double"), F.lit(0.0)) + rest) / F.nullif(count, F.lit(0))
+    return F.when(rest.isNull(), F.try_divide(exact, count.cast("decimal(20,0)")).cast("double")).otherwise(wide)
 
 
 def exact_mean(x: Column | str) -> Column:
@@ -66,10 +72,10 @@ def exact_mean(x: Column | str) -> Column:
 
     Floating-point sums depend on the order rows are added in, so the same
     data spread over different tasks can give means differing in the last
-    bits; summing in DECIMAL(38,18) makes every run give the same double.
+    bits; summing decimals makes every run give the same double.
     """
     x = _col(x)
-    return mean_of_sum(exact_sum(x), F.count(x.try_cast(MEAN_DECIMAL)))
+    return mean_of_parts(*sum_parts(x), F.count(x))
 
 
 def majority_flag(flag: Column | str) -> Column:

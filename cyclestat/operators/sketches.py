@@ -62,7 +62,8 @@ def approx_distinct(c: str, lg_entries: int = THETA_LG_ENTRIES):
     HyperLogLog counts small groups approximately: with a few dozen values
     one register collision already costs more than 5%.)
     """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_entries)).cast("bigint")
+    # The sketch passes over empty texts, which are values too; a prefix keeps them in.
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_entries)).cast("bigint")
 
 
 def distinct_trip_ids_by_month(rides: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
@@ -141,14 +142,16 @@ def busy_start_stations(rides_with_station: DataFrame, report_share: float = 0.0
 
 def sampled_monthly_view(trips: DataFrame, daily_weather: DataFrame, fraction: float = 0.1,
                          seed: int = 17, age_year: int = 2015) -> DataFrame:
-    """A quick preview of the monthly view from a Bernoulli sample of trip records.
+    """A quick preview of the monthly view from a sample of trip records.
 
-    Each record is kept with probability ``fraction`` (per-row, no shuffle);
+    A seeded hash of its content decides whether a record is kept, so the
+    same records are, however they are stored and on any number of cores;
     the view is built from the sample as from the full data, then trip
     counts are scaled by ``1 / fraction``.  Means are estimates; ``fraction``
     is reported with every row.
     """
-    sample = trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    share = F.pmod(F.xxhash64(*trips.columns, F.lit(seed)), F.lit(1_000_000))
+    sample = trips.where(share < fraction * 1_000_000)
     facts = daily_facts(daily_rides(clean_rides(sample), age_year), daily_weather)
     view = monthly_view(facts)
     return view.select(

@@ -125,7 +125,7 @@ def trips_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_period_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides outside their quarterly file's quarter, per file."""
-    return A.out_of_period_trips(rides_of(spark, tables_dir, keep=["source_file"]))
+    return A.out_of_period_trips(trip_records(spark, tables_dir))
 
 
 def approx_duration_quantiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

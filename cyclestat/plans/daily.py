@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclestat.operators import views as V
-from cyclestat.operators.facts import daily_facts as join_facts
-from cyclestat.operators.rides import daily_rides as roll_up_rides
 from cyclestat.plans.common import (
     daily_rides_of, daily_weather_of, facts_of, materialize, rides_of,
 )
@@ -20,7 +18,7 @@ from cyclestat.schemas import (
     DEFAULT_AGE_YEAR, DEFAULT_STATION, MONTHLY_VIEW, REPORT_YEAR, WEATHER_VIEW, names,
 )
 from cyclestat.sources import keyed_store
-from cyclestat.sources.tables import new_output_dir, read_table
+from cyclestat.sources.tables import list_children, new_output_dir, read_table
 
 
 def clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,14 +38,8 @@ def daily_rides(spark: SparkSession, tables_dir: str, age_year: int = DEFAULT_AG
 
 def daily_facts(spark: SparkSession, tables_dir: str, station: int = DEFAULT_STATION,
                 age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
-    """Days with both rides and weather, written as the facts table both views read.
-
-    The rides are written first and the daily roll-up reads them back, so
-    the date-splitting regular expressions run once per record.
-    """
-    rides = materialize(spark, rides_of(spark, tables_dir), "rides")
-    facts = join_facts(roll_up_rides(rides, age_year), daily_weather_of(spark, tables_dir, station))
-    return materialize(spark, facts, "daily_facts")
+    """Days with both rides and weather, written as the facts table both views read."""
+    return materialize(spark, facts_of(spark, tables_dir, station, age_year), "daily_facts")
 
 
 def monthly_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +87,13 @@ def month_view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seeded_store(spark: SparkSession, tables_dir: str, table: str, schema, store_path: str | None = None) -> str:
-    """Copy a stored view table into a new keyed store folder and return its path."""
+    """Copy a stored view table into a keyed store that holds nothing yet, and return the store's path.
+
+    A store that has lines keeps them, so a restarted job continues where it was.
+    """
     store_path = store_path or new_output_dir(spark, table)
-    seed = read_table(spark, tables_dir, table).select(*names(schema))
-    keyed_store.publish(seed, store_path)
+    if not any(name.startswith("key=") for name in list_children(spark, store_path)):
+        keyed_store.publish(read_table(spark, tables_dir, table).select(*names(schema)), store_path)
     return store_path
 
 

@@ -45,8 +45,8 @@ def clean_rides_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_rides_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Trip CSV files of a folder (or glob) to typed rides, written as the rides table.
 
-    The files are read by Spark's CSV reader, fields bound by position, one
-    header skipped per file; quoted fields may span lines.
+    Fields are bound by position, one header is skipped per file; quoted
+    fields may span lines.
     """
     records = trip_csv.read_trip_csv(spark, csv_path)
     return materialize(spark, clean_rides(records), "rides_from_csv", out_dir)
@@ -229,22 +229,29 @@ def merge_daily_facts(spark: SparkSession, tables_dir: str, out_dir: str | None
     running sums of the rides seen so far are kept as a versioned state
     table, so earlier files are never reread; after each group the days it
     touched are recomputed from that state, joined to the day's weather and
-    upserted into the versioned facts table.
+    upserted into the versioned facts table.  A later run with the same
+    ``out_dir`` merges only files that are new: a ledger names those merged
+    with each version, and a version without an entry is written again.
     """
     out_dir = out_dir or new_output_dir(spark, "merge_daily_facts")
     trips = trip_records(spark, tables_dir)
-    weather = materialize(spark, daily_weather_of(spark, tables_dir, station), "daily_weather",
-                          f"{out_dir}/daily_weather")
+    run_dir, ledger = f"{out_dir}/run={uuid.uuid4().hex}", f"{out_dir}/_ledger"
+    entries = list_children(spark, ledger)
+    merged = {row["value"] for row in spark.read.text(ledger).collect()} if entries else set()
+    next_version = max((int(name.removesuffix(".txt")) for name in entries), default=0) + 1
+    weather = materialize(spark, daily_weather_of(spark, tables_dir, station), "daily_weather", f"{run_dir}/daily_weather")
     state_table = VersionedTable(spark, f"{out_dir}/day_state", DAY_STATE)
     facts_table = VersionedTable(spark, f"{out_dir}/daily_facts", DAILY_FACTS)
-    for version, batch in enumerate(_chunks(_source_files(trips), batches), start=1):
+    waiting = [name for name in _source_files(trips) if name not in merged]
+    for version, batch in enumerate(_chunks(waiting, batches), start=next_version):
         delta = ride_day_sums(clean_rides(trips.where(F.col("source_file").isin(batch))))
-        delta = materialize(spark, delta, "day_delta", f"{out_dir}/delta/v={version:012d}")
+        delta = materialize(spark, delta, "day_delta", f"{run_dir}/delta/v={version:012d}")
         state_table.write(version, merge_state(state_table.read(before=version), delta))
-        state = state_table.read()
+        state = state_table.read(before=version + 1)
         touched = state.join(delta.select(*DAY_KEYS), [state[k].eqNullSafe(delta[k]) for k in DAY_KEYS], "left_semi")
         updates = join_facts(rides_from_sums(touched, age_year), weather)
         facts_table.upsert(version, updates, DAY_KEYS)
+        write_text_file(spark, f"{ledger}/{version:012d}.txt", "\n".join(batch) + "\n")
     return facts_table.read()
 
 
@@ -257,14 +264,17 @@ def refresh_views(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     quarantine of rejected weather records, and the daily facts; then
     publishes the monthly view into the month store and the condition line
     of ``weather_year`` under key 1 into the weather store.  Stores default
-    to new folders seeded from the stored views of ``tables_dir``.  Returns
-    the month store.  Rerunning with the same stores changes nothing.
+    to folders in ``out_dir``, seeded from the stored views of ``tables_dir``
+    when new.  Each run writes its tables to a folder of its own,
+    ``out_dir/run=<id>``.  Returns the month store.  Rerunning on the same
+    input changes nothing in the stores.
     """
     out_dir = out_dir or new_output_dir(spark, "refresh_views")
-    rides = materialize(spark, clean_rides(trip_records(spark, tables_dir)), "rides", f"{out_dir}/rides")
-    readings, _ = decode_to_tables(spark, read_raw_table(spark, tables_dir, "weather_records"), out_dir)
+    run_dir = f"{out_dir}/run={uuid.uuid4().hex}"
+    rides = materialize(spark, clean_rides(trip_records(spark, tables_dir)), "rides", f"{run_dir}/rides")
+    readings, _ = decode_to_tables(spark, read_raw_table(spark, tables_dir, "weather_records"), run_dir)
     facts = join_facts(daily_rides(rides, age_year), daily_weather(readings, station))
-    facts = materialize(spark, facts, "daily_facts", f"{out_dir}/daily_facts")
+    facts = materialize(spark, facts, "daily_facts", f"{run_dir}/daily_facts")
     month_store = month_store or seeded_store(spark, tables_dir, "stored_month_view", MONTHLY_VIEW,
                                               f"{out_dir}/month_store")
     weather_store = weather_store or seeded_store(spark, tables_dir, "stored_weather_view", WEATHER_VIEW,

@@ -39,6 +39,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
         spark.read.schema(as_text)
         .option("header", False)
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

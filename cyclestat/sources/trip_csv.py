@@ -11,7 +11,7 @@ Two inputs are supported:
   :func:`parse_trip_files` -- one Arrow batch of file bodies at a time, in
   parallel across Spark tasks; a file is the unit of work, as in any
   multi-line CSV reader;
-* CSV files in a folder, read by Spark's own CSV reader
+* CSV files in a folder, read whole and parsed the same way
   (:func:`read_trip_csv`).
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +44,20 @@ _BOM = "﻿"
 
 
 def split_records(body: str) -> list[list[str]]:
-    """CSV records of one file body; blank lines give no record and a leading BOM is dropped."""
+    """CSV records of one file body; blank lines give no record and a leading BOM is dropped.
+
+    Lines end in LF or CRLF.  A CR anywhere else is data, but Python's reader
+    would end the record there, so it is read under another character.
+    """
     if body.startswith(_BOM):
         body = body[1:]
+    lone, stand_in = re.search(r"\r(?!\n)", body), ""
+    if lone:
+        stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
+        body = re.sub(r"\r(?!\n)", stand_in, body)
     reader = csv.reader(io.StringIO(body, newline=""), delimiter=",", quotechar='"', doublequote=True)
-    return [record for record in reader if record]
+    records = [record for record in reader if record]
+    return [[field.replace(stand_in, "\r") for field in record] for record in records] if lone else records
 
 
 def _parse_batches(batches):
@@ -111,27 +121,12 @@ def header_audit(trip_files: DataFrame) -> DataFrame:
     )
 
 
-def read_trip_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Trip CSV files matched by ``path`` (a folder or glob), fields bound by position.
+def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Trip CSV files matched by ``path`` (a folder or a pattern such as ``trips/*2014*.csv``), fields bound by position.
 
-    Each file's first line is skipped as a header, a quote is escaped by
-    doubling it, short records are padded with NULL and extra fields are
-    ignored.  With ``multi_line`` a quoted field may span lines; Spark then
-    reads each file in one task, so large exports should be split into
-    several files.
+    Files are parsed as those of a table of whole files are: each in one task,
+    so large exports should be split into several files.
     """
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in TRIP_FIELDS])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", True)
-        .csv(path)
-    )
+    files = spark.read.text(path, wholetext=True)
+    bodies = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    return ingest_trip_files(bodies).drop("file_name")

@@ -75,65 +75,56 @@ def _read_int(buf: bytes, pos: int, width: int) -> int:
     return int.from_bytes(buf[pos:pos + width], "big", signed=True)
 
 
-def _skip(buf: bytes, pos: int, ttype: int, depth: int = 0) -> int:
-    """Position after a value of type ``ttype`` starting at ``pos``."""
-    if ttype not in VALID_TYPES:
-        raise Rejected("bad_type")
-    if depth > 64:
-        raise Rejected("bad_type")
-    width = FIXED_WIDTH.get(ttype)
-    if width is not None:
-        _need(buf, pos, width)
-        return pos + width
-    if ttype == STRING:
-        length = _read_int(buf, pos, 4)
-        if length < 0:
-            raise Rejected("truncated")
-        _need(buf, pos + 4, length)
-        return pos + 4 + length
-    if ttype == STRUCT:
-        while True:
+def _skip(buf: bytes, pos: int, ttype: int) -> int:
+    """Position after a value of type ``ttype`` starting at ``pos``, however deeply it nests."""
+    # Values still to skip: their types, taken in turn, and how many are left; a struct (None) ends with a stop byte.
+    open_values: list[list] = [[(ttype,), 1]]
+    while open_values:
+        types, left = open_values[-1]
+        if types is None:
             _need(buf, pos, 1)
-            ftype = buf[pos]
+            kind = buf[pos]
             pos += 1
-            if ftype == STOP:
-                return pos
-            if ftype not in VALID_TYPES:
-                raise Rejected("bad_type")
-            _need(buf, pos, 2)
-            pos = _skip(buf, pos + 2, ftype, depth + 1)
-    if ttype == MAP:
-        _need(buf, pos, 2)
-        ktype, vtype = buf[pos], buf[pos + 1]
-        size = _read_int(buf, pos + 2, 4)
-        pos += 6
-        if size < 0:
-            raise Rejected("truncated")
-        if size and (ktype not in VALID_TYPES or vtype not in VALID_TYPES):
+            if kind == STOP:
+                open_values.pop()
+                continue
+        elif left == 0:
+            open_values.pop()
+            continue
+        else:
+            kind = types[-left % len(types)]
+            open_values[-1][1] = left - 1
+        if kind not in VALID_TYPES:
             raise Rejected("bad_type")
-        kw, vw = FIXED_WIDTH.get(ktype), FIXED_WIDTH.get(vtype)
-        if kw is not None and vw is not None:
-            _need(buf, pos, size * (kw + vw))
-            return pos + size * (kw + vw)
-        for _ in range(size):
-            pos = _skip(buf, pos, ktype, depth + 1)
-            pos = _skip(buf, pos, vtype, depth + 1)
-        return pos
-    # SET and LIST share one layout: element type, size, elements.
-    _need(buf, pos, 1)
-    etype = buf[pos]
-    size = _read_int(buf, pos + 1, 4)
-    pos += 5
-    if size < 0:
-        raise Rejected("truncated")
-    if size and etype not in VALID_TYPES:
-        raise Rejected("bad_type")
-    ew = FIXED_WIDTH.get(etype)
-    if ew is not None:
-        _need(buf, pos, size * ew)
-        return pos + size * ew
-    for _ in range(size):
-        pos = _skip(buf, pos, etype, depth + 1)
+        if types is None:
+            _need(buf, pos, 2)
+            pos += 2
+        if kind in FIXED_WIDTH:
+            _need(buf, pos, FIXED_WIDTH[kind])
+            pos += FIXED_WIDTH[kind]
+        elif kind == STRING:
+            length = _read_int(buf, pos, 4)
+            _need(buf, pos + 4, length)
+            pos += 4 + length
+        elif kind == STRUCT:
+            open_values.append([None, 0])
+        else:
+            # A map names the types of its keys and values; a set or list that of its elements.
+            count = 2 if kind == MAP else 1
+            _need(buf, pos, count)
+            types = tuple(buf[pos:pos + count])
+            size = _read_int(buf, pos + count, 4)
+            pos += count + 4
+            if size < 0:
+                raise Rejected("truncated")
+            if size and not all(inner in VALID_TYPES for inner in types):
+                raise Rejected("bad_type")
+            if all(inner in FIXED_WIDTH for inner in types):
+                width = size * sum(FIXED_WIDTH[inner] for inner in types)
+                _need(buf, pos, width)
+                pos += width
+            else:
+                open_values.append([types, size * count])
     return pos
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cyclestat.functions.numeric import MEAN_DECIMAL, clear_from_means, exact_sum, mean_of_sum
+from cyclestat.functions.numeric import clear_from_means, mean_of_parts, sum_parts
 from cyclestat.operators.facts import dated
 from cyclestat.operators.rides import clean_rides, incomplete_trips
 from cyclestat.operators.views import format_month_line, monthly_view
@@ -58,6 +58,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
+# Input files per micro-batch of the jobs that hold a batch while they write it out twice.
+BATCH_FILES = 64
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Start a stream writer on everything available now and wait for it to finish."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -77,16 +81,17 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def stream_trip_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trip_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            max_files: int | None = BATCH_FILES) -> DataFrame:
     """Parse raw trip CSV files as they arrive; each file once, through the exactly-once file sink."""
     out_dir = out_dir or new_output_dir(spark, "stream_trip_file_ingest")
-    records = ingest_trip_files(stream_table(spark, tables_dir, "trip_files", max_files=1))
+    records = ingest_trip_files(stream_table(spark, tables_dir, "trip_files", max_files))
     run_to_end(records.writeStream.format("parquet").option("path", f"{out_dir}/records"), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/records")
 
 
 def stream_clean_rides(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = BATCH_FILES) -> DataFrame:
     """Clean trip records as they arrive into an append-only rides table, incomplete ones to quarantine."""
     out_dir = out_dir or new_output_dir(spark, "stream_clean_rides")
     rides_path, quarantine_path = f"{out_dir}/rides", f"{out_dir}/quarantine"
@@ -118,7 +123,7 @@ def stream_daily_rides(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def stream_decode_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = BATCH_FILES) -> DataFrame:
     """Decode weather records as they arrive; readings and quarantined rejects per micro-batch."""
     out_dir = out_dir or new_output_dir(spark, "stream_decode_weather")
     readings_path, rejects_path = f"{out_dir}/readings", f"{out_dir}/rejects"
@@ -140,7 +145,8 @@ WEATHER_STATE = T.StructType(
     [T.StructField(k, T.IntegerType()) for k in DAY_KEYS]
     + [T.StructField("readings", T.LongType())]
     + [f for name, _ in WEATHER_MEASURES
-       for f in (T.StructField(f"{name}_sum", T.DecimalType(38, 18)), T.StructField(f"{name}_n", T.LongType()))]
+       for f in (T.StructField(f"{name}_sum", T.DecimalType(38, 18)), T.StructField(f"{name}_wide", T.DoubleType()),
+                 T.StructField(f"{name}_n", T.LongType()))]
     + [f for flag in FLAGS
        for f in (T.StructField(f"{flag}_sum", T.LongType()), T.StructField(f"{flag}_n", T.LongType()))]
 )
@@ -149,8 +155,8 @@ WEATHER_STATE = T.StructType(
 def _measure_sums() -> list:
     aggs = []
     for name, source in WEATHER_MEASURES:
-        aggs += [exact_sum(source).alias(f"{name}_sum"),
-                 F.count(F.col(source).try_cast(MEAN_DECIMAL)).alias(f"{name}_n")]
+        exact, wide = sum_parts(source)
+        aggs += [exact.alias(f"{name}_sum"), wide.alias(f"{name}_wide"), F.count(source).alias(f"{name}_n")]
     return aggs
 
 
@@ -167,7 +173,8 @@ def weather_from_sums(state: DataFrame) -> DataFrame:
         return F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum").cast("double") / F.col(f"{name}_n"))
 
     flag_means = [mean(f) for f in FLAGS]
-    measures = [mean_of_sum(F.col(f"{name}_sum"), F.col(f"{name}_n")).alias(name) for name, _ in WEATHER_MEASURES]
+    measures = [mean_of_parts(F.col(f"{name}_sum"), F.col(f"{name}_wide"), F.col(f"{name}_n")).alias(name)
+                for name, _ in WEATHER_MEASURES]
     return state.select(
         *DAY_KEYS, *measures,
         *[F.floor(m + F.lit(0.5)).cast("int").alias(f) for f, m in zip(FLAGS, flag_means)],

@@ -138,7 +138,7 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.9, id_column:
     # Two bounds per interval of thousands of vectors: a few megabytes for a thousand million vectors.
     bounds = intervals.select("number", "low", "high").orderBy("number").toPandas()
     boxes = spark.sparkContext.broadcast((bounds["number"].to_numpy(dtype=np.int64), *(
-        np.frombuffer(b"".join(bounds[side]), dtype=np.float64).reshape(len(bounds), -1) for side in ("low", "high"))))
+        np.frombuffer(b"".join(bounds[side]), dtype=np.float64).reshape(len(bounds), axes.shape[1]) for side in ("low", "high"))))
 
     def deal(batches):
         numbers, low, high = boxes.value

@@ -63,9 +63,12 @@ def resolve_duplicates(documents: DataFrame, id_column: str = "doc_id", sha_colu
     unique = looked_up.where(~again).select("row", "text_sha256", F.col("id").alias("keep_id"),
                                             F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     maybe = looked_up.where(again).select("row", "id", "text_sha256", "place")
-    groups = maybe.groupBy("text_sha256").agg(F.max(F.struct("id", "place")).alias("last"), F.count("*").alias("group_size"))
+    # Only rows that repeat id and text are told apart by their place.
+    ids = maybe.groupBy("text_sha256", "id").agg(F.count("*").alias("rows"), F.max("place").alias("place"))
+    groups = ids.groupBy("text_sha256").agg(F.max(F.struct("id", "rows", "place")).alias("last"), F.sum("rows").alias("group_size"))
+    kept = F.col("id").eqNullSafe(F.col("last.id")) & ((F.col("last.rows") == 1) | (F.col("place") == F.col("last.place")))
     compared = maybe.join(groups, "text_sha256").select(
-        "row", "text_sha256", F.col("last.id").alias("keep_id"), "group_size", (F.col("place") == F.col("last.place")).alias("kept"))
+        "row", "text_sha256", F.col("last.id").alias("keep_id"), "group_size", kept.alias("kept"))
     return unique.unionByName(compared)
 
 

@@ -116,7 +116,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     rows = measured(documents, id_column, text_column, source_column, seed)
     sizes = materialize(documents.sparkSession, rows.drop("row"), "mixing")
     plan = materialize(documents.sparkSession, sampling_plan(sizes, weights, share, most), "mixing")
-    once_more = _in_order() | F.coalesce(F.col("turn") == F.col("filler"), F.lit(False))
+    once_more = ((F.col("size") > 0) & _in_order()) | F.coalesce(F.col("turn") == F.col("filler"), F.lit(False))
     return rows.join(plan, "name").select(
         "row", "size", "source_size", "target", (F.col("passes") + once_more.cast("int")).alias("copies"))
 

@@ -94,6 +94,20 @@ def dedup_rides(trips: DataFrame) -> DataFrame:
     return clean_rides(trips.select(*TRIP_FIELDS).distinct())
 
 
+def corrected_rides(trips: DataFrame) -> DataFrame:
+    """Clean rides of each trip's latest version: what the last source file by name says about it.
+
+    Complete records with the same trip id are versions of one trip.  Equal
+    ones collapse map-side to one row with the last file that holds it, and
+    that row is current if no other version of the trip is in a later file.
+    """
+    complete = require_fields(trips)
+    versions = complete.groupBy(*TRIP_FIELDS).agg(F.max("source_file").alias("source_file"))
+    latest = complete.groupBy(F.col("trip_id").alias("latest_id")).agg(F.max("source_file").alias("latest_file"))
+    current = (F.col("trip_id") == F.col("latest_id")) & F.col("source_file").eqNullSafe(F.col("latest_file"))
+    return type_rides(versions.join(latest, current, "left_semi"), ["source_file"])
+
+
 def daily_rides(rides: DataFrame, age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
     """Per start day: rounded mean duration, trips with a duration, and mean rider age.
 

@@ -33,15 +33,15 @@ def duration_quantiles_by_month(rides: DataFrame, accuracy: int = QUANTILE_ACCUR
     return per_month.select("key", "rides", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def duration_median_by_condition(rides: DataFrame, facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def duration_median_by_condition(rides: DataFrame, daily_weather: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per year and condition: rides on days with that condition and their approximate median duration.
 
-    Rides are matched to fact days by an equi-join on the day; the facts
+    Rides are matched to the weather by an equi-join on the day; the weather
     (one row per day) are broadcast after a size check, so ride rows are
     not shuffled for the join.  One row per condition the day has is then
     generated before aggregating.
     """
-    day_conditions = facts.select(*DAY_KEYS, F.array(*[F.when(is_one(c), F.lit(c)) for c in CONDITIONS]).alias("conds"))
+    day_conditions = daily_weather.select(*DAY_KEYS, F.array(*[F.when(is_one(c), F.lit(c)) for c in CONDITIONS]).alias("conds"))
     timed = rides.where(F.col("tripduration").isNotNull()).select(*DAY_KEYS, "tripduration")
     joined = join_on_day(timed, broadcast_if_small(day_conditions))
     per_condition = joined.select("year", "tripduration", F.explode(F.filter("conds", lambda c: c.isNotNull())).alias("condition"))

@@ -7,6 +7,8 @@ result DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclestat.operators import audits as A
@@ -18,8 +20,10 @@ from cyclestat.operators.facts import daily_facts as join_facts
 from cyclestat.operators.facts import station_daily_facts as station_facts
 from cyclestat.operators.facts import unmatched_days
 from cyclestat.operators.rides import daily_rides, dedup_rides as dedup
-from cyclestat.plans.common import daily_weather_of, facts_of, readings_of, rides_of, trip_records
-from cyclestat.schemas import DEFAULT_AGE_YEAR
+from cyclestat.plans.common import daily_weather_of, facts_of, materialize, readings_of, rides_of, trip_records
+from cyclestat.schemas import DEFAULT_AGE_YEAR, REPORT_YEAR
+
+log = logging.getLogger(__name__)
 
 
 def condition_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,12 +48,12 @@ def rider_age_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rider_gender_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed trips and mean duration per year, weather condition and rider gender."""
-    return C.rider_gender_by_condition(rides_of(spark, tables_dir), facts_of(spark, tables_dir))
+    return C.rider_gender_by_condition(rides_of(spark, tables_dir), daily_weather_of(spark, tables_dir))
 
 
 def trip_duration_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed trips and mean duration per year, weather condition and user type (customers included)."""
-    return C.trip_duration_by_user_type(trip_records(spark, tables_dir), facts_of(spark, tables_dir))
+    return C.trip_duration_by_user_type(trip_records(spark, tables_dir), daily_weather_of(spark, tables_dir))
 
 
 def trips_by_temperature_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def trips_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def monthly_trip_means_unrounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly ride means over individual rides of the fact days, without daily rounding."""
-    return C.monthly_trip_means_unrounded(rides_of(spark, tables_dir), facts_of(spark, tables_dir), DEFAULT_AGE_YEAR)
+    return C.monthly_trip_means_unrounded(rides_of(spark, tables_dir), daily_weather_of(spark, tables_dir), DEFAULT_AGE_YEAR)
 
 
 def station_daily_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +77,16 @@ def station_daily_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_facts(rides, daily_weather_of(spark, tables_dir))
 
 
+def station_rain_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per start station on rainy days, and as many as its clear days of the same months lead one to expect."""
+    return C.station_rain_effect(materialize(spark, station_daily_facts(spark, tables_dir), "station_days"))
+
+
+def trip_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip record by user type and outcome: published, or where it is lost on the way to the views."""
+    return A.trip_outcomes(trip_records(spark, tables_dir), daily_weather_of(spark, tables_dir))
+
+
 def unmatched_trip_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride groups and days dropped by the daily join, with their trips."""
     return unmatched_days(daily_rides(rides_of(spark, tables_dir)), daily_weather_of(spark, tables_dir))
@@ -135,7 +149,7 @@ def approx_duration_quantiles_by_month(spark: SparkSession, tables_dir: str) ->
 
 def approx_duration_median_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median duration per year and weather condition."""
-    return S.duration_median_by_condition(rides_of(spark, tables_dir), facts_of(spark, tables_dir))
+    return S.duration_median_by_condition(rides_of(spark, tables_dir), daily_weather_of(spark, tables_dir))
 
 
 def approx_distinct_trip_ids_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +172,11 @@ def sampled_monthly_view(spark: SparkSession, tables_dir: str, fraction: float =
     return S.sampled_monthly_view(trip_records(spark, tables_dir), daily_weather_of(spark, tables_dir), fraction)
 
 
+def stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily facts written once, for jobs that go over them several times."""
+    return materialize(spark, facts_of(spark, tables_dir), "daily_facts")
+
+
 def fit_ridership_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares coefficients of daily trips on the day's weather."""
     fit = M.fit_linear(facts_of(spark, tables_dir))
@@ -166,23 +185,31 @@ def fit_ridership_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_trip_count_poisson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Poisson log-linear coefficients of daily trips on temperature and conditions."""
-    terms, coefficients, days = M.fit_poisson(spark, facts_of(spark, tables_dir))
+    terms, coefficients, days = M.fit_poisson(spark, stored_facts(spark, tables_dir))
     return M.coefficient_table(spark, terms, coefficients, days)
 
 
 def predict_daily_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted trips for every weather day from the linear ridership model."""
-    weather = daily_weather_of(spark, tables_dir)
+    weather = materialize(spark, daily_weather_of(spark, tables_dir), "daily_weather")
     facts = join_facts(daily_rides(rides_of(spark, tables_dir)), weather)
     return M.predict_days(weather, M.fit_linear(facts))
 
 
 def anomalous_ridership_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose trips are far from the weather model's expectation."""
-    facts = facts_of(spark, tables_dir)
+    facts = stored_facts(spark, tables_dir)
     return M.anomalous_days(facts, M.fit_linear(facts))
 
 
 def weather_day_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact days grouped into weather types, with ridership per type."""
-    return M.weather_day_clusters(facts_of(spark, tables_dir))
+    return M.weather_day_clusters(stored_facts(spark, tables_dir))
+
+
+def ridership_backtest(spark: SparkSession, tables_dir: str, training_year: int = REPORT_YEAR) -> DataFrame:
+    """Daily trips of later years as weather alone predicts them, next to plain monthly means; logs the error of both."""
+    tested = materialize(spark, M.backtest_poisson(spark, stored_facts(spark, tables_dir), training_year), "backtest")
+    errors = M.mean_absolute_errors(tested).first()
+    log.warning("backtest of %d days: mean absolute error %s, of monthly means %s", *errors)
+    return tested

@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclestat.operators.facts import daily_facts as join_facts
-from cyclestat.operators.rides import clean_rides, daily_rides, incomplete_trips
-from cyclestat.operators.views import monthly_view
+from cyclestat.operators.rides import clean_rides, corrected_rides as latest_rides, daily_rides, incomplete_trips
+from cyclestat.operators.views import monthly_view, weather_view
 from cyclestat.operators.weather import daily_weather
 from cyclestat.plans.daily import publish_weather_line, seeded_store
 from cyclestat.plans.common import daily_weather_of, facts_of, materialize, rides_of, trip_records
@@ -42,6 +42,11 @@ def clean_rides_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, clean_rides(records), "rides_from_files")
 
 
+def corrected_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides after corrections, written as a rides table: of a trip exported again only the latest version counts."""
+    return materialize(spark, latest_rides(trip_records(spark, tables_dir)), "corrected_rides")
+
+
 def clean_rides_from_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Trip CSV files of a folder (or glob) to typed rides, written as the rides table.
 
@@ -133,6 +138,47 @@ def export_daily_facts_text(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.text(out_dir).withColumnRenamed("value", "line")
 
 
+def facts_from_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily facts read back from the text lines that the daily job hands over."""
+    out_dir = out_dir or new_output_dir(spark, "daily_facts_text")
+    export_daily_facts_text(spark, tables_dir, out_dir)
+    return text_tables.read_delimited(spark, out_dir, DAILY_FACTS)
+
+
+def monthly_view_from_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly view built from the daily facts text alone."""
+    return monthly_view(facts_from_text(spark, tables_dir, out_dir))
+
+
+def weather_view_from_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The weather-condition view built from the daily facts text alone."""
+    return weather_view(facts_from_text(spark, tables_dir, out_dir))
+
+
+def name_matches(column: str, pattern: str) -> Column:
+    """Whether a whole file name fits ``pattern``, where ``*`` stands for any run of characters; NULL is an empty name."""
+    for special in ("\\", "%", "_"):
+        pattern = pattern.replace(special, "\\" + special)
+    return F.coalesce(column, F.lit("")).like(pattern.replace("*", "%"))
+
+
+def year_views_from_files(spark: SparkSession, tables_dir: str, pattern: str = "Trips_2014*", out_dir: str | None = None,
+                          station: int = DEFAULT_STATION, age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
+    """The whole application on the raw trip files whose name fits ``pattern``, down to the monthly view.
+
+    Writes, under ``out_dir``, the rides, the daily facts as text lines and the
+    weather-condition view of the same facts.
+    """
+    out_dir = out_dir or new_output_dir(spark, "year_views")
+    files = read_raw_table(spark, tables_dir, "trip_files").where(name_matches("file_name", pattern))
+    rides = materialize(spark, clean_rides(trip_csv.ingest_trip_files(files)), "rides", f"{out_dir}/rides")
+    facts = join_facts(daily_rides(rides, age_year), daily_weather_of(spark, tables_dir, station))
+    text_tables.write_lines(text_tables.text_lines(facts.select(*names(DAILY_FACTS))), f"{out_dir}/daily_facts_text")
+    facts = text_tables.read_delimited(spark, f"{out_dir}/daily_facts_text", DAILY_FACTS)
+    materialize(spark, weather_view(facts), "weather_view", f"{out_dir}/weather_view")
+    return monthly_view(facts)
+
+
 def _source_files(trips: DataFrame) -> list[str]:
     # The list of source file names (one entry per export file) steers the batches.
     return sorted(r["source_file"] for r in trips.select("source_file").distinct().collect())

@@ -41,7 +41,11 @@ CASES = [
     (analysis.weather_sentinel_readings, "weather_sentinel_readings"),
     (analysis.weather_station_coverage, "weather_station_coverage"),
     (analysis.station_daily_facts, "station_daily_facts"),
+    (analysis.station_rain_effect, "station_rain_effect"),
+    (analysis.trip_count_reconciliation, "trip_count_reconciliation"),
     (analysis.monthly_trip_means_unrounded, "monthly_trip_means_unrounded"),
+    (ingest.monthly_view_from_text, "monthly_view"),
+    (ingest.weather_view_from_text, "weather_view"),
     (ingest.refresh_views, "published_month_store"),
     (ingest.merge_daily_facts, "daily_facts"),
     (streams.stream_daily_weather, "daily_weather"),

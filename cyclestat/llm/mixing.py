@@ -20,7 +20,9 @@ from cyclestat.plans.common import materialize
 from cyclestat.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-_RANGES = 4096
+# Key ranges for each factor of e.  On this scale keys of any rate spread alike, so that no
+# range holds more than about one in 5500 documents of one quality weight.
+_RANGES = 2048
 _DRAWS = 1 << 52
 
 
@@ -64,7 +66,7 @@ def measured(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     code = F.xxhash64("id", "body", F.lit(seed))
     key = -F.log((F.pmod(code, F.lit(_DRAWS)) + 0.5) / _DRAWS) / prose_quality("body", "size")
     return (rows.select("row", "name", "size", F.struct(key.alias("key"), code.alias("code")).alias("turn"))
-            .withColumn("part", F.floor((1 - F.exp(-F.col("turn.key"))) * _RANGES)))
+            .withColumn("part", F.floor(F.log(F.col("turn.key")) * _RANGES)))
 
 
 def sampling_plan(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:

@@ -153,6 +153,13 @@ def test_mix_comes_near_its_targets(documents, texts, empty):
     assert mixing.repeat_by_mix(empty).count() == 0
 
 
+def test_no_range_of_keys_gathers_texts_of_one_quality(spark):
+    # Made-up texts without spaces, whose quality weight is low.
+    long_words = spark.range(20000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 600).alias("text"), F.lit("a").alias("source"))
+    largest = mixing.measured(long_words).groupBy("part").count().agg(F.max("count")).first()[0]
+    assert largest < 40
+
+
 def test_encoding_equals_the_library_and_spans_cover_the_text(documents, texts, empty):
     model = piece_encoding.model_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -21,6 +21,7 @@ from cyclestat.sources.tables import read_table
 BLOCK_BITS = 32768
 MOST_BLOCKS = 8192
 _BITS_PER_ROW = 32
+_SHARES = 1000
 
 
 def digest(text: str) -> Column:
@@ -49,7 +50,8 @@ def resolve_duplicates(documents: DataFrame, id_column: str = "doc_id", sha_colu
     one stays.  ``sha_column`` names digests already computed.  The input is
     read three times, so it should be a stored table.
     """
-    blocks = min(MOST_BLOCKS, documents.count() * _BITS_PER_ROW // BLOCK_BITS + 1)
+    total = documents.count()
+    blocks = min(MOST_BLOCKS, total * _BITS_PER_ROW // BLOCK_BITS + 1)
     sha = F.col(sha_column) if sha_column else digest(text_column)
     rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), sha.alias("text_sha256"),
                             F.monotonically_increasing_id().alias("place"))
@@ -66,8 +68,14 @@ def resolve_duplicates(documents: DataFrame, id_column: str = "doc_id", sha_colu
     # Only rows that repeat id and text are told apart by their place.
     ids = maybe.groupBy("text_sha256", "id").agg(F.count("*").alias("rows"), F.max("place").alias("place"))
     groups = ids.groupBy("text_sha256").agg(F.max(F.struct("id", "rows", "place")).alias("last"), F.sum("rows").alias("group_size"))
+    # A group that holds a thousandth of all rows or more is compared in several parts.  There are at most
+    # a thousand such groups, and as many parts more than groups.
+    groups = groups.withColumn("parts", F.floor(F.col("group_size") * _SHARES / F.lit(max(total, 1))).cast("int") + 1)
+    large = groups.where("parts > 1").select("text_sha256", F.col("parts").alias("split"))
+    maybe = maybe.join(F.broadcast(large), "text_sha256", "left").withColumn("part", F.pmod(F.xxhash64("place"), F.coalesce("split", F.lit(1))))
+    groups = groups.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).cast("long").alias("part"))
     kept = F.col("id").eqNullSafe(F.col("last.id")) & ((F.col("last.rows") == 1) | (F.col("place") == F.col("last.place")))
-    compared = maybe.join(groups, "text_sha256").select(
+    compared = maybe.join(groups, ["text_sha256", "part"]).select(
         "row", "text_sha256", F.col("last.id").alias("keep_id"), "group_size", kept.alias("kept"))
     return unique.unionByName(compared)
 

@@ -72,8 +72,8 @@ def resolve_duplicates(documents: DataFrame, id_column: str = "doc_id", sha_colu
     # a thousand such groups, and as many parts more than groups.
     groups = groups.withColumn("parts", F.floor(F.col("group_size") * _SHARES / F.lit(max(total, 1))).cast("int") + 1)
     large = groups.where("parts > 1").select("text_sha256", F.col("parts").alias("split"))
-    maybe = maybe.join(F.broadcast(large), "text_sha256", "left").withColumn("part", F.pmod(F.xxhash64("place"), F.coalesce("split", F.lit(1))))
-    groups = groups.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).cast("long").alias("part"))
+    maybe = maybe.join(F.broadcast(large), "text_sha256", "left").withColumn("part", F.pmod(F.xxhash64("place"), F.coalesce("split", F.lit(1))).cast("int"))
+    groups = groups.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     kept = F.col("id").eqNullSafe(F.col("last.id")) & ((F.col("last.rows") == 1) | (F.col("place") == F.col("last.place")))
     compared = maybe.join(groups, ["text_sha256", "part"]).select(
         "row", "text_sha256", F.col("last.id").alias("keep_id"), "group_size", kept.alias("kept"))

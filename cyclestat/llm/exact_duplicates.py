@@ -60,7 +60,8 @@ def resolve_duplicates(documents: DataFrame, id_column: str = "doc_id", sha_colu
         "bit1": F.pmod(F.xxhash64("text_sha256", F.lit(1)), F.lit(BLOCK_BITS)),
         "bit2": F.pmod(F.xxhash64("text_sha256", F.lit(2)), F.lit(BLOCK_BITS)),
     })
-    looked_up = keyed.join(F.broadcast(repeated_bits(keyed, blocks)), "block", "left")
+    bits = materialize(documents.sparkSession, repeated_bits(keyed, blocks), "duplicates")
+    looked_up = keyed.join(F.broadcast(bits), "block", "left")
     again = F.coalesce(_bit("bits", "bit1") + _bit("bits", "bit2") == 2, F.lit(False))
     unique = looked_up.where(~again).select("row", "text_sha256", F.col("id").alias("keep_id"),
                                             F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
@@ -71,6 +72,7 @@ def resolve_duplicates(documents: DataFrame, id_column: str = "doc_id", sha_colu
     # A group that holds a thousandth of all rows or more is compared in several parts.  There are at most
     # a thousand such groups, and as many parts more than groups.
     groups = groups.withColumn("parts", F.floor(F.col("group_size") * _SHARES / F.lit(max(total, 1))).cast("int") + 1)
+    groups = materialize(documents.sparkSession, groups, "duplicates")
     large = groups.where("parts > 1").select("text_sha256", F.col("parts").alias("split"))
     maybe = maybe.join(F.broadcast(large), "text_sha256", "left").withColumn("part", F.pmod(F.xxhash64("place"), F.coalesce("split", F.lit(1))).cast("int"))
     groups = groups.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))

@@ -48,7 +48,7 @@ def resolve_duplicates(documents: DataFrame, id_column: str = "doc_id", sha_colu
     ``keep_id``, ``group_size`` and ``kept``.  A NULL text equals an empty one; a
     NULL id is smaller than any other; of rows that repeat both id and text
     one stays.  ``sha_column`` names digests already computed.  The input is
-    read three times, so it should be a stored table.
+    read several times, so it should be a stored table.
     """
     total = documents.count()
     blocks = min(MOST_BLOCKS, total * _BITS_PER_ROW // BLOCK_BITS + 1)

@@ -245,14 +245,17 @@ def ride_day_sums(rides: DataFrame) -> DataFrame:
     )
 
 
-def rides_from_sums(state: DataFrame, age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
-    """Daily ride measures from running sums; equal to rolling the rides up directly."""
+def ride_measures(age_year: int = DEFAULT_AGE_YEAR) -> list[Column]:
+    """Daily ride measures as expressions over running sums."""
     trip_mean = F.when(F.col("trip_n") > 0, F.col("trip_sum").cast("double") / F.col("trip_n"))
     born_mean = F.when(F.col("born_n") > 0, F.col("born_sum").cast("double") / F.col("born_n"))
-    return state.select(
-        *DAY_KEYS, round_half_up(trip_mean).alias("avgtrip"), F.col("trip_n").alias("numtrips"),
-        age_from_year(born_mean, age_year).alias("avgage"),
-    )
+    return [round_half_up(trip_mean).alias("avgtrip"), F.col("trip_n").alias("numtrips"),
+            age_from_year(born_mean, age_year).alias("avgage")]
+
+
+def rides_from_sums(state: DataFrame, age_year: int = DEFAULT_AGE_YEAR) -> DataFrame:
+    """Daily ride measures from running sums; equal to rolling the rides up directly."""
+    return state.select(*DAY_KEYS, *ride_measures(age_year))
 
 
 def merge_state(state: DataFrame, delta: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from cyclestat.operators.facts import dated
 from cyclestat.operators.rides import clean_rides, incomplete_trips
 from cyclestat.operators.views import format_month_line, monthly_view
 from cyclestat.plans.daily import seeded_store
-from cyclestat.plans.ingest import DAY_STATE, ride_day_sums, rides_from_sums
+from cyclestat.plans.ingest import DAY_STATE, ride_day_sums, ride_measures, rides_from_sums
 from cyclestat.schemas import (
     DAILY_FACTS, DAILY_WEATHER, DAY_KEYS, DEFAULT_AGE_YEAR, DEFAULT_STATION, FLAGS, MONTHLY_VIEW, RIDES,
     TRIP_FIELDS, names,
@@ -167,19 +167,21 @@ def _weather_sums() -> list:
     return aggs
 
 
-def weather_from_sums(state: DataFrame) -> DataFrame:
-    """Daily weather from running sums; equal to rolling the readings up directly."""
+def weather_measures() -> list[Column]:
+    """Daily weather as expressions over running sums."""
     def mean(name: str):
         return F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum").cast("double") / F.col(f"{name}_n"))
 
     flag_means = [mean(f) for f in FLAGS]
     measures = [mean_of_parts(F.col(f"{name}_sum"), F.col(f"{name}_wide"), F.col(f"{name}_n")).alias(name)
                 for name, _ in WEATHER_MEASURES]
-    return state.select(
-        *DAY_KEYS, *measures,
-        *[F.floor(m + F.lit(0.5)).cast("int").alias(f) for f, m in zip(FLAGS, flag_means)],
-        clear_from_means(flag_means).alias("clear"),
-    )
+    flags = [F.floor(m + F.lit(0.5)).cast("int").alias(f) for f, m in zip(FLAGS, flag_means)]
+    return [*measures, *flags, clear_from_means(flag_means).alias("clear")]
+
+
+def weather_from_sums(state: DataFrame) -> DataFrame:
+    """Daily weather from running sums; equal to rolling the readings up directly."""
+    return state.select(*DAY_KEYS, *weather_measures())
 
 
 def stream_daily_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -194,12 +196,6 @@ def stream_daily_weather(spark: SparkSession, tables_dir: str, out_dir: str | No
     return weather_from_sums(table.read()).select(*names(DAILY_WEATHER))
 
 
-# Running sums of both sides of a day, as the joint stream keeps them.
-FACT_STATE = T.StructType(
-    DAY_STATE.fields + [T.StructField("ride_rows", T.LongType())] + WEATHER_STATE.fields[3:]
-)
-
-
 def _joint_day_sums(spark: SparkSession, tables_dir: str, station: int, max_files: int | None = None) -> DataFrame:
     """Both inputs as one stream of per-day partial sums (a union, then one aggregation)."""
     rides = clean_rides(stream_table(spark, tables_dir, "trip_records", max_files))
@@ -230,18 +226,12 @@ def _joint_day_sums(spark: SparkSession, tables_dir: str, station: int, max_file
 def facts_from_state(state: DataFrame, age_year: int) -> DataFrame:
     """Daily facts of the days whose state has both rides and readings and no NULL date part."""
     both = dated(state).where((F.col("ride_rows") > 0) & (F.col("readings") > 0))
-    ride_side = rides_from_sums(both, age_year)
-    weather_side = weather_from_sums(both)
-    cond = [ride_side[k].eqNullSafe(weather_side[k]) for k in DAY_KEYS]
-    joined = ride_side.join(weather_side, cond, "inner")
-    return joined.select(*[ride_side[k] for k in DAY_KEYS], "avgtrip", "numtrips", "avgage",
-                         *[weather_side[c] for c in names(DAILY_FACTS)[6:]])
+    return both.select(*DAY_KEYS, *ride_measures(age_year), *weather_measures())
 
 
-def _facts_updater(state_table: VersionedTable, facts_table: VersionedTable, age_year: int, after=None):
+def _facts_updater(facts_table: VersionedTable, age_year: int, after=None):
     def update(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
-        state_table.upsert(batch_id, changed, DAY_KEYS)
         facts_table.upsert(batch_id, facts_from_state(changed, age_year), DAY_KEYS)
         if after is not None:
             after(changed, batch_id)
@@ -260,10 +250,9 @@ def stream_daily_facts(spark: SparkSession, tables_dir: str, out_dir: str | None
     days and upserts them into the facts table.
     """
     out_dir = out_dir or new_output_dir(spark, "stream_daily_facts")
-    state_table = VersionedTable(spark, f"{out_dir}/day_state", FACT_STATE)
     facts_table = VersionedTable(spark, f"{out_dir}/daily_facts", DAILY_FACTS)
     sums = _joint_day_sums(spark, tables_dir, station, max_files)
-    writer = sums.writeStream.outputMode("update").foreachBatch(_facts_updater(state_table, facts_table, age_year))
+    writer = sums.writeStream.outputMode("update").foreachBatch(_facts_updater(facts_table, age_year))
     run_to_end(writer, f"{out_dir}/_checkpoint")
     return facts_table.read()
 
@@ -280,7 +269,6 @@ def stream_monthly_view_publish(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or new_output_dir(spark, "stream_monthly_view_publish")
     store_path = store_path or seeded_store(spark, tables_dir, "stored_month_view", MONTHLY_VIEW,
                                             f"{out_dir}/month_store")
-    state_table = VersionedTable(spark, f"{out_dir}/day_state", FACT_STATE)
     facts_table = VersionedTable(spark, f"{out_dir}/daily_facts", DAILY_FACTS)
 
     def publish_changed_months(changed: DataFrame, batch_id: int) -> None:
@@ -291,7 +279,7 @@ def stream_monthly_view_publish(spark: SparkSession, tables_dir: str, out_dir: s
         keyed_store.publish(fresh.join(current, cond, "left_anti"), store_path)
 
     sums = _joint_day_sums(spark, tables_dir, station, max_files)
-    updater = _facts_updater(state_table, facts_table, age_year, after=publish_changed_months)
+    updater = _facts_updater(facts_table, age_year, after=publish_changed_months)
     run_to_end(sums.writeStream.outputMode("update").foreachBatch(updater), f"{out_dir}/_checkpoint")
     return keyed_store.read_store(spark, store_path, MONTHLY_VIEW)
 

@@ -215,7 +215,8 @@ def clean_by_source_file(spark: SparkSession, trips: DataFrame, out_dir: str, ba
         if stop_after is not None and i >= stop_after:
             break
         rides = clean_rides(trips.where(F.col("source_file").isin(batch)), keep=["source_file"])
-        (rides.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A task writes few source files, and a large one is split over several tasks.
+        (rides.hint("rebalance", F.col("source_file")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(data))
         write_text_file(spark, f"{ledger}/{uuid.uuid4().hex}.txt", "\n".join(batch) + "\n")
     if not list_children(spark, data):

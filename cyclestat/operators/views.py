@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from cyclestat.functions.cells import cell_or_missing, report_title
 from cyclestat.operators.facts import broadcast_if_small
-from cyclestat.functions.numeric import exact_mean, int_divide, is_one, month_name, total_from_mean
+from cyclestat.functions.numeric import exact_mean, int_divide, is_one, month_name, total_from_mean, weighted_mean
 from cyclestat.schemas import CONDITIONS, MONTHLY_VIEW, REPORT_YEAR, WEATHER_VIEW_CELLS, names
 
 
 def _month_measures() -> list:
-    trips = F.sum(F.col("numtrips").cast("decimal(38,0)"))
     return [
-        int_divide(F.sum(total_from_mean("avgtrip", "numtrips")), trips).alias("avgtrip"),
+        weighted_mean("avgtrip", "numtrips").alias("avgtrip"),
         F.sum("numtrips").cast("bigint").alias("numtrips"),
-        int_divide(F.sum(total_from_mean("avgage", "numtrips")), trips).alias("avgage"),
+        weighted_mean("avgage", "numtrips").alias("avgage"),
         exact_mean("temp").alias("temp"),
         exact_mean("visibility").alias("visibility"),
         exact_mean("windspeed").alias("windspeed"),

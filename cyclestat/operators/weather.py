@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestat.functions.numeric import clear_from_means, exact_mean, majority_flag
+from cyclestat.functions.numeric import all_clear, exact_mean, majority_flag
 from cyclestat.schemas import DAY_KEYS, DEFAULT_STATION, FLAGS
 
 # Missing-value markers some stations send in place of a measurement.
@@ -21,13 +21,12 @@ def filter_station(readings: DataFrame, station: int = DEFAULT_STATION) -> DataF
 
 
 def _day_measures() -> list:
-    means = [F.avg(f) for f in FLAGS]
     return [
         exact_mean("meanTemperature").alias("temp"),
         exact_mean("meanVisibility").alias("visibility"),
         exact_mean("meanWindSpeed").alias("windspeed"),
         *[majority_flag(f).alias(f) for f in FLAGS],
-        clear_from_means(means).alias("clear"),
+        all_clear(FLAGS).alias("clear"),
     ]
 
 

@@ -24,12 +24,38 @@ from cyclestat.sources.tables import read_table
 
 _EMAIL_NAME = re.compile(r"[\w.+%-]{1,64}$")
 _EMAIL_HOST = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
-_NUMBER = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,22}(?!\w|\.\d)")
 _SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])")
 _ADDRESS = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")
-_SHORT_ADDRESS = re.compile(rf"(?<![\w.]){_ADDRESS.pattern}(?!\w|\.\d)")
-_PHONE = re.compile(r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}")
-_SOCIAL = re.compile(r"\d{3}-\d{2}-\d{4}")
+_RUN = re.compile(r"[+(\d][\d+() .-]{5,}\d")
+_EDGE, _STOP = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
+#: Layouts of phone numbers that tell where the number ends, and those of other numbers with a prefix, which run on.
+_PHONES = (
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+    r"\+3[34][ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){8}",
+    r"\+44[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){9}",
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{2,5})[ .-]?\d{5,9}",
+    r"\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}",
+    r"\(\d{2,5}\)[ .-]?\d{5,9}",
+    r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"0\d(?:[ .-]\d\d){4}",
+)
+_OTHER_PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{1,4}\)[ .-]?)\d(?:[ .-]?\d){6,10}"
+#: Layouts of card numbers; none is issued that starts like a year.
+_CARD = r"(?<!\+)(?!(?:19|20)\d\d[ .-])(?:{})"
+_LONG_CARD = _CARD.format(r"\d{4}([ .-])\d{4}\1\d{4}\1\d{4}\1\d{1,3}")
+_USUAL_CARD = _CARD.format(r"\d{13,19}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}[ .-]\d{6}[ .-]\d{4,5}|\d{4}(?:[ .-]\d{3}){3}|\d{6}[ .-]\d{7,13}")
+_ANY_CARD = r"(?<!\d[ .-])(?<!\+)\d(?:[ .-]?\d){12,18}(?![ .-]\d)"
+#: Kind, layout and whether the checksum must hold, the surest first: what one has taken, the later ones do not see.
+_NUMBERS = tuple((kind, re.compile(f"{_EDGE}(?:{layout}){_STOP}"), checked) for kind, layout, checked in (
+    ("address", _ADDRESS.pattern, False),
+    ("social", r"(?<!\d-)\d{3}-\d{2}-\d{4}(?!-\d)", False),
+    ("phone", "|".join(_PHONES), False),
+    ("card", _LONG_CARD, True),
+    ("card", _USUAL_CARD, True),
+    ("phone", _OTHER_PHONE, False),
+    ("card", _USUAL_CARD, False),
+    ("card", _ANY_CARD, True),
+))
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -77,18 +103,26 @@ class Detector:
             at = text.find("@", at + 1)
 
     def _numbers(self, text: str):
-        for match in _SHORT_ADDRESS.finditer(text):
-            yield Entity(*match.span(), "address", match[0])
-        for match in _NUMBER.finditer(text):
-            shown, digits = match[0], re.sub(r"\D", "", match[0])
-            if _ADDRESS.fullmatch(shown):
-                continue
-            if _SOCIAL.fullmatch(shown):
-                yield Entity(*match.span(), "social", digits)
-            elif 13 <= len(digits) <= 19 and shown[0] not in "+(":
-                yield Entity(*match.span(), "card", digits)
-            elif 10 <= len(digits) <= 13 and (shown[0] in "+(" or _PHONE.fullmatch(shown)):
-                yield Entity(*match.span(), "phone", digits[-10:])
+        for run in _RUN.finditer(text):
+            # With two characters before and after, which tell whether a number starts and ends here.
+            low = max(0, run.start() - 2)
+            rest = text[low:run.end() + 2]
+            for kind, layout, checked in _NUMBERS:
+                parts, at, done = [], 0, 0
+                while match := layout.search(rest, at):
+                    digits = re.sub(r"\D", "", match[0])
+                    if checked and _luhn(digits) or kind == "phone" and len(digits) < 10:
+                        at = match.start() + 1
+                        continue
+                    yield Entity(low + match.start(), low + match.end(), kind, self._value(kind, match[0], digits))
+                    parts += [rest[done:match.start()], "\0" * len(match[0])]
+                    at = done = match.end()
+                if done:
+                    rest = "".join([*parts, rest[done:]])
+
+    @staticmethod
+    def _value(kind: str, shown: str, digits: str) -> str:
+        return shown if kind == "address" else digits[-10:] if kind == "phone" else digits
 
     def _names(self, text: str):
         if self.starts.isdisjoint(_WORD.findall(text)):

@@ -217,3 +217,18 @@ def test_surrogates_are_consistent_and_distinct(spark, empty):
     assert second.split(" ")[0].lower() == first.split(", ")[1] and second.split(" ")[2][4:11] == first.split("+1 (")[1].split(" and")[0][5:12]
     assert len(set(got[5]["text"].split())) == 26 and not set(got[5]["text"].split()) & set(texts[5].split())
     assert surrogates.replace_personal_data(empty, b"k").count() == 0
+
+
+def test_numbers_end_where_they_end():
+    # All numbers are made up for this test.
+    numbers = {
+        "+1 (826) 555-4081": "phone", "(843) 555-7672": "phone", "212-555-0147": "phone", "+33 6 12 34 56 78": "phone", "01 23 45 67 89": "phone",
+        "+49 30 12345678": "phone", "190.137.223.204": "address", "123-45-6789": "social", "4111 1111 1111 1111": "card", "4111111111111111": "card",
+        "3782 822463 10005": "card", "4111-2222-3333-4444": "card", "2021": None, "12345": None, "1234567": None,
+    }
+    find = surrogates.Detector().find
+    for one, first in numbers.items():
+        for two, second in numbers.items():
+            text = f"{one} {two}"
+            expected = [(shown, kind) for shown, kind in ((one, first), (two, second)) if kind]
+            assert [(text[x.start:x.end], x.kind) for x in find(text)] == expected, text

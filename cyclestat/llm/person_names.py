@@ -20,6 +20,9 @@ TITLES = {
     "male": "Mr Monsieur Herr Señor Don",
 }
 
+#: Small words that join the parts of a family name.
+PARTICLES = frozenset("al bin d da das de del della den der di do dos du e ibn l la las le los ten ter van von y zu zum zur".split())
+
 #: First and last parts of an invented syllable, and endings of family names by gender.
 SYLLABLES = {
     "Latin": ("b br d f g h k l m n p r s t v w".split(), "a e i o u an en in or el".split(), {"female": "", "male": ""}),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclestat.llm.person_names import GIVEN, SYLLABLES, TITLES
+from cyclestat.llm.person_names import GIVEN, PARTICLES, SYLLABLES, TITLES
 from cyclestat.plans.common import materialize
 from cyclestat.sources.tables import read_table
 
@@ -26,32 +26,46 @@ _EMAIL_NAME = re.compile(r"[\w.+%-]{1,64}$")
 _EMAIL_HOST = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])")
 _ADDRESS = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")
-_RUN = re.compile(r"[+(\d][\d+() .-]{5,}\d")
+_RUN = re.compile(r"[+(\d][\d+() ./-]{5,}\d")
 _EDGE, _STOP = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
 #: Layouts of phone numbers that tell where the number ends, and those of other numbers with a prefix, which run on.
 _PHONES = (
-    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
-    r"\+3[34][ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){8}",
-    r"\+44[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){9}",
-    r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{2,5})[ .-]?\d{5,9}",
+    r"(?:\+|00)1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+    r"(?:\+|00)3[34][ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){8}",
+    r"(?:\+|00)44[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){9}",
+    r"(?:\+|00)\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{2,5})[ .-]?\d{5,9}",
     r"\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}",
     r"\(\d{2,5}\)[ .-]?\d{5,9}",
     r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"1?[2-9]\d{9}",
     r"0\d(?:[ .-]\d\d){4}",
 )
-_OTHER_PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{1,4}\)[ .-]?)\d(?:[ .-]?\d){6,10}"
+_OTHER_PHONE = r"(?:(?:\+|00)\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{1,4}\)[ .-]?)\d(?:[ .-]?\d){6,10}"
+#: Numbers within Britain, France and Germany, where the area code starts with 0, and within Spain, where there is none.
+_NATIONAL = (
+    r"0[1-9]\d{7,10}",
+    r"0[1-9]\d{1,4}[ ./-]\d{5,9}(?:-\d{1,4})?",
+    r"0[1-9]\d{1,4}[ ./-]\d{3,4}[ .-]\d{3,5}",
+    r"0[1-9]\d{1,4}[ ./-]\d\d(?:[ .-]\d\d){2,3}",
+)
+#: After one or two digits, the groups of three are the rest of a larger number.
+_SPANISH = r"(?<![^\d][ .]\d[ .])(?<![^\d][ .]\d\d[ .])(?:[6-9]\d\d(?:[ .-]?\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2})"
+_AMERICAN = re.compile(r"(?:(?:\+|00)?1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}")
+_COUNTRY = re.compile(r"(?:00)?(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 #: Layouts of card numbers; none is issued that starts like a year.
 _CARD = r"(?<!\+)(?!(?:19|20)\d\d[ .-])(?:{})"
 _LONG_CARD = _CARD.format(r"\d{4}([ .-])\d{4}\1\d{4}\1\d{4}\1\d{1,3}")
-_USUAL_CARD = _CARD.format(r"\d{13,19}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}[ .-]\d{6}[ .-]\d{4,5}|\d{4}(?:[ .-]\d{3}){3}|\d{6}[ .-]\d{7,13}")
+_USUAL_CARD = _CARD.format(r"(?!00)\d{13,15}|\d{16,19}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}[ .-]\d{6}[ .-]\d{4,5}|\d{4}(?:[ .-]\d{3}){3}|\d{6}[ .-]\d{7,13}")
 _ANY_CARD = r"(?<!\d[ .-])(?<!\+)\d(?:[ .-]?\d){12,18}(?![ .-]\d)"
 #: Kind, layout and whether the checksum must hold, the surest first: what one has taken, the later ones do not see.
 _NUMBERS = tuple((kind, re.compile(f"{_EDGE}(?:{layout}){_STOP}"), checked) for kind, layout, checked in (
     ("address", _ADDRESS.pattern, False),
     ("social", r"(?<!\d-)\d{3}-\d{2}-\d{4}(?!-\d)", False),
-    ("phone", "|".join(_PHONES), False),
+    ("card", rf"(?<!\d[ .-])(?:{_USUAL_CARD})(?![ .-]\d)", False),
+    ("phone", "|".join((*_PHONES, _SPANISH)), False),
     ("card", _LONG_CARD, True),
     ("card", _USUAL_CARD, True),
+    ("phone", "|".join(_NATIONAL), False),
     ("phone", _OTHER_PHONE, False),
     ("card", _USUAL_CARD, False),
     ("card", _ANY_CARD, True),
@@ -111,7 +125,7 @@ class Detector:
                 parts, at, done = [], 0, 0
                 while match := layout.search(rest, at):
                     digits = re.sub(r"\D", "", match[0])
-                    if checked and _luhn(digits) or kind == "phone" and len(digits) < 10:
+                    if checked and _luhn(digits) or kind == "phone" and len(digits) < (9 if digits[0] in "06789" else 10):
                         at = match.start() + 1
                         continue
                     yield Entity(low + match.start(), low + match.end(), kind, self._value(kind, match[0], digits))
@@ -122,23 +136,49 @@ class Detector:
 
     @staticmethod
     def _value(kind: str, shown: str, digits: str) -> str:
-        return shown if kind == "address" else digits[-10:] if kind == "phone" else digits
+        """What names a number in every layout: of a phone number the digits without country code and leading 0."""
+        if kind != "phone":
+            return shown if kind == "address" else digits
+        if _AMERICAN.fullmatch(shown):
+            digits = digits[-10:]
+        elif shown.startswith(("+", "00")):
+            digits = digits[_COUNTRY.match(digits).end():]
+        return digits.removeprefix("0")
 
     def _names(self, text: str):
         if self.starts.isdisjoint(_WORD.findall(text)):
             return
-        words = list(_WORD.finditer(text))
-        for place, word in enumerate(words):
-            following = words[place + 1] if place + 1 < len(words) else None
-            between = text[word.end():following.start()] if following else ""
-            family = following and between in (" ", ". ") and following[0][0].isupper() and len(following[0]) > 1 and following[0] not in self.given
-            if word[0] in self.given:
-                script, gender = self.given[word[0]]
-                yield Entity(*word.span(), "given", word[0])
-                if family and between == " ":
-                    yield Entity(*following.span(), f"family {gender} {script}", following[0].title())
-            elif word[0] in self.titles and family:
-                yield Entity(*following.span(), f"family {self.titles[word[0]]} {_script(following[0])}", following[0].title())
+        words, place = list(_WORD.finditer(text)), 0
+        while place < len(words):
+            word = words[place][0]
+            place += 1
+            if word in self.given:
+                script, gender = self.given[word]
+                yield Entity(*words[place - 1].span(), "given", word)
+            elif word in self.titles:
+                script, gender = None, self.titles[word]
+            else:
+                continue
+            while (part := self._next_part(text, words, place, titled=word in self.titles)) is not None:
+                shown, place = words[part][0], part + 1
+                if shown in self.given:
+                    yield Entity(*words[part].span(), "given", shown)
+                elif len(shown) > 1:
+                    yield Entity(*words[part].span(), f"family {gender} {script or _script(shown)}", shown.title())
+                word = shown
+
+    def _next_part(self, text: str, words: list, place: int, titled: bool) -> int | None:
+        """The word that carries on the name before ``place``: capitalised, after a space, a hyphen or particles."""
+        for part in range(place, len(words)):
+            before, word = words[part - 1], words[part][0]
+            between = text[before.end():words[part].start()]
+            if between not in (" ", "-", "'", "’") and not (between == ". " and (titled or len(before[0]) == 1)):
+                return None
+            if word[0].isupper() and word not in self.titles:
+                return part
+            if word not in PARTICLES:
+                return None
+        return None
 
 
 class Surrogates:

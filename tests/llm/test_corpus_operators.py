@@ -224,7 +224,8 @@ def test_numbers_end_where_they_end():
     numbers = {
         "+1 (826) 555-4081": "phone", "(843) 555-7672": "phone", "212-555-0147": "phone", "+33 6 12 34 56 78": "phone", "01 23 45 67 89": "phone",
         "+49 30 12345678": "phone", "190.137.223.204": "address", "123-45-6789": "social", "4111 1111 1111 1111": "card", "4111111111111111": "card",
-        "3782 822463 10005": "card", "4111-2222-3333-4444": "card", "2021": None, "12345": None, "1234567": None,
+        "0612345678": "phone", "5551234567": "phone", "030 12345678": "phone",
+        "020 7946 0958": "phone", "612 345 678": "phone", "3782 822463 10005": "card", "4111-2222-3333-4444": "card", "2021": None, "12345": None, "1234567": None,
     }
     find = surrogates.Detector().find
     for one, first in numbers.items():
@@ -232,3 +233,24 @@ def test_numbers_end_where_they_end():
             text = f"{one} {two}"
             expected = [(shown, kind) for shown, kind in ((one, first), (two, second)) if kind]
             assert [(text[x.start:x.end], x.kind) for x in find(text)] == expected, text
+
+
+def test_one_phone_number_in_several_layouts_is_one_value():
+    # All numbers are made up for this test.
+    find = surrogates.Detector().find
+    for layouts in (["+33 6 12 34 56 78", "0612345678", "06.12.34.56.78", "0033612345678"], ["+34 612 345 678", "612345678", "612 34 56 78"],
+                    ["+44 20 7946 0958", "020 7946 0958", "+44 (0)20 7946 0958"], ["+49 30 12345678", "030/12345678", "(030) 12345678"],
+                    ["+1 826 555 4081", "8265554081", "1-826-555-4081", "(826) 555-4081"]):
+        assert [[(x.kind, x.end - x.start) for x in find(shown)] for shown in layouts] == [[("phone", len(shown))] for shown in layouts]
+        assert len({find(shown)[0].value for shown in layouts}) == 1, layouts
+
+
+def test_names_are_found_with_all_their_parts():
+    # Famous or invented names in made-up sentences.
+    find = surrogates.Detector().find
+    texts = {
+        "Here Johann Sebastian Bach played.": ["Johann", "Sebastian", "Bach"], "María García López y su casa": ["María", "García", "López"],
+        "by Mary Keller-Smith. Then": ["Mary", "Keller", "Smith"], "Herr von der Tann kam": ["Tann"], "John F. Kennedy said": ["John", "Kennedy"],
+        "Mr. O'Brien and Paul went": ["Brien", "Paul"], "Carlos de la Fuente, Madrid": ["Carlos", "Fuente"], "Jean-Pierre le chat": ["Jean", "Pierre"],
+    }
+    assert {text: [text[x.start:x.end] for x in find(text)] for text in texts} == texts

@@ -9,6 +9,7 @@ All counts come from grouped aggregations over every document.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -23,15 +24,35 @@ from cyclestat.plans.common import materialize
 from cyclestat.sources.tables import read_table
 
 _SLOTS = 1 << 16
+#: Languages whose counts a task holds at a time.
+_HELD = 64
 _LETTERS = np.array([chr(code).isalpha() for code in range(128)] + [True] * 128)
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """log probability of each hashed byte trigram (rows) in each language (columns)."""
+    """log probability of hashed byte trigrams in each language, stored only where a language has the trigram.
+
+    A trigram has the log probability ``unseen`` of the language, plus its
+    ``gain`` if an entry from ``starts[slot]`` to ``starts[slot + 1]`` names the language.
+    """
 
     languages: list[str]
-    table: np.ndarray
+    unseen: np.ndarray
+    starts: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+
+    def score(self, slots: np.ndarray) -> np.ndarray:
+        """log probability of a text in each language, from the slots of its trigrams."""
+        total = self.unseen * len(slots)
+        slots, times = np.unique(slots, return_counts=True)
+        first, sizes = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
+        ends = np.cumsum(sizes)
+        if len(ends) and ends[-1]:
+            entries = np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)
+            total += np.bincount(self.language[entries], self.gain[entries] * np.repeat(times, sizes), len(total))
+        return total
 
 
 def trigrams(text: bytes) -> np.ndarray:
@@ -43,30 +64,41 @@ def trigrams(text: bytes) -> np.ndarray:
     return ((joined * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int64)
 
 
-def learn_texts(documents: DataFrame, most_languages: int = 100) -> TextModel:
-    """Count trigrams per declared language over all rows of ``text`` and ``declared``.
+def learn_texts(documents: DataFrame) -> TextModel:
+    """Count trigrams per declared language over all rows of ``text`` and ``declared``; the model grows with the languages."""
+    def count(batches):
+        seen = {}
 
-    The model has a fixed number of slots; languages beyond the
-    ``most_languages`` most often declared are not told apart from others.
-    """
-    named = documents.where("declared IS NOT NULL")
-    languages = [row["declared"] for row in named.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(most_languages).collect()]
-    number = {name: place for place, name in enumerate(languages)}
+        def found():
+            for name, counts in seen.items():
+                slots = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots])], ["name", "slot", "seen"])
+            seen.clear()
 
-    def count(batches):
-        seen = np.zeros((len(languages), _SLOTS), dtype=np.int64)
         for batch in batches:
             for text, name in zip(text_bytes(batch.column("text")), batch.column("declared").to_pylist(), strict=True):
-                if name in number:
-                    np.add.at(seen[number[name]], trigrams(text), 1)
-        found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen.ravel()[found])], ["slot", "seen"])
+                if name not in seen:
+                    if len(seen) == _HELD:
+                        yield from found()
+                    seen[name] = np.zeros(_SLOTS, dtype=np.int64)
+                slots = trigrams(text)
+                np.add.at(seen[name], slots, 1)
+        yield from found()
+
+    named = documents.where("declared IS NOT NULL").select("text", "declared")
+    languages = sorted(row["declared"] for row in named.select("declared").distinct().collect())
+    totals = (named.mapInArrow(count, "name string, slot long, seen long").groupBy("name", "slot").agg(F.sum("seen").alias("seen"))
+              .select(F.array_position(_constant(languages, "string"), F.col("name")).alias("language"), "slot", "seen").toPandas().sort_values(["slot", "language"]))
+    language, slot = totals["language"].to_numpy(dtype=np.int64) - 1, totals["slot"].to_numpy(dtype=np.int64)
+    seen = totals["seen"].to_numpy(dtype=np.float64)
+    size = np.bincount(language, seen, len(languages))
+    return TextModel(languages, np.log(0.5 / (size + 0.5 * _SLOTS)), np.searchsorted(slot, np.arange(_SLOTS + 1)),
+                     language.astype(np.int32), np.log1p(seen / 0.5).astype(np.float32))
+
 
-    totals = named.select("text", "declared").mapInArrow(count, "slot long, seen long").groupBy("slot").agg(F.sum("seen").alias("seen")).toPandas()
-    counts = np.zeros(len(languages) * _SLOTS)
-    counts[totals["slot"].to_numpy(dtype=np.int64)] = totals["seen"].to_numpy(dtype=np.float64)
-    counts = counts.reshape(len(languages), _SLOTS).T + 0.5
-    return TextModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32) if languages else counts)
+def _constant(values: list, kind: str) -> Column:
+    """A list as one constant, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -103,7 +135,7 @@ def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_
                              F.col(declared_column).cast("string").alias("declared"), F.col(host_column).cast("string").alias("place"))
     model = learn_texts(texts)
     names, size = model.languages, len(model.languages)
-    shared = spark.sparkContext.broadcast(model.table)
+    shared = spark.sparkContext.broadcast(model)
 
     def likelihoods(batches):
         for batch in batches:
@@ -113,7 +145,7 @@ def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_
                     scores.append(None)
                     continue
                 slots = trigrams(text)
-                total = sum(shared.value[slots[low:low + _SLOTS]].sum(axis=0, dtype=np.float64) for low in range(0, len(slots), _SLOTS))
+                total = shared.value.score(slots)
                 scores.append(total * (min(weight, len(slots)) / len(slots)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("declared"), batch.column("place"),
                                               pa.array(scores, pa.list_(pa.float64()))], ["id", "declared", "place", "scores"])
@@ -130,16 +162,17 @@ def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_
     rows = rows.select("id", "scores", F.coalesce("markup", "declared").alias("declared"), host.alias("host"),
                        F.regexp_extract(host, r"([^.]*\.)?[^.]*$", 0).alias("domain"), F.regexp_extract(host, r"\.([^.]*)$", 1).alias("suffix"))
 
-    every = F.array(*[F.lit(name) for name in names])
-    seen = F.array(*[F.count_if(F.col("declared") == name) for name in names]).alias("seen")
-    counts = materialize(spark, rows.groupBy("host", "domain", "suffix").agg(seen), "languages")
+    every = _constant(names, "string")
+    counts = materialize(spark, rows.groupBy("host", "domain", "suffix", "declared").agg(F.count(F.lit(1)).alias("n")), "languages")
 
     def summed(*level: str) -> DataFrame:
-        return counts.groupBy(*level).agg(F.array(*[F.sum(F.col("seen")[place]) for place in range(size)]).alias("seen"))
+        found = F.collect_list(F.when(F.col("declared").isNotNull(), F.struct("declared", "n")))
+        each = counts.groupBy(*level, "declared").agg(F.sum("n").alias("n")).groupBy(*level).agg(F.map_from_entries(found).alias("found"))
+        return each.select(*level, F.transform(every, lambda name: F.coalesce(F.col("found")[name], F.lit(0))).alias("seen"))
 
     total = lambda column: F.aggregate(column, F.lit(0.0), lambda a, b: a + b)
     overall = [float(n or 0) + 1 for n in (summed().first() or [[0] * size])[0]]
-    corpus = F.array(*[F.lit(n / sum(overall)) for n in overall])
+    corpus = _constant([n / sum(overall) for n in overall], "double")
 
     def smoothed(wider: Column) -> Column:
         return F.zip_with("seen", wider, lambda n, p: (n + strength * p) / (total("seen") + strength))
@@ -150,7 +183,8 @@ def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_
     suffixes = summed("suffix").select("suffix", F.zip_with(smoothed(corpus), corpus, lambda p, q: p / q).alias("address"))
 
     other = (1 - trust) / max(size - 1, 1)
-    markup = F.transform(every, lambda name: F.when(F.col("declared").isNull() | ~F.array_contains(every, F.col("declared")), 0.0)
+    rows = rows.withColumn("known", F.coalesce(F.array_contains(every, F.col("declared")), F.lit(False)))
+    markup = F.transform(every, lambda name: F.when(~F.col("known"), 0.0)
                          .when(F.col("declared") == name, math.log(trust)).otherwise(math.log(max(other, 1e-9))))
     add = lambda a, b: a + b
     fused = rows.join(hosts, "host").join(suffixes, "suffix").withColumn(

@@ -195,6 +195,15 @@ def test_languages_of_held_out_texts_and_rejections(spark, empty):
     assert languages.identify_languages(empty).count() == 0
 
 
+def test_every_declared_language_is_learned(spark):
+    # 130 invented languages, each with three letters of its own; the last text of each declares nothing.
+    rng = np.random.default_rng(6)
+    rows = [(n * 10 + at, " ".join("".join(rng.choice([chr(0x4E00 + 3 * n + k) for k in range(3)], 4)) for _ in range(12)), f"l{n}" if at < 3 else None, "h")
+            for n in range(130) for at in range(4)]
+    got = by_id(languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [row["doc_id"] for row in got.values() if row["language"] != f"l{row['doc_id'] // 10}" or not row["accepted"]] == []
+
+
 def test_urls_by_rule_and_by_model(spark):
     urls = {1: "http://A.Example.COM/en/x?q", 2: "https://www.example.com/en/", 3: "http://b.net/es/1", 4: "http://notcom/", 5: "http://x.com", 6: None, 7: "plain"}
     urls |= {100 + n: f"http://good{n}.com/story/{n}" for n in range(40)} | {200 + n: f"http://casino-win{n}.net/fr/{n}" for n in range(40)}

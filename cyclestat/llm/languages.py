@@ -24,6 +24,8 @@ from cyclestat.plans.common import materialize
 from cyclestat.sources.tables import read_table
 
 _SLOTS = 1 << 16
+#: How many trigrams of a language the characters by chance are worth, so that a language of few texts is not held against them.
+_BACKED = 1000.0
 #: Languages whose counts a task holds at a time.
 _HELD = 64
 _LETTERS = np.array([chr(code).isalpha() for code in range(128)] + [True] * 128)
@@ -31,9 +33,9 @@ _LETTERS = np.array([chr(code).isalpha() for code in range(128)] + [True] * 128)
 
 @dataclass(frozen=True)
 class TextModel:
-    """log probability of hashed byte trigrams in each language, stored only where a language has the trigram.
+    """How much likelier hashed byte trigrams are in each language than in a row of unrelated characters.
 
-    A trigram has the log probability ``unseen`` of the language, plus its
+    Stored only where a language has the trigram: its log ratio is ``unseen`` of the language, plus its
     ``gain`` if an entry from ``starts[slot]`` to ``starts[slot + 1]`` names the language.
     """
 
@@ -44,7 +46,7 @@ class TextModel:
     gain: np.ndarray
 
     def score(self, slots: np.ndarray) -> np.ndarray:
-        """log probability of a text in each language, from the slots of its trigrams."""
+        """log ratio of a text in each language, from the slots of its trigrams; below 0, unrelated characters explain it better."""
         total = self.unseen * len(slots)
         slots, times = np.unique(slots, return_counts=True)
         first, sizes = self.starts[slots], self.starts[slots + 1] - self.starts[slots]
@@ -61,9 +63,23 @@ def trigrams(text: bytes) -> np.ndarray:
     if len(codes) < 3:
         return np.zeros(0, dtype=np.int64)
     joined = codes[:-2] | codes[1:-1] << np.uint32(8) | codes[2:] << np.uint32(16)
+    return _slot(joined)
+
+
+def _slot(joined: np.ndarray) -> np.ndarray:
     return ((joined * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int64)
 
 
+def unrelated(letters: np.ndarray) -> np.ndarray:
+    """Probability of each slot where bytes follow each other by chance, each as often as ``letters`` counts it."""
+    share = (letters + 0.5) / (letters + 0.5).sum()
+    pairs, chance = np.arange(1 << 16, dtype=np.uint32), np.outer(share, share).ravel()
+    total = np.zeros(_SLOTS)
+    for last in range(256):
+        total += np.bincount(_slot(pairs | np.uint32(last << 16)), chance * share[last], _SLOTS)
+    return total
+
+
 def learn_texts(documents: DataFrame) -> TextModel:
     """Count trigrams per declared language over all rows of ``text`` and ``declared``; the model grows with the languages."""
     def count(batches):
@@ -85,6 +101,17 @@ def learn_texts(documents: DataFrame) -> TextModel:
                 np.add.at(seen[name], slots, 1)
         yield from found()
 
+    def count_letters(batches):
+        letters = np.zeros(256, dtype=np.int64)
+        for batch in batches:
+            for text in text_bytes(batch.column("text")):
+                letters += np.bincount(np.frombuffer(b" " + text.lower(), dtype=np.uint8), minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(letters)], ["letter", "seen"])
+
+    found = documents.select("text").mapInArrow(count_letters, "letter long, seen long").groupBy("letter").agg(F.sum("seen").alias("seen")).toPandas()
+    letters = np.bincount(found["letter"].to_numpy(dtype=np.int64), found["seen"].to_numpy(dtype=np.float64), 256)
+    chance = unrelated(letters)
+
     named = documents.where("declared IS NOT NULL").select("text", "declared")
     languages = sorted(row["declared"] for row in named.select("declared").distinct().collect())
     totals = (named.mapInArrow(count, "name string, slot long, seen long").groupBy("name", "slot").agg(F.sum("seen").alias("seen"))
@@ -92,8 +119,8 @@ def learn_texts(documents: DataFrame) -> TextModel:
     language, slot = totals["language"].to_numpy(dtype=np.int64) - 1, totals["slot"].to_numpy(dtype=np.int64)
     seen = totals["seen"].to_numpy(dtype=np.float64)
     size = np.bincount(language, seen, len(languages))
-    return TextModel(languages, np.log(0.5 / (size + 0.5 * _SLOTS)), np.searchsorted(slot, np.arange(_SLOTS + 1)),
-                     language.astype(np.int32), np.log1p(seen / 0.5).astype(np.float32))
+    return TextModel(languages, np.log(_BACKED / (size + _BACKED)), np.searchsorted(slot, np.arange(_SLOTS + 1)),
+                     language.astype(np.int32), np.log1p(seen / (_BACKED * chance[slot])).astype(np.float32))
 
 
 def _constant(values: list, kind: str) -> Column:
@@ -116,18 +143,21 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_column: str = "doc_id",
                        text_column: str = "text", declared_column: str = "lang", host_column: str = "source",
-                       weight: int = 60, trust: float = 0.9, strength: float = 20.0, least: float = 0.5) -> DataFrame:
+                       weight: int = 60, trust: float = 0.9, strength: float = 20.0, least: float = 0.5,
+                       foreign: float = 0.01) -> DataFrame:
     """The most probable language of each document and whether it is accepted.
 
     ``pages`` (see :func:`page_evidence`) tells host and markup language; where
     a document has no page, its declared language and ``host_column`` stand
     in.  Neighbouring trigrams are not independent, so a text weighs as much
     as ``weight`` of them at most.  ``trust`` is the share of declarations taken
-    to be right, ``strength`` how many pages the next wider prior is worth.
+    to be right, ``strength`` how many pages the next wider prior is worth,
+    ``foreign`` the share of texts expected in none of the declared languages.
 
     Returns ``doc_id``, ``language``, ``confidence`` and ``accepted``.  A text without
     letters, empty or NULL is rejected with a NULL language, and so is one
-    whose best language has a probability below ``least``.  Rows that share an id
+    whose best language has a probability below ``least``, also because
+    characters in a row by chance explain the text better.  Rows that share an id
     share the page; other columns are not carried.
     """
     spark = documents.sparkSession
@@ -191,7 +221,9 @@ def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_
         "scores", F.zip_with(F.zip_with("scores", markup, add), F.zip_with("prior", "address", lambda p, q: F.log(p) + F.log(q)), add))
     best = F.array_max("scores")
     language = F.when(best.isNotNull(), F.element_at(every, F.array_position("scores", best).cast("int")))
-    confidence = 1 / total(F.transform("scores", lambda score: F.exp(score - best)))
+    # A text in no known language is declared as any of them by mistake.
+    none = F.when(F.col("known"), math.log(max((1 - trust) / size, 1e-9))).otherwise(0.0) + math.log(foreign)
+    confidence = 1 / (total(F.transform("scores", lambda score: F.exp(score - best))) + F.exp(none - best))
     return fused.select(F.col("id").alias("doc_id"), language.alias("language"),
                         confidence.alias("confidence"), F.coalesce(confidence >= least, F.lit(False)).alias("accepted"))
 

@@ -204,6 +204,20 @@ def test_every_declared_language_is_learned(spark):
     assert [row["doc_id"] for row in got.values() if row["language"] != f"l{row['doc_id'] // 10}" or not row["accepted"]] == []
 
 
+def test_texts_in_no_declared_language_are_rejected(spark):
+    # Made-up sentences of common words; the last ones are random letters and a language that nobody declares.
+    rng = np.random.default_rng(7)
+    stock = {"en": "the house and water with people from their school through every morning which would bring another summer",
+             "de": "das Haus und Wasser mit Leuten aus ihrer Schule durch jeden Morgen welcher einen anderen Sommer bringen würde",
+             "fi": "talo ja vesi ihmisten kanssa heidän koulustaan joka aamu joka toisi toisen kesän uudelleen takaisin"}
+    say = lambda name: " ".join(rng.choice(stock[name].split(), 25))
+    rows = [(n, say(name), name if n % 4 else None, "h") for n in range(80) for name in [("en", "de")[n % 2]]]
+    rows += [(100 + n, " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(25)), None, "h") for n in range(10)]
+    rows += [(200 + n, say("fi"), None, "h") for n in range(10)]
+    got = by_id(languages.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert {n for n, row in got.items() if row["accepted"]} == set(range(80))
+
+
 def test_urls_by_rule_and_by_model(spark):
     urls = {1: "http://A.Example.COM/en/x?q", 2: "https://www.example.com/en/", 3: "http://b.net/es/1", 4: "http://notcom/", 5: "http://x.com", 6: None, 7: "plain"}
     urls |= {100 + n: f"http://good{n}.com/story/{n}" for n in range(40)} | {200 + n: f"http://casino-win{n}.net/fr/{n}" for n in range(40)}

@@ -11,8 +11,8 @@ Two inputs are supported:
   :func:`parse_trip_files` -- one Arrow batch of file bodies at a time, in
   parallel across Spark tasks; a file is the unit of work, as in any
   multi-line CSV reader;
-* CSV files in a folder, read whole and parsed the same way
-  (:func:`read_trip_csv`).
+* CSV files in a folder, streamed by Spark's own reader, so that a file may be
+  larger than memory (:func:`read_trip_csv`).
 """
 
 from __future__ import annotations
@@ -124,9 +124,33 @@ def header_audit(trip_files: DataFrame) -> DataFrame:
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     """Trip CSV files matched by ``path`` (a folder or a pattern such as ``trips/*2014*.csv``), fields bound by position.
 
-    Files are parsed as those of a table of whole files are: each in one task,
-    so large exports should be split into several files.
+    Each file is streamed by one task.  Lines end in LF or CRLF; a CR anywhere
+    else is data, so the reader splits at LF only and the CR before it is taken
+    off the last field here.  As in a table of whole files, an empty field is
+    an empty text, and only fields past the end of a short record are NULL.
     """
-    files = spark.read.text(path, wholetext=True)
-    bodies = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
-    return ingest_trip_files(bodies).drop("file_name")
+    # The reader gives the text of a record only where it has not one value for each field.
+    names = [*TRIP_FIELDS, "record"]
+    rows = (
+        spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+        .option("header", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("columnPruning", False)
+        .option("columnNameOfCorruptRecord", "record")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    separators = F.regexp_replace(F.regexp_replace("record", '"[^"]*"', ""), "[^,]", "")
+    width = F.when(F.col("record").isNull(), len(TRIP_FIELDS)).otherwise(F.length(separators) + 1)
+    fields = []
+    for place, name in enumerate(TRIP_FIELDS, 1):
+        value = F.coalesce(F.col(name), F.lit(""))
+        ended = (F.col("width") == place) & value.endswith("\r")
+        fields.append(F.when(ended, value.substr(F.lit(1), F.length(value) - 1)).when(F.col("width") >= place, value).alias(name))
+    blank = (F.col("width") == 1) & (F.col(TRIP_FIELDS[0]) == "\r")
+    return rows.withColumn("width", width).where(~F.coalesce(blank, F.lit(False))).select(*fields)

@@ -9,7 +9,7 @@ from cyclestat.plans import daily, ingest
 from cyclestat.schemas import MONTHLY_VIEW, RIDES, TRIP_FIELDS
 from cyclestat.sources import keyed_store
 from cyclestat.sources.text_tables import read_delimited, text_lines, write_lines
-from cyclestat.sources.trip_csv import read_trip_csv, split_records
+from cyclestat.sources.trip_csv import ingest_trip_files, read_trip_csv, split_records
 from cyclestat.sources.weather_records import _skip
 from cyclestat.streaming import jobs
 
@@ -63,6 +63,19 @@ def test_carriage_returns_are_data_unless_they_end_a_line(spark, tmp_path):
     assert [[row[0], row[1]] for row in got] == expected[1:]
 
 
+def test_csv_files_are_streamed_and_read_like_whole_files(spark, tmp_path):
+    # Made-up records: short, long, blank, with empty and quoted fields, in both kinds of line ends.
+    full = ",".join(f"v{n}" for n in range(12))
+    lines = ["h1,h2", full, full + ",extra", "a,b", "", 'a,"",,"say ""x"", y"', ",,", " a , b ", full[:-3] + '"q\nr"', full[:-3]]
+    for name, end in (("lf", "\n"), ("crlf", "\r\n")):
+        body = end.join(lines) + end
+        (tmp_path / f"{name}.csv").write_bytes(body.encode())
+        got = read_trip_csv(spark, f"{tmp_path}/{name}.csv")
+        whole = ingest_trip_files(spark.createDataFrame([(name, body)], "file_name string, body string")).drop("file_name")
+        assert [tuple(row) for row in got.collect()] == [tuple(row) for row in whole.collect()], name
+        assert "MapInArrow" not in got._jdf.queryExecution().toString()
+
+
 def test_text_export_with_line_breaks_in_the_first_record_reads_back(spark, tmp_path):
     texts = [field.name for field in RIDES.fields if field.dataType.simpleString() == "string"]
     rows = [tuple(value if field.name in texts else 1 for field in RIDES.fields) for value in ("a\r\nb", "c\rd", "e\nf", "g")]

@@ -24,6 +24,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,15 @@ from cyclestat.plans.common import materialize
 from cyclestat.sources.tables import read_table
 
 SPACE = "▁"
-#: A pair with at least one in so many links is looked up in each task, so no more pairs than this are handed out.
-FREQUENT = 1 << 21
+#: A pair with at least one in so many links is joined without a shuffle; there can be no more such pairs than this number.
+FREQUENT = 1 << 20
 _WORD_START = re.compile(r"(?<=\S)(?= )")
-_KNOWN_BYTES = 16 << 20
+_KNOWN_BYTES = 3 << 20
+_ROWS = 200
+_JOINED = 64
+_LEARNT = 1 << 14
 _BLOCK = 1 << 18
-ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_shared long, groups string, links array<long>"
+ALIGNED = "place long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_shared long, groups string, links array<long>"
 
 
 @dataclass(frozen=True)
@@ -94,74 +98,93 @@ class Aligner:
             raise ValueError("the piece model must leave characters as they are and start words at spaces")
         spec.normalizer_spec.add_dummy_prefix = False
         self.b = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
-        self.bytes_a, self.bytes_b = byte_level_tokens(byte_vocabulary), [
-            bytes([int(piece.piece[1:-1], 16)]) if piece.type == piece.BYTE else piece.piece.replace(SPACE, " ").encode()
-            for piece in spec.pieces]
-        self.lengths = [np.array([len(token) for token in tokens]) for tokens in (self.bytes_a, self.bytes_b)]
+        pieces = [bytes([int(piece.piece[1:-1], 16)]) if piece.type == piece.BYTE else piece.piece.replace(SPACE, " ").encode() for piece in spec.pieces]
+        self.tokens = pa.array(byte_level_tokens(byte_vocabulary)), pa.array(pieces)
+        self.lengths = [pc.binary_length(tokens).to_numpy() for tokens in self.tokens]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str] = []
+        self.groups = pa.array([], pa.string())
         self.kept_bytes = 0
         self.sizes = np.zeros((6, 0), dtype=np.int64)
         self.links = np.zeros(0, dtype=np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Align words that are not known yet."""
-        encoded = [encoding.ids for encoding in self.a.encode_batch(words, add_special_tokens=False)], self.b.encode(words, num_threads=1)
-        raw = [word.encode() for word in words]
-        good = np.ones(len(words), dtype=bool)
-        for ids, tokens in zip(encoded, (self.bytes_a, self.bytes_b), strict=True):
-            good &= [b"".join(map(tokens.__getitem__, word_ids)) == word for word_ids, word in zip(ids, raw, strict=True)]
-        encoded = [[word_ids if fine else [] for word_ids, fine in zip(ids, good.tolist(), strict=True)] for ids in encoded]
-        counts = [np.array([len(word_ids) for word_ids in ids], dtype=np.int64) for ids in encoded]
-        ids_a, ids_b = (np.fromiter(chain.from_iterable(ids), dtype=np.int64) for ids in encoded)
-        ends_a, ends_b = np.cumsum(self.lengths[0][ids_a]), np.cumsum(self.lengths[1][ids_b])
+        """Align words that are not known yet, and that this method can hold at once."""
+        ends = np.cumsum([len(word.encode()) for word in words])
+        whole = "".join(words).encode()
+        ids_a, ids_b = self.encode(words)
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (ids_a, ids_b), strict=True))
+        good = all(pc.binary_join(listed([0, len(ids)], tokens.take(pa.array(ids))), b"")[0].as_py() == whole
+                   for tokens, ids in zip(self.tokens, (ids_a, ids_b), strict=True))
+        if not good and len(words) > 1:
+            self.learn(words[:len(words) // 2])
+            return self.learn(words[len(words) // 2:])
+        if not good:
+            ids_a, ids_b, ends_a, ends_b = (np.zeros(0, dtype=np.int64),) * 4
+        counts = [np.diff(np.searchsorted(found, ends, side="right"), prepend=0) for found in (ends_a, ends_b)]
 
         token_a, token_b, _ = overlaps(ends_a, ends_b)
         word_of_a, word_of_b = (np.repeat(np.arange(len(words)), count) for count in counts)
-        group_ends = np.intersect1d(ends_a, ends_b)
+        group_ends = ends_a[np.isin(ends_a, ends_b, kind="table")] if len(ends_a) else ends_a
         # One entry a row: the group of each token.  The product of the two group incidences gives an A token all
         # B tokens of its group, a run of neighbours, so only its length is kept.
         group_a, group_b = np.searchsorted(group_ends, ends_a), np.searchsorted(group_ends, ends_b)
         in_group = np.bincount(group_b, minlength=len(group_ends))
         word_of_group = word_of_b[np.searchsorted(group_b, np.arange(len(group_ends)))]
         per_word = lambda word, weights=None: np.bincount(word, weights, minlength=len(words)).astype(np.int64)
-        sizes = np.stack([*counts, per_word(word_of_group), per_word(word_of_a[token_a]), per_word(word_of_a, in_group[group_a]), ~good])
-
-        numbers_a, numbers_b = (list(map(str, ids.tolist())) for ids in (ids_a, ids_b))
-        cut_a, cut_b = (np.searchsorted(group, np.arange(len(group_ends) + 1)).tolist() for group in (group_a, group_b))
-        written = [f"{','.join(numbers_a[a:a_end])}|{','.join(numbers_b[b:b_end])}"
-                   for a, a_end, b, b_end in zip(cut_a, cut_a[1:], cut_b, cut_b[1:], strict=False)]
-        limits = [0, *np.cumsum(sizes[2]).tolist()]
-        self.groups += [";".join(written[low:high]) for low, high in zip(limits, limits[1:], strict=False)]
+        sizes = np.stack([*counts, per_word(word_of_group), per_word(word_of_a[token_a]), per_word(word_of_a, in_group[group_a]), np.full(len(words), not good)])
+
+        sides = [pc.binary_join(listed(np.searchsorted(group, np.arange(len(group_ends) + 1)), pc.cast(pa.array(ids), pa.string())), ",")
+                 for ids, group in ((ids_a, group_a), (ids_b, group_b))]
+        written = pc.binary_join_element_wise(*sides, "|")
+        self.groups = pa.concat_arrays([self.groups, pc.binary_join(listed(np.cumsum([0, *sizes[2]]), written), ";")])
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.sizes = np.concatenate([self.sizes, sizes], axis=1)
-        self.links = np.concatenate([self.links, ids_a[token_a] * len(self.bytes_b) + ids_b[token_b]])
-        self.kept_bytes += sum(map(len, raw))
-
-    def align(self, texts: list[str | None]) -> pa.RecordBatch:
+        self.links = np.concatenate([self.links, ids_a[token_a] * len(self.tokens[1]) + ids_b[token_b]])
+        self.kept_bytes += len(whole)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of A and B for all words in a row.
+
+        Words are encoded some at a time, because no token goes on from a word into the space of the next.
+        White space at the end of a word would join that space, so nothing follows such a word.
+        """
+        joined, held = [], []
+        for word in words:
+            held.append(word)
+            if len(held) == _JOINED or word[-1].isspace():
+                joined.append("".join(held))
+                held = []
+        joined.append("".join(held))
+        found = (encoding.ids for encoding in self.a.encode_batch_fast(joined, add_special_tokens=False)), self.b.encode(joined, num_threads=1)
+        return tuple(np.fromiter(chain.from_iterable(ids), dtype=np.int64) for ids in found)
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
         """Sizes, groups and links of whole texts; see :func:`align_documents`."""
         if self.kept_bytes > _KNOWN_BYTES:
             self.forget()
         words = [_WORD_START.split(f" {text}") if text else [] for text in texts]
         new = list(set(chain.from_iterable(words)) - self.known.keys())
-        if new:
-            self.learn(new)
-        numbers = [list(map(self.known.__getitem__, own)) for own in words]
-        counts = np.array([len(own) for own in numbers])
-        at, text_of = np.fromiter(chain.from_iterable(numbers), dtype=np.int64), np.repeat(np.arange(len(texts)), counts)
+        for low in range(0, len(new), _LEARNT):
+            self.learn(new[low:low + _LEARNT])
+        counts = np.fromiter(map(len, words), dtype=np.int64)
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64)
+        text_of = np.repeat(np.arange(len(texts)), counts)
         bad = np.bincount(text_of, self.sizes[5][at], minlength=len(texts)) > 0
-        numbers = [[] if wrong else own for own, wrong in zip(numbers, bad.tolist(), strict=True)]
         at, text_of = at[~bad[text_of]], text_of[~bad[text_of]]
         sizes = [np.bincount(text_of, row[at], minlength=len(texts)).astype(np.int64) for row in self.sizes[:5]]
+        groups = pc.binary_join(listed(np.cumsum([0, *np.where(bad, 0, counts)]), self.groups.take(pa.array(at))), ";")
         taken, ends = self.sizes[3][at], np.cumsum(self.sizes[3])
         first = np.cumsum(taken) - taken
         links = self.links[np.arange(taken.sum()) + np.repeat(ends[at] - taken - first, taken)]
-        limits = np.concatenate([[0], np.cumsum(sizes[3])]).astype(np.int32)
-        return [*map(pa.array, sizes), pa.array([";".join(map(self.groups.__getitem__, own)) for own in numbers], pa.string()),
-                pa.ListArray.from_arrays(limits, links)]
+        return [*map(pa.array, sizes), groups, listed(np.cumsum([0, *sizes[3]]), pa.array(links))]
+
+
+def listed(limits, values: pa.Array) -> pa.ListArray:
+    """Lists of neighbouring values, each from one limit to the next."""
+    return pa.ListArray.from_arrays(pa.array(limits, pa.int32()), values)
 
 
 def byte_level_tokens(vocabulary: str) -> list[bytes]:
@@ -179,7 +202,7 @@ def align_documents(documents: DataFrame, byte_vocabulary: str, piece_model: byt
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Align the tokens of a byte-level tokenizer (A) and a SentencePiece model (B) on whole texts, each after a space.
 
-    Returns ``doc_id``; the numbers of A tokens, B tokens, groups, links
+    Returns ``place``, a number of the row, and ``doc_id``; the numbers of A tokens, B tokens, groups, links
     (overlapping tokens) and ``n_shared`` (A and B tokens in one group);
     ``groups``, the ids as ``a1,a2|b1;a3|b2,b3``; and ``links``, each the A id
     times the size of B's vocabulary plus the B id.  A text that is NULL, empty,
@@ -188,23 +211,28 @@ def align_documents(documents: DataFrame, byte_vocabulary: str, piece_model: byt
     """
     shared = documents.sparkSession.sparkContext.broadcast((byte_vocabulary, piece_model))
 
-    def decoded(value: bytes | None) -> str | None:
+    def decoded(value: bytes) -> str | None:
         try:
-            return (value or b"").decode()
+            return value.decode()
         except UnicodeDecodeError:
             return None
 
     def align(batches):
         aligner = Aligner(*shared.value)
         for batch in batches:
-            values = batch.column("text").cast("binary").to_pylist()
-            for part in portions([value or b"" for value in values], 1 << 20):
-                columns = aligner.align([decoded(value) for value in values[part]])
-                ids = batch.column("doc_id").slice(part.start, part.stop - part.start)
-                yield pa.RecordBatch.from_arrays([ids, *columns], names)
+            for low in range(0, batch.num_rows, _ROWS):
+                rows = batch.slice(low, _ROWS)
+                values = [value or b"" for value in rows.column("text").cast("binary").to_pylist()]
+                for part in portions(values, 1 << 20):
+                    columns = aligner.align([decoded(value) for value in values[part]])
+                    own = rows.slice(part.start, part.stop - part.start)
+                    yield pa.RecordBatch.from_arrays([own.column("place"), own.column("doc_id"), *columns], names)
+        # The worker stays for other tasks, which need its memory.
+        del aligner
+        pa.default_memory_pool().release_unused()
 
     names = [field.split()[0] for field in ALIGNED.split(", ")]
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    texts = documents.select(F.monotonically_increasing_id().alias("place"), F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     return texts.mapInArrow(align, ALIGNED)
 
 
@@ -214,43 +242,20 @@ def link_support(aligned: DataFrame, pieces: int, frequent: int = FREQUENT) -> D
     A link's count is how often the corpus links the same two ids.  Adds
     ``count_sum``, the sum of the counts of a document's links, and ``n_best``,
     how many of them have the highest count of their B id.  ``pieces`` is the
-    size of B's vocabulary; ``aligned`` is read twice, so it should be a stored table.
+    size of B's vocabulary; ``aligned`` is read several times, so it should be a stored table.
     """
-    spark = aligned.sparkSession
-    counts = materialize(spark, aligned.select(F.explode("links").alias("link")).groupBy("link").count(), "alignment")
+    links = aligned.select("place", F.explode("links").alias("link"))
+    counts = materialize(aligned.sparkSession, links.groupBy("link").count(), "alignment")
+    piece = (F.col("link") % pieces).alias("piece")
+    # At most one row for each piece of the vocabulary.
+    highest = F.broadcast(counts.groupBy(piece).agg(F.max("count").alias("highest")))
     total = counts.agg(F.sum("count")).first()[0] or 0
-    highest = counts.groupBy((F.col("link") % pieces).alias("piece")).agg(F.max("count").alias("count")).toArrow()
-    often = counts.where(F.col("count") * frequent >= total).orderBy("link").toArrow()
-    best = np.zeros(pieces, dtype=np.int64)
-    best[highest["piece"].to_numpy()] = highest["count"].to_numpy()
-    shared = spark.sparkContext.broadcast((often["link"].to_numpy(), often["count"].to_numpy(), best))
-
-    def look_up(batches):
-        known, count, best = shared.value
-        for batch in batches:
-            links, sizes = batch.column("links").flatten().to_numpy(), np.diff(batch.column("links").offsets.to_numpy())
-            row = np.repeat(np.arange(batch.num_rows), sizes)
-            at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
-            found = known[at] == links if len(known) else np.zeros(len(links), dtype=bool)
-            row_found, value = row[found], count[at[found]]
-            order = np.concatenate([[0], np.cumsum(np.bincount(row[~found], minlength=batch.num_rows))]).astype(np.int32)
-            known_sum = np.zeros(batch.num_rows, dtype=np.int64)
-            np.add.at(known_sum, row_found, value)
-            known_best = np.bincount(row_found[value == best[links[found] % pieces]], minlength=batch.num_rows)
-            added = [pa.array(known_sum), pa.array(known_best.astype(np.int64)), pa.ListArray.from_arrays(order, links[~found])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], [*batch.schema.names[:-1], "known_sum", "known_best", "rare"])
-
-    rows = aligned.select(*(name for name in aligned.columns if name != "links"), F.monotonically_increasing_id().alias("place"), "links")
-    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema.fields[:-1])
-    looked_up = materialize(spark, rows.mapInArrow(look_up, f"{schema}, known_sum long, known_best long, rare array<long>"), "alignment")
-    highest = spark.createDataFrame(highest.rename_columns(["piece", "highest"]))
-    rare = counts.where(F.col("count") * frequent < total).withColumn("piece", F.col("link") % pieces).join(F.broadcast(highest), "piece")
-    rare = looked_up.select("place", F.explode("rare").alias("link")).join(rare, "link").groupBy("place").agg(
-        F.sum("count").alias("rare_sum"), F.count_if(F.col("count") == F.col("highest")).alias("rare_best"))
-    return looked_up.join(rare, "place", "left").select(
-        *(name for name in aligned.columns if name != "links"),
-        (F.col("known_best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"),
-        (F.col("known_sum") + F.coalesce("rare_sum", F.lit(0))).alias("count_sum"))
+    counts = counts.select("*", piece).join(highest, "piece").select("link", "count", (F.col("count") == F.col("highest")).alias("is_best"))
+    # At most ``frequent`` rows, as together they can't have more links than there are.
+    often = F.broadcast(counts.where(F.col("count") * frequent >= total))
+    rare = links.join(often, "link", "left_anti").join(counts.where(F.col("count") * frequent < total), "link")
+    support = links.join(often, "link").unionByName(rare).groupBy("place").agg(F.count_if("is_best").alias("n_best"), F.sum("count").alias("count_sum"))
+    return aligned.drop("links").join(support, "place", "left").drop("place").fillna(0, ["n_best", "count_sum"])
 
 
 def token_alignments(spark, tables_dir: str) -> DataFrame:
@@ -259,7 +264,7 @@ def token_alignments(spark, tables_dir: str) -> DataFrame:
     vocabulary, model = (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
     aligned = align_documents(read_table(spark, tables_dir, "documents"), vocabulary, model)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    stored = materialize(spark, aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared", digest.alias("groups_sha256"), "links"), "alignment")
+    stored = materialize(spark, aligned.select("place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared", digest.alias("groups_sha256"), "links"), "alignment")
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
     return link_support(stored, pieces).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")

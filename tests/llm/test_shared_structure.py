@@ -100,7 +100,7 @@ def test_alignment_matches_brute_force(spark, frequent):
     count = Counter(link for _, links in expected.values() for link in links)
     best = {y: max(n for (_, other), n in count.items() if other == y) for _, y in count}
 
-    aligned = token_alignment.align_documents(table, vocabulary, model)
+    aligned = token_alignment.align_documents(table, vocabulary, model).checkpoint()
     got = {row["doc_id"]: row for row in token_alignment.link_support(aligned, len(pieces), frequent).collect()}
     for n, (groups, links) in expected.items():
         assert got[n]["groups"] == ";".join("|".join(",".join(map(str, own)) for own in group) for group in groups)

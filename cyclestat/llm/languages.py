@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +129,12 @@ def _constant(values: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
+def language_of_tag(column: str) -> Column:
+    """The language of a tag such as ``en-US`` or ``EN``, here ``en``; NULL if the text is no language tag."""
+    tag = F.lower(F.trim(F.col(column).cast("string")))
+    return F.nullif(F.regexp_extract(tag, r"^([a-z0-9]{1,8})(?:[-_][a-z0-9_-]*)?$", 1), F.lit(""))
+
+
 def page_evidence(pages: DataFrame) -> DataFrame:
     """``id`` of the document a page shows (the last number in its path), with ``host`` and ``markup`` language.
 
@@ -162,12 +169,14 @@ def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
-                             F.col(declared_column).cast("string").alias("declared"), F.col(host_column).cast("string").alias("place"))
+                             language_of_tag(declared_column).alias("declared"), F.col(host_column).cast("string").alias("place"))
     model = learn_texts(texts)
     names, size = model.languages, len(model.languages)
-    shared = spark.sparkContext.broadcast(model)
+    # Pickled with its class, so that executors need not have this package.
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def likelihoods(batches):
+        model = cloudpickle.loads(shared.value)
         for batch in batches:
             scores = []
             for text in text_bytes(batch.column("text")):
@@ -175,7 +184,7 @@ def identify_languages(documents: DataFrame, pages: DataFrame | None = None, id_
                     scores.append(None)
                     continue
                 slots = trigrams(text)
-                total = shared.value.score(slots)
+                total = model.score(slots)
                 scores.append(total * (min(weight, len(slots)) / len(slots)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("declared"), batch.column("place"),
                                               pa.array(scores, pa.list_(pa.float64()))], ["id", "declared", "place", "scores"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,12 +77,13 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float], share: float, most
     """
     total = {row["name"]: row["words"] for row in sizes.groupBy("name").agg(F.sum("size").alias("words")).collect()}
     wanted = targets({name[1:] if name else None: words for name, words in total.items()}, weights, share, most)
-    rows = []
-    for name, words in total.items():
-        target = float(wanted[name[1:] if name else None])
-        passes = int(target // max(words, 1))
-        rows.append((name, words, target, passes, target - passes * words))
-    plan = sizes.sparkSession.createDataFrame(rows, "name string, source_size long, target double, passes int, rest double")
+    target = [float(wanted[name[1:] if name else None]) for name in total]
+    passes = [int(aim // max(words, 1)) for aim, words in zip(target, total.values(), strict=True)]
+    # An Arrow table, because a list of rows would be turned into a table by Python workers of its own.
+    plan = sizes.sparkSession.createDataFrame(pa.table({
+        "name": pa.array(total, pa.string()), "source_size": pa.array(total.values(), pa.int64()),
+        "target": pa.array(target, pa.float64()), "passes": pa.array(passes, pa.int32()),
+        "rest": pa.array([aim - times * words for aim, times, words in zip(target, passes, total.values(), strict=True)], pa.float64())}))
 
     sizes = sizes.where("size > 0")
     earlier = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -185,6 +185,9 @@ def encode_documents(documents: DataFrame, model: bytes, id_column: str = "doc_i
                     pa.ListArray.from_arrays(limits[1], np.concatenate(starts).astype(np.int64)),
                     pa.array([encoder.decode(x) for x in ids], pa.string()),
                 ], ["doc_id", "ids", "starts", "decoded"])
+        # The worker stays for other tasks, which need its memory.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, starts array<long>, decoded string")

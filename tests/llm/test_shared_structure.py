@@ -3,6 +3,8 @@
 import hashlib
 import os
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -11,7 +13,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cyclestat.llm import license_scan, prefix_tree, token_alignment, words
+from cyclestat.llm import languages, license_scan, prefix_tree, token_alignment, words
 
 TURNS = "conv_id long, turn long, role string, text string, depth string, node long"
 TEXTS = "doc_id long, text string, label string, place string, words string"
@@ -124,3 +126,26 @@ def test_long_words_are_hashed_in_blocks(monkeypatch):
     whole = words.word_codes(texts, tail=3)
     monkeypatch.setattr(words, "_BLOCK", 7)
     assert all(np.array_equal(a, b) for a, b in zip(whole, words.word_codes(texts, tail=3), strict=True))
+
+
+def test_operators_run_where_workers_lack_the_package(data_root, tmp_path):
+    """A job started outside the repository: only the process that starts it can import the package."""
+    job = tmp_path / "job.py"
+    job.write_text(f"""
+import sys
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", {str(tmp_path / "shared")!r}).getOrCreate())
+sys.path.insert(0, {str(Path(__file__).resolve().parents[2])!r})
+from cyclestat.llm import languages, license_scan, token_alignment
+for query in (languages.document_languages, license_scan.document_licences, token_alignment.token_alignments):
+    assert query(spark, {data_root + "/sf0.001"!r}).count() > 0
+""")
+    clean = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(job)], cwd=tmp_path, env=clean, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-3000:]
+
+
+def test_language_tags_name_one_language(spark):
+    tags = spark.createDataFrame([("en",), ("EN",), (" en-US ",), ("en_gb",), ("no tag!",), ("",), (None,)], "tag string")
+    assert [row[0] for row in tags.select(languages.language_of_tag("tag")).collect()] == ["en"] * 4 + [None] * 3

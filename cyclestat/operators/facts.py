@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclestat.functions.numeric import round_half_up
@@ -109,3 +109,23 @@ def station_daily_facts(rides_with_station: DataFrame, daily_weather: DataFrame)
     return join_on_day(per_station_day, weather).select(
         "from_station_id", *DAY_KEYS, "numtrips", "avgtrip", "temp", "rain", "clear"
     )
+
+
+def _real_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
+    """The calendar date of three numbers, NULL if there is none."""
+    nought = F.lit(0)
+    return F.try_make_timestamp_ntz(F.col(year), F.col(month), F.col(day), nought, nought, nought).cast("date")
+
+
+def facts_with_last_weather(daily_rides: DataFrame, daily_weather: DataFrame, max_age: int = 3) -> DataFrame:
+    """Daily facts in which a day without weather takes the latest earlier one, at most ``max_age`` days old.
+
+    Each weather day is laid out under the few dates that it may serve, so the youngest one of a
+    ride day is found by its date instead of by comparing all days with each other.
+    """
+    ages = F.explode(F.sequence(F.lit(0), F.lit(max_age))).alias("weather_age")
+    weather = daily_weather.select(F.struct(*[F.col(c) for c in daily_weather.columns if c not in DAY_KEYS]).alias("weather"), _real_date().alias("date"), ages)
+    serving = weather.where("date IS NOT NULL").groupBy(F.date_add("date", F.col("weather_age")).alias("date")).agg(
+        F.min_by("weather", "weather_age").alias("weather"), F.min("weather_age").alias("weather_age"))
+    joined = daily_rides.withColumn("date", _real_date()).join(serving, "date")
+    return joined.select(*daily_rides.columns, "weather.*", "weather_age").select(*names(DAILY_FACTS), "weather_age")

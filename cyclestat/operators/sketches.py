@@ -82,6 +82,28 @@ def distinct_bikes_by_day(rides_with_bike: DataFrame, lg_entries: int = THETA_LG
     )
 
 
+def bike_summaries(rides: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Per calendar month (its first day) a summary of the bikes ridden, from which unions and overlaps can be estimated."""
+    return rides.groupBy(F.trunc("start_time", "month").alias("month")).agg(
+        F.theta_sketch_agg(F.concat(F.lit("="), "bikeid"), lg_entries).alias("bikes"))
+
+
+def merged_summaries(summaries: DataFrame, period: Column, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Summaries of longer periods from those of months; ``period`` names the period that a ``month`` belongs to."""
+    return summaries.groupBy(period.alias("month")).agg(F.theta_union_agg("bikes", lg_entries).alias("bikes"))
+
+
+def bikes_in_both(summaries: DataFrame) -> DataFrame:
+    """For each two periods of :func:`bike_summaries`, estimates of the bikes in each and in both."""
+    first = summaries.select(F.col("month").alias("first_month"), F.col("bikes").alias("first"))
+    second = summaries.select(F.col("month").alias("second_month"), F.col("bikes").alias("second"))
+    estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("bigint")
+    # One row per month on either side, however many trips there are.
+    return first.join(second, F.col("first_month") < F.col("second_month")).select(
+        "first_month", "second_month", estimate("first").alias("in_first"), estimate("second").alias("in_second"),
+        estimate(F.theta_intersection("first", "second")).alias("in_both"))
+
+
 def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
     # Misra-Gries step: subtract the (k+1)-th largest count and keep what stays positive.
     if len(counts) <= k:

@@ -65,13 +65,13 @@ def date_part_texts(date: Column | str) -> tuple[Column, Column, Column]:
     )
 
 
-def lenient_int(c: Column | str) -> Column:
-    """Text to INT without ever failing.
+def lenient_int(c: Column | str, kind: str = "int") -> Column:
+    """Text to INT, or to the wider integer ``kind`` names, without ever failing.
 
     Decimal text -- an optional leading sign, digits, at most one point --
     is truncated toward zero ('902.9' -> 902, '-.5' -> 0, '07' -> 7).
     Anything else (thousands separators, spaces, words, exponents) and
-    values outside 32 bits become NULL.  The shape test uses plain string
+    values out of range become NULL.  The shape test uses plain string
     functions (no regular expression per row): with the digits removed, at
     most a sign and a point may remain, the sign only in front.
     """
@@ -82,7 +82,7 @@ def lenient_int(c: Column | str) -> Column:
     signed = sign.isin("+", "-")
     shape_ok = rest.isin("", ".", "+", "-", "+.", "-.") & has_digit & (~signed | c.startswith(sign))
     whole = F.substring_index(c, ".", 1)
-    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    value = F.when(whole.isin("", "+", "-"), F.lit(0).cast(kind)).otherwise(whole.try_cast(kind))
     return F.when(shape_ok, value)
 
 

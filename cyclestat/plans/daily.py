@@ -18,7 +18,7 @@ from cyclestat.schemas import (
     DEFAULT_AGE_YEAR, DEFAULT_STATION, MONTHLY_VIEW, REPORT_YEAR, WEATHER_VIEW, names,
 )
 from cyclestat.sources import keyed_store
-from cyclestat.sources.tables import list_children, new_output_dir, read_table
+from cyclestat.sources.tables import new_output_dir, read_table
 
 
 def clean_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def seeded_store(spark: SparkSession, tables_dir: str, table: str, schema, store
     A store that has lines keeps them, so a restarted job continues where it was.
     """
     store_path = store_path or new_output_dir(spark, table)
-    if not any(name.startswith("key=") for name in list_children(spark, store_path)):
+    if not keyed_store.is_published(spark, store_path):
         keyed_store.publish(read_table(spark, tables_dir, table).select(*names(schema)), store_path)
     return store_path
 

@@ -1,11 +1,12 @@
-"""A small keyed store on shared storage: one Parquet partition per key.
-
-Publishing upserts by key with Spark's dynamic partition overwrite: each key
-of the batch replaces its own partition whole, keys the batch lacks stay as
-they are.  Spark stages the new partitions and swaps each in at commit, so a
-reader sees a key's old row or its new row, never half of one.  The layout
-suits views of a few hundred keys (months, one condition line); it is not a
-general key-value store, and a publish is not atomic across keys.
+"""A small keyed store on shared storage, of which every publish writes a whole new version.
+
+Publishing upserts by key: each key of the batch replaces its own line, and
+keys that the batch lacks stay as they are.  A version counts once its write
+has committed, and older ones stay in place.  So a reader finds every key's
+old or new line at any moment, all of one publish, and a job that stops halfway
+leaves the store as it was.  Meant for views of a few hundred keys (months,
+one condition line) with one publisher at a time; it is not a general
+key-value store.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cyclestat.sources.tables import path_exists
+from cyclestat.sources.versioned_table import VersionedTable
 
 
 class DuplicateKeyError(ValueError):
@@ -39,21 +40,20 @@ def publish(batch: DataFrame, store_path: str, key: str = "key") -> None:
     batch = batch.persist()
     try:
         check_unique_keys(batch, key)
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(key)
-            .parquet(store_path)
-        )
+        store = VersionedTable(batch.sparkSession, store_path, batch.schema)
+        store.upsert(store.next_version(), batch, [key])
     finally:
         batch.unpersist()
 
 
+def is_published(spark: SparkSession, store_path: str) -> bool:
+    """Whether anything was ever published to the store."""
+    return bool(VersionedTable(spark, store_path, T.StructType()).committed_versions())
+
+
 def read_store(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:
     """Current rows of a store, columns in ``schema`` order (empty when nothing was published)."""
-    if not path_exists(spark, store_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(store_path).select(*[f.name for f in schema.fields])
+    return VersionedTable(spark, store_path, schema).read().select(*[f.name for f in schema.fields])
 
 
 def lookup(store: DataFrame, key_text, key: str = "key") -> DataFrame:
@@ -61,8 +61,6 @@ def lookup(store: DataFrame, key_text, key: str = "key") -> DataFrame:
 
     ``key_text`` is unvalidated user input: no trimming and no number
     parsing, so '7' can match while '07', ' 7' and '1-12' never do.
-    Because the comparison is on the key column, a store read from disk
-    prunes to the one partition.
     """
     if key_text is None:
         return store.where(F.lit(False))

@@ -52,7 +52,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
         if isinstance(f.dataType, T.IntegerType):
             typed.append(lenient_int(c).alias(f.name))
         elif isinstance(f.dataType, T.LongType):
-            typed.append(c.try_cast("bigint").alias(f.name))
+            typed.append(lenient_int(c, "bigint").alias(f.name))
         elif isinstance(f.dataType, T.StringType):
             typed.append(c.alias(f.name))
         else:

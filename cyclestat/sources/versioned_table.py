@@ -39,6 +39,11 @@ class VersionedTable:
         markers = glob_names(self.spark, f"{self.path}/{_PREFIX}*/_SUCCESS")
         return sorted(int(m.rstrip("/").split("/")[-2][len(_PREFIX):]) for m in markers)
 
+    def next_version(self) -> int:
+        """A number above all versions, also those whose write never committed."""
+        folders = glob_names(self.spark, f"{self.path}/{_PREFIX}*")
+        return max((int(folder.rstrip("/").split("/")[-1][len(_PREFIX):]) for folder in folders), default=0) + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version (below ``before`` when given); empty if there is none."""
         versions = [v for v in self.committed_versions() if before is None or v < before]

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cyclestat.functions import (
     clear_from_means, csv_field, date_part_texts, date_text, double_text, int_divide, lenient_int, month_name,
@@ -106,3 +107,11 @@ def test_select_positions(spark):
     picked = select_positions(df, {0: "trip_id", 1: "starttime", 2: "stoptime", 4: "tripduration", 10: "gender", 11: "birthyear"})
     assert picked.columns == ["trip_id", "starttime", "stoptime", "tripduration", "gender", "birthyear"]
     assert tuple(picked.first()) == ("0", "1", "2", "4", "10", "11")
+
+
+def test_long_columns_truncate_decimals_as_int_columns_do(spark, scratch):
+    from cyclestat.sources.text_tables import read_delimited, write_lines
+    lines = spark.createDataFrame([("902.9,902.9",), ("3000000000.5,3000000000",), ("1e3,-7.9",), (",99999999999999999999",)], "line string")
+    write_lines(lines.coalesce(1), f"{scratch}/lines")
+    got = read_delimited(spark, f"{scratch}/lines", T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]))
+    assert {tuple(r) for r in got.collect()} == {(902, 902), (3000000000, 3000000000), (None, -7), (None, None)}

@@ -47,6 +47,19 @@ def test_nulls_survive_and_columns_keep_order(spark, scratch):
     assert tuple(got.first()) == (13, None, None, 0, None, None, None, None)
 
 
+def test_readers_and_stopped_jobs_find_whole_lines(spark, scratch):
+    store = f"{scratch}/store"
+    publish(view(spark, [line(1, 10), line(2, 20)]), store)
+    reader = read_store(spark, store, MONTHLY_VIEW)
+    publish(view(spark, [line(2, 21)]), store)
+    assert {r["key"]: r["numtrips"] for r in reader.collect()} == {1: 10, 2: 20}
+    # A write that stopped halfway: rows are there, but it never committed.
+    view(spark, [line(1, 99)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store}/v=000000000003")
+    assert {r["key"]: r["numtrips"] for r in read_store(spark, store, MONTHLY_VIEW).collect()} == {1: 10, 2: 21}
+    publish(view(spark, [line(3, 30)]), store)
+    assert {r["key"]: r["numtrips"] for r in read_store(spark, store, MONTHLY_VIEW).collect()} == {1: 10, 2: 21, 3: 30}
+
+
 def test_empty_store_reads_empty(spark, scratch):
     assert read_store(spark, f"{scratch}/none", MONTHLY_VIEW).count() == 0
 

@@ -22,6 +22,7 @@ from cyclestat.sources.tables import read_table
 
 DIMENSIONS = 8
 _LEAF = 512
+_FOUND = "id long, links long, root long"
 _INTERVALS = "number long, low binary, high binary, ids binary, copies binary, vectors binary"
 
 
@@ -89,29 +90,10 @@ def _close_parts(left: _Interval, right: _Interval, epsilon: float):
             pending += [(a, half) for half in b.halves()]
 
 
-def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id",
-                    vector_column: str = "embedding", interval_rows: int = 4096) -> DataFrame:
-    """Count the links of every vector and find the group it belongs to.
-
-    Returns ``vec_id``, ``n_links`` (other vectors with a cosine of at least
-    ``least_cosine``), ``component_id`` (smallest id reachable over links) and
-    ``kept`` (whether that is the vector itself).  A vector that is NULL, zero,
-    of another length than most, or holds NULL or non-finite numbers links with
-    nothing, and neither does one whose id is NULL (its component is NULL).
-    An id should name one vector; rows that repeat both count as two vectors,
-    and different vectors of one id share a group.  Other columns are not carried.
-    """
-    spark = embeddings.sparkSession
-    rows = embeddings.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    lengths = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = lengths["width"] if lengths else 0
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.col("vec_id").isNotNull() & (F.size("vector") == width) & finite & F.exists("vector", lambda x: x != 0)
-    rows = rows.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("vector")).alias("vector"))
-    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(spark, distinct, "embeddings")
-
-    axes, epsilon = principal_axes(distinct, width) if width else np.zeros((0, 0)), float(np.sqrt(2 - 2 * least_cosine)) + 1e-9
+def _links_of_length(distinct: DataFrame, width: int, least_cosine: float, interval_rows: int) -> DataFrame:
+    """Links between different vectors of one length: ``id``, its number of ``links``, and the ``root`` it is linked to."""
+    spark = distinct.sparkSession
+    axes, epsilon = principal_axes(distinct, width), float(np.sqrt(2 - 2 * least_cosine)) + 1e-9
 
     def place(batches):
         for batch in batches:
@@ -173,7 +155,33 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.9, id_column:
         return pa.table({"id": ids[found], "links": links[found], "root": ids[labels[found]]})
 
     pairs = intervals.mapInArrow(deal, "first long, second long, ids binary, copies binary, vectors binary, number long")
-    found = materialize(spark, pairs.groupBy("first", "second").applyInArrow(join, "id long, links long, root long"), "embeddings")
+    return materialize(spark, pairs.groupBy("first", "second").applyInArrow(join, _FOUND), "embeddings")
+
+
+def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id",
+                    vector_column: str = "embedding", interval_rows: int = 4096) -> DataFrame:
+    """Count the links of every vector and find the group it belongs to.
+
+    Returns ``vec_id``, ``n_links`` (other vectors with a cosine of at least
+    ``least_cosine``), ``component_id`` (smallest id reachable over links) and
+    ``kept`` (whether that is the vector itself).  A vector that is NULL, zero,
+    or holds NULL or non-finite numbers links with nothing, and neither does one
+    whose id is NULL (its component is NULL).  Only vectors of equal length are
+    compared; each length that occurs takes a pass of its own.
+    An id should name one vector; rows that repeat both count as two vectors,
+    and different vectors of one id share a group.  Other columns are not carried.
+    """
+    spark = embeddings.sparkSession
+    rows = embeddings.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
+    rows = rows.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("vector")).alias("vector"))
+    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(spark, distinct, "embeddings")
+
+    found = spark.createDataFrame([], _FOUND)
+    for width, in distinct.select(F.size("vector").alias("width")).distinct().orderBy("width").collect():
+        found = found.unionByName(_links_of_length(distinct.where(F.size("vector") == width), width, least_cosine, interval_rows))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = distinct.join(links, "id", "left").join(components, "id", "left").select(

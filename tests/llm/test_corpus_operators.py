@@ -121,6 +121,13 @@ def test_embedding_links_match_brute_force(spark):
     assert embedding_links.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 0.0, 1.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]), (6, [2.0, 4.1]), (7, [3.0]), (8, [1.0]), (9, [-1.0])]
+    got = by_id(embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
+    assert {n: (row["n_links"], row["component_id"]) for n, row in got.items()} == {
+        1: (0, 1), 2: (0, 2), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (1, 7), 8: (1, 7), 9: (0, 9)}
+
+
 def test_class_model_counts_and_predicts_held_out_texts(spark, empty):
     # Two invented languages whose words alternate between two kinds, so that the word before tells the next kind.
     rng = np.random.default_rng(3)

@@ -6,10 +6,11 @@ import string
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestat.functions.text import all_present, present
+from cyclestat.operators.bikes import local_time
 from cyclestat.plans.common import materialize
 
 _STEPS = 5
@@ -118,3 +119,26 @@ def share_runs(rides: DataFrame, penalty: float = 10.0) -> DataFrame:
                              "trips": counts, "share": [count / total[low:high].sum() for count, low, high in zip(counts, starts, ends, strict=True)]})
 
     return days.groupBy("from_station_id").applyInPandas(runs, "from_station_id string, first_day date, last_day date, trips long, share double")
+
+
+def departure_spells(trips: DataFrame, limit_hours: int) -> DataFrame:
+    """First and last departure of each station in each stretch of ``limit_hours``.
+
+    Departures within one stretch are never further apart than the limit, so
+    nothing between the first and the last of them can be a silence.
+    """
+    departures = trips.select("from_station_id", local_time("starttime").alias("start_time")).where(present("from_station_id"))
+    stretch = F.window("start_time", f"{limit_hours} hours").start.alias("stretch")
+    return departures.groupBy("from_station_id", stretch).agg(F.min("start_time").alias("first"), F.max("start_time").alias("last"))
+
+
+def silences(spells: DataFrame, limit_hours: int) -> DataFrame:
+    """Times after which a station had no departure for more than ``limit_hours``, and when it had the next one.
+
+    A station's last departure counts once another station has one that is later by more than the limit.
+    """
+    following = F.lead("first").over(Window.partitionBy("from_station_id").orderBy("stretch"))
+    latest = spells.agg(F.max("last").alias("latest"))
+    return (spells.withColumn("resumed_at", following).join(F.broadcast(latest))
+            .where(F.coalesce("resumed_at", "latest") > F.col("last") + F.make_dt_interval(hours=F.lit(limit_hours)))
+            .select("from_station_id", F.col("last").alias("silent_since"), "resumed_at"))

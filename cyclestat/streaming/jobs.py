@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from cyclestat.functions.numeric import clear_from_means, mean_of_parts, sum_parts
 from cyclestat.operators.facts import dated
 from cyclestat.operators.rides import clean_rides, incomplete_trips
+from cyclestat.operators.stations import departure_spells, silences
 from cyclestat.operators.views import format_month_line, monthly_view
 from cyclestat.plans.daily import seeded_store
 from cyclestat.plans.ingest import DAY_STATE, ride_day_sums, ride_measures, rides_from_sums
@@ -340,3 +341,36 @@ def stream_dedup_trip_records(spark: SparkSession, tables_dir: str, out_dir: str
     distinct = records.dropDuplicates([*TRIP_FIELDS, "source_file"])
     run_to_end(distinct.writeStream.format("parquet").option("path", f"{out_dir}/records"), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/records")
+
+
+SPELLS = T.StructType([
+    T.StructField("from_station_id", T.StringType()),
+    *(T.StructField(name, T.TimestampNTZType()) for name in ("stretch", "first", "last")),
+])
+SILENCES = T.StructType([
+    T.StructField("from_station_id", T.StringType()),
+    *(T.StructField(name, T.TimestampNTZType()) for name in ("silent_since", "resumed_at")),
+])
+
+
+def stream_silent_stations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           limit_hours: int = 24, max_files: int | None = None) -> DataFrame:
+    """Alerts for stations without a departure for ``limit_hours``, renewed with every micro-batch.
+
+    The state holds the first and last departure per station and stretch of
+    that length.  It has no watermark: a trip that arrives late, however late,
+    corrects the alerts of its station.  An alert stands from the first
+    micro-batch in which the station is silent and gets ``resumed_at`` later.
+    """
+    out_dir = out_dir or new_output_dir(spark, "stream_silent_stations")
+    spells, alerts = VersionedTable(spark, f"{out_dir}/spells", SPELLS), VersionedTable(spark, f"{out_dir}/alerts", SILENCES)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        spells.upsert(batch_id, changed, ["from_station_id", "stretch"])
+        alerts.write(batch_id, silences(spells.read(before=batch_id + 1), limit_hours))
+        changed.unpersist()
+
+    changes = departure_spells(stream_table(spark, tables_dir, "trip_records", max_files), limit_hours)
+    run_to_end(changes.writeStream.outputMode("update").foreachBatch(update), f"{out_dir}/_checkpoint")
+    return alerts.read()

@@ -57,3 +57,18 @@ def test_clean_rides_decode_and_reports_over_many_batches(spark, split_tables, s
         rows(ingest.decode_weather_records(spark, sf001))
     assert rows(streams.stream_month_reports(spark, split_tables, f"{scratch}/mr", max_files=1)) == \
         rows(streams.stream_month_reports(spark, sf001, f"{scratch}/mr1"))
+
+
+def test_silences_are_corrected_by_late_trips_and_across_restarts(spark, scratch):
+    # Invented departures of two stations; each call of the job goes on where the last one stopped.
+    def arrive(*trips):
+        spark.createDataFrame(trips, "from_station_id string, starttime string").write.mode("append").parquet(f"{scratch}/trip_records.parquet")
+        found = streams.stream_silent_stations(spark, scratch, f"{scratch}/out", max_files=1).collect()
+        return {(r[0], f"{r[1]:%d %H:%M}", r[2] and f"{r[2]:%d %H:%M}") for r in found}
+
+    assert arrive(("a", "1/1/2014 10:00"), ("b", "1/2/2014 10:00"), ("", "1/9/2014 10:00"), (None, "1/9/2014 10:00"), ("a", "soon")) == set()
+    assert arrive(("b", "1/2/2014 10:01")) == {("a", "01 10:00", None)}
+    assert arrive(("a", "1/5/2014 10:00")) == {("a", "01 10:00", "05 10:00"), ("b", "02 10:01", None)}
+    assert arrive(("a", "2014-01-03 09:00"), ("a", "1/3/2014 9:00")) == {
+        ("a", "01 10:00", "03 09:00"), ("a", "03 09:00", "05 10:00"), ("b", "02 10:01", None)}
+    assert arrive(("a", "1/2/2014 9:30"), ("a", "1/4/2014 9:00")) == {("a", "04 09:00", "05 10:00"), ("b", "02 10:01", None)}

@@ -2,14 +2,17 @@
 
 The probability of a word is that of its class after the class of the word
 before it, times that of the word within its class.  Words are dealt to
-classes by exchange clustering: one unit after another moves to the class
-that raises the likelihood of the corpus most, until none moves.  A frequent
-word is a unit of its own; the others move together with the words that share
-their last letters, so that every word, also one never seen, has a class.
-
-The table of unit pairs has a fixed size whatever the corpus, so it can be
-clustered in one place; the counts of single words have not, and stay
-distributed (see :mod:`cyclestat.llm.cells`).
+classes by exchange clustering, in two steps:
+
+1. The classes are laid out on units: frequent words, and groups of other words
+   that share their last letters.  One unit after another moves to the class
+   that raises the likelihood of the corpus most, until none moves.  The table
+   of unit pairs has a fixed size whatever the corpus, so one place can hold it.
+2. Every single word of the corpus moves to the class that suits the words
+   before and after it best.  These counts grow with the corpus and stay
+   distributed (see :mod:`cyclestat.llm.cells`).
+
+A word never seen in training belongs to the class of its last letters.
 """
 
 from __future__ import annotations
@@ -23,12 +26,17 @@ from pyspark.sql import functions as F
 
 from cyclestat.llm import cells
 from cyclestat.llm.words import portions, text_bytes, word_codes
+from cyclestat.plans.common import materialize
 from cyclestat.sources.tables import read_table
 
 ADDED = 0.1
 _ENDING = 3
-_TOTALS = -1
-_ASKED = np.dtype([("count", "<i8"), ("class", "u1")])
+_TOTALS = 1024
+_BLOCK = 8192
+_ASKED = np.dtype([("count", "<i8"), ("near", "<u2"), ("class", "u1")])
+_NEAR = np.dtype([("place", "<u2"), ("count", "<u4")])
+_ANSWERED = np.dtype([("count", "<i8"), ("class", "u1")])
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, words double, line binary"
 
 
 @dataclass(frozen=True)
@@ -148,14 +156,69 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.nd
     return member
 
 
-def transitions(pairs: np.ndarray, member: np.ndarray, classes: int) -> np.ndarray:
-    """log10 probability of each class after each class, smoothed towards how frequent the class is."""
+def class_pairs(pairs: np.ndarray, member: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other one, from the pairs of their members."""
     one_hot = np.eye(classes)[member]
-    between = one_hot.T @ pairs @ one_hot
-    overall = (between.sum(axis=0) + 1) / (between.sum() + classes)
+    return one_hot.T @ pairs @ one_hot
+
+
+def transitions(between: np.ndarray) -> np.ndarray:
+    """log10 probability of each class after each class, smoothed towards how frequent the class is."""
+    overall = (between.sum(axis=0) + 1) / (between.sum() + len(between))
     return np.log10((between + overall) / (between.sum(axis=1, keepdims=True) + 1))
 
 
+def best_classes(near: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class that suits each word best, by the classes of its neighbours.
+
+    A row of ``near`` counts the classes before the word, then those after it.
+    ``old`` is the word's class so far, which is judged without the word's own
+    share in it, like the others.  The last class is left to the end of a text.
+    """
+    classes = len(between)
+    before, after = near[:, :classes], near[:, classes:]
+    count, rows = before.sum(axis=1), np.arange(len(near))
+    sizes, totals = between.sum(axis=0), between.sum(axis=1)
+    overall = (sizes + 1) / (sizes.sum() + classes)
+    follow = transitions(between)
+    fit = before @ follow + after @ follow.T - count[:, None] * np.log10(sizes + count[:, None] + 1)
+    left = np.maximum(between[old] - after, 0)
+    came = np.maximum(between[:, old].T - before, 0)
+    own = (after * np.log10((left + overall) / (left.sum(axis=1, keepdims=True) + 1))).sum(axis=1)
+    own += (before * np.log10((came + overall[old][:, None]) / (totals + 1))).sum(axis=1)
+    fit[rows, old] = own - count * np.log10(np.maximum(sizes[old], count) + 1)
+    return np.argmax(fit[:, :-1], axis=1)
+
+
+def _steps(line: np.ndarray, classes: int) -> np.ndarray:
+    """Number of the pair that each token makes with the one before it; the end of a text precedes the next."""
+    return np.concatenate([[classes - 1], line[:-1]])[:len(line)].astype(np.int64) * classes + line
+
+
+def _lines(batch: pa.RecordBatch):
+    """Rows of a batch with their token classes in one array, a few megabytes at a time."""
+    lines = batch.column("line").to_pylist()
+    for part in portions(lines):
+        yield part, np.frombuffer(b"".join(lines[part]), dtype=np.uint8)
+
+
+def counted_pairs(scored: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other one in the training texts."""
+    def count(batches):
+        pairs = np.zeros(classes * classes, dtype=np.int64)
+        for batch in batches:
+            for _, line in _lines(batch):
+                pairs += np.bincount(_steps(line, classes), minlength=len(pairs))
+        found = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "seen"])
+
+    found = (scored.where("NOT held_out").select("line").mapInArrow(count, "pair long, seen long")
+             .groupBy("pair").agg(F.sum("seen").alias("seen")).toPandas())
+    table = np.zeros(classes * classes)
+    table[found["pair"].to_numpy(dtype=np.int64)] = found["seen"].to_numpy(dtype=np.float64)
+    return table.reshape(classes, classes)
+
+
 def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
                 classes: int = 64, frequent: int = 768, endings: int = 255) -> DataFrame:
     """Score whole texts with a class-based bigram model learned from the rows that are not ``held_out``.
@@ -165,15 +228,17 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     training), ``train_tokens``, ``base_score`` (log10 probability under
     smoothed word frequencies alone), ``score`` (log10 probability under the
     model) and ``perplexity``.  A NULL text is empty and scores its end token;
-    a NULL ``held_out`` counts as false; other columns are not carried.
+    a NULL ``held_out`` counts as false; repeated rows are scored and learned
+    from each; other columns are not carried.  ``frequent`` and ``endings`` set
+    how finely the classes are laid out before single words move; there are at
+    most 255 ``classes``.
     """
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     training = documents.select(F.col(text_column).cast("string").alias("text"), flag).where(~F.col("held_out"))
     units = Units(frequent_words(training, frequent), endings)
     pairs = unit_pairs(training, units)
     member = exchange_classes(pairs, classes)
-    follow = transitions(pairs, member, classes)
-    class_tokens = np.bincount(member, weights=pairs.sum(axis=0), minlength=classes)
+    layout = class_pairs(pairs, member, classes)
     train_tokens, ends = int(pairs.sum()), int(pairs[:, units.end].sum())
 
     dealt = cells.deal_cells(documents, id_column, text_column, carry=(flag,))
@@ -190,61 +255,85 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     def ask_counts(cell, docs):
         counts, words, place, classes_of = vocabulary(docs)
         train = np.repeat(~docs["held_out"].to_numpy().astype(bool), counts)
+        line = np.insert(classes_of[place], np.cumsum(counts), classes - 1)
+        at = np.arange(len(place)) + np.repeat(np.arange(len(counts)), counts)
+        sides = np.concatenate([line[at - 1], classes + line[at + 1]])[np.tile(train, 2)]
+        near, times = np.unique(np.tile(place[train], 2) * 2 * classes + sides, return_counts=True)
         asked = np.zeros(len(words), dtype=_ASKED)
         asked["count"] = np.bincount(place[train], minlength=len(words))
+        asked["near"] = np.bincount(near // (2 * classes), minlength=len(words))
         asked["class"] = classes_of
-        return cells.pack_by_bucket(cell, words % buckets, words, asked)
-
-    def total(asked):
+        beside = np.zeros(len(near), dtype=_NEAR)
+        beside["place"], beside["count"] = near % (2 * classes), times
+        table = cells.pack_by_bucket(cell, words % buckets, words, asked)
+        _, first = np.unique(words % buckets, return_index=True)
+        limits = np.concatenate([[0], np.cumsum(asked["near"], dtype=np.int64)])[[*first, len(words)]].tolist()
+        parts = [beside[low:high].tobytes() for low, high in zip(limits, limits[1:], strict=False)]
+        return table.append_column("near", pa.array(parts, pa.binary()))
+
+    def settle(asked):
         codes, lengths = cells.unpack(asked["codes"], np.uint64)
         given, _ = cells.unpack(asked["extra"], _ASKED)
+        beside, _ = cells.unpack(asked["near"], _NEAR)
         _, first, group = np.unique(codes, return_index=True, return_inverse=True)
-        sums = np.bincount(group, weights=given["count"], minlength=len(first)).astype(np.int64)
-        known = np.bincount(given["class"][first][sums > 0], minlength=classes).astype(np.int64)
-        answers = cells.pack_answers(asked, 1, sums[group], lengths)
-        totals = pa.table([[_TOTALS], [2], [asked["bucket"][0].as_py()], [known.tobytes()]], schema=answers.schema)
+        settled = np.zeros(len(first), dtype=_ANSWERED)
+        settled["count"] = np.bincount(group, weights=given["count"], minlength=len(first))
+        settled["class"] = given["class"][first]
+        word = np.repeat(group, given["near"])
+        order = np.argsort(word, kind="stable")
+        word, beside = word[order], beside[order]
+        for low in range(0, len(first), _BLOCK):
+            size = min(_BLOCK, len(first) - low)
+            part = slice(*np.searchsorted(word, [low, low + size]))
+            near = np.bincount((word[part] - low) * 2 * classes + beside["place"][part], weights=beside["count"][part],
+                               minlength=size * 2 * classes).reshape(size, 2 * classes)
+            trained = np.flatnonzero(settled["count"][low:low + size])
+            settled["class"][low + trained] = best_classes(near[trained], settled["class"][low + trained], layout)
+        known = np.bincount(settled["class"][settled["count"] > 0], minlength=classes).astype(np.int64)
+        answers = cells.pack_answers(asked, 1, settled[group], lengths)
+        # Sizes of the vocabulary go to cells of their own, below zero.
+        bucket = asked["bucket"][0].as_py()
+        totals = pa.table([[-1 - bucket % _TOTALS], [2], [bucket], [known.tobytes()]], schema=answers.schema)
         return pa.concat_tables([answers, totals])
 
     def score(cell, docs, answers):
-        counts, words, place, classes_of = vocabulary(docs)
-        seen = cells.read_answers(answers, 1, words % buckets, np.int64)[place]
+        if cell < 0:
+            known = sum(np.frombuffer(part, dtype=np.int64) for part in answers["answer"].to_pylist())
+            return pa.table({"doc_id": pa.array([None], pa.int64()), "held_out": pa.array([None], pa.bool_()), "n_tokens": [-1],
+                             "n_known": [0], "words": [0.0], "line": pa.array([known.tobytes()], pa.binary())})
+        counts, words, place, _ = vocabulary(docs)
+        found = cells.read_answers(answers, 1, words % buckets, _ANSWERED)[place]
         tokens = counts + 1
-        line = np.insert(classes_of[place].astype(np.int64), np.cumsum(counts), classes - 1)
-        seen = np.insert(seen, np.cumsum(counts), ends)
-        steps = follow[np.concatenate([[classes - 1], line[:-1]])[:len(line)], line]
-        first = np.cumsum(tokens) - tokens
-        text = np.repeat(np.arange(len(tokens)), tokens)
-        mass = np.bincount(text * classes + line, minlength=len(tokens) * classes).reshape(-1, classes)
-        sums = [np.add.reduceat(x, first) if len(first) else np.zeros(0) for x in (np.log10(seen + ADDED), steps, (seen > 0).astype(np.int64))]
-        return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": pa.array(tokens),
-                         "n_known": pa.array(sums[2].astype(np.int64)), "words": pa.array(sums[0]), "steps": pa.array(sums[1]),
-                         "mass": pa.array(list(mass), pa.list_(pa.int64()))})
-
-    answers = cells.answer(cells.ask(dealt, ask_counts), total)
-    scored = cells.ask(dealt, score, answers.where(F.col("cell") != _TOTALS),
-                       "doc_id long, held_out boolean, n_tokens long, n_known long, words double, steps double, mass array<long>")
-
-    def sizes(batches):
-        known = np.zeros(classes, dtype=np.int64)
+        line = np.insert(found["class"], np.cumsum(counts), classes - 1)
+        seen = np.insert(found["count"], np.cumsum(counts), ends)
+        limits = [0, *np.cumsum(tokens).tolist()]
+        sums = [np.add.reduceat(x, limits[:-1]) for x in (np.log10(seen + ADDED), (seen > 0).astype(np.int64))]
+        return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": pa.array(tokens.astype(np.int64)),
+                         "n_known": pa.array(sums[1]), "words": pa.array(sums[0]),
+                         "line": pa.array([line[low:high].tobytes() for low, high in zip(limits, limits[1:], strict=False)], pa.binary())})
+
+    asked = cells.ask(dealt, ask_counts, schema=f"{cells.ASKED}, near binary")
+    scored = materialize(documents.sparkSession, cells.ask(dealt, score, cells.answer(asked, settle), _SCORED), "class_model")
+    rows = scored.where("n_tokens > 0")
+    between = counted_pairs(rows, classes)
+    known = np.zeros(classes)
+    for part, in scored.where("n_tokens < 0").select("line").toLocalIterator():
+        known += np.frombuffer(part, dtype=np.int64)
+    # The end token is known where there is any training text; no cell asks for it.
+    known[-1] += ends > 0
+    costs = (transitions(between) - np.log10(between.sum(axis=0) + ADDED * (known + 1))).ravel()
+
+    def add_steps(batches):
         for batch in batches:
-            for part in batch.column("answer").to_pylist():
-                known += np.frombuffer(part, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes)), pa.array(known)], ["class", "known"])
+            tokens = batch.column("n_tokens").to_numpy()
+            sums = [np.add.reduceat(costs[_steps(line, classes)], np.cumsum(tokens[part]) - tokens[part]) for part, line in _lines(batch)]
+            kept = batch.drop_columns(["line"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(np.concatenate([*sums, np.zeros(0)]))], [*kept.schema.names, "steps"])
 
-    known = (answers.where(F.col("cell") == _TOTALS).select("answer").mapInArrow(sizes, "class long, known long")
-             .groupBy("class").agg(F.sum("known").alias("known")))
-    tokens_of = F.element_at(F.array(*[F.lit(float(x)) for x in class_tokens]), F.col("class").cast("int") + 1)
-    # The end token is known where there is any training text; no cell asks for it.
-    distinct = F.col("known") + F.when(F.col("class") == classes - 1, F.lit(int(ends > 0))).otherwise(0)
-    shares = known.select("class", distinct.alias("known"), F.log10(tokens_of + ADDED * (distinct + 1)).alias("share"))
-    # One row: the normaliser of each class in order, and the size of the vocabulary.
-    norms = shares.agg(F.transform(F.array_sort(F.collect_list(F.struct("class", "share"))), lambda x: x["share"]).alias("shares"),
-                       F.sum("known").alias("distinct"))
-    emitted = F.aggregate(F.zip_with("mass", "shares", lambda n, share: n * share), F.lit(0.0), lambda a, b: a + b)
-    base = F.col("words") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens)) + ADDED * (F.coalesce("distinct", F.lit(0)) + 1))
-    return (scored.join(F.broadcast(norms))
+    base = F.col("words") - F.col("n_tokens") * float(np.log10(train_tokens + ADDED * (known.sum() + 1)))
+    return (rows.mapInArrow(add_steps, _SCORED.replace("line binary", "steps double"))
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
-                    base.alias("base_score"), (F.col("words") + F.col("steps") - emitted).alias("score"))
+                    base.alias("base_score"), (F.col("words") + F.col("steps")).alias("score"))
             .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))))
 
 

@@ -146,6 +146,36 @@ def test_class_model_counts_and_predicts_held_out_texts(spark, empty):
     assert class_model.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_class_model_scores_equal_a_plain_count(spark, documents, texts):
+    # With two classes all words share one, and the end of a text has the other.
+    got = by_id(class_model.score_texts(documents.where("doc_id IS NOT NULL"), F.col("doc_id") % 5 == 0, classes=2))
+    lines = {n: [*(word.lower() for word in words(text)), None] for n, text in texts.items()}
+    count = Counter(token for n, line in lines.items() if n % 5 for token in line)
+    pairs = Counter((a is None, b is None) for n, line in lines.items() if n % 5 for a, b in zip([None, *line], line))
+    size = {end: sum(pairs[before, end] for before in (False, True)) for end in (False, True)}
+    distinct = {True: 1, False: len(count) - 1}
+
+    def cost(before, token):
+        end = token is None
+        overall = (size[end] + 1) / (sum(size.values()) + 2)
+        step = (pairs[before is None, end] + overall) / (pairs[before is None, False] + pairs[before is None, True] + 1)
+        return math.log10(step * (count[token] + 0.1) / (size[end] + 0.1 * (distinct[end] + 1)))
+
+    for n, line in lines.items():
+        assert got[n]["score"] == pytest.approx(sum(cost(a, b) for a, b in zip([None, *line], line)), abs=1e-6)
+    unlearned = class_model.score_texts(documents, F.lit(True)).collect()
+    assert len(unlearned) == len(texts) + 1 and not any(row["n_known"] or row["train_tokens"] for row in unlearned)
+
+
+def test_rare_words_join_the_class_of_their_neighbours(spark):
+    # Made-up words of two kinds that take turns; their endings tell nothing, and only 120 of the 600 are laid out singly.
+    rng = np.random.default_rng(8)
+    rows = [(n, " ".join(f"{'xy'[at % 2]}{rng.integers(300)}same" for at in range(40))) for n in range(400)]
+    scored = class_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 == 0, classes=8, frequent=120, endings=3)
+    score, base, tokens = scored.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert score > base + 0.2 * tokens
+
+
 def test_mix_comes_near_its_targets(documents, texts, empty):
     rows = mixing.mix_sources(documents).select("row.doc_id", "row.source", "size", "target", "copies").collect()
     assert len(rows) == len(texts) + 1

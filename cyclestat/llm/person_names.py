@@ -5,9 +5,13 @@ from __future__ import annotations
 #: Common given names. Each is replaced by another of its own line.
 GIVEN = {
     ("Latin", "female"): "Alice Anna Barbara Carmen Catherine Charlotte Claire Elena Elizabeth Emily Emma Greta Hannah Helga Ingrid "
-                         "Isabella Jennifer Jessica Julia Laura Linda Lucía Margaret María Marie Mary Nicole Olivia Patricia Sarah Sofía Sophie Susan Ursula",
+                         "Isabella Jennifer Jessica Julia Laura Linda Lucía Margaret María Marie Mary Nicole Olivia Patricia Sarah Sofía Sophie Susan Ursula "
+                         "Aisha Amanda Ana Andrea Angela Birgit Brigitte Camille Deborah Fatima Heike Isabel Karen Katharina Kimberly Lisa Mei Monika "
+                         "Nancy Petra Pilar Priya Rebecca Sabine Sandra Sharon Stephanie Teresa Yuki",
     ("Latin", "male"): "Andrew Antonio Carlos Charles Christopher Daniel David Diego Edward François Frank Friedrich George Günther Henry "
-                       "James Javier Jean Johann John José Joseph Karl Kevin Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William",
+                       "James Javier Jean Johann John José Joseph Karl Kevin Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William "
+                       "Ahmed Alejandro Anthony Brian Donald Fernando Francisco Hans Hiroshi Jeffrey Jorge Joshua Juan Jürgen Kenneth Klaus Luis Manuel "
+                       "Mohammed Nicolas Olivier Pablo Philippe Raj Ronald Steven Timothy Uwe Wei Werner Wolfgang",
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Людмила Мария Наталья Ольга Светлана Татьяна",
     ("Cyrillic", "male"): "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Сергей",
     ("Greek", "female"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία",

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Mapping
 from dataclasses import dataclass
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +28,9 @@ _EMAIL_NAME = re.compile(r"[\w.+%-]{1,64}$")
 _EMAIL_HOST = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])")
 _ADDRESS = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")
+#: Whole addresses of the sixth version, or shortened ones; the first group is written out, unlike that of a scope in code.
+_ADDRESS6 = re.compile(r"(?<![\w:.])(?=[A-Fa-f:]*\d)[0-9A-Fa-f]{4}:[0-9A-Fa-f:]{2,34}(?![\w:])")
+_ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)(?!\w)")
 _RUN = re.compile(r"[+(\d][\d+() ./-]{5,}\d")
 _EDGE, _STOP = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
 #: Layouts of phone numbers that tell where the number ends, and those of other numbers with a prefix, which run on.
@@ -52,16 +57,20 @@ _NATIONAL = (
 _SPANISH = r"(?<![^\d][ .]\d[ .])(?<![^\d][ .]\d\d[ .])(?:[6-9]\d\d(?:[ .-]?\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2})"
 _AMERICAN = re.compile(r"(?:(?:\+|00)?1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}")
 _COUNTRY = re.compile(r"(?:00)?(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
-#: Layouts of card numbers; none is issued that starts like a year.
+#: Layouts of card numbers; none is issued that starts like a year.  Any 16 digits are taken for a card, also with a
+#: slip in them.  Other lengths without gaps are so often something else (article numbers, milliseconds) that
+#: issuer and checksum must fit.
 _CARD = r"(?<!\+)(?!(?:19|20)\d\d[ .-])(?:{})"
 _LONG_CARD = _CARD.format(r"\d{4}([ .-])\d{4}\1\d{4}\1\d{4}\1\d{1,3}")
-_USUAL_CARD = _CARD.format(r"(?!00)\d{13,15}|\d{16,19}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}[ .-]\d{6}[ .-]\d{4,5}|\d{4}(?:[ .-]\d{3}){3}|\d{6}[ .-]\d{7,13}")
-_ANY_CARD = r"(?<!\d[ .-])(?<!\+)\d(?:[ .-]?\d){12,18}(?![ .-]\d)"
+_SOLID_CARD = _CARD.format(r"[2-6]\d{12,18}")
+_USUAL_CARD = _CARD.format(r"\d{16}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}[ .-]\d{6}[ .-]\d{4,5}|\d{4}(?:[ .-]\d{3}){3}|\d{6}[ .-]\d{7,13}")
+_ANY_CARD = r"(?<!\d[ .-])(?<!\+)[2-6](?:[ .-]?\d){12,18}(?![ .-]\d)"
 #: Kind, layout and whether the checksum must hold, the surest first: what one has taken, the later ones do not see.
 _NUMBERS = tuple((kind, re.compile(f"{_EDGE}(?:{layout}){_STOP}"), checked) for kind, layout, checked in (
     ("address", _ADDRESS.pattern, False),
     ("social", r"(?<!\d-)\d{3}-\d{2}-\d{4}(?!-\d)", False),
     ("card", rf"(?<!\d[ .-])(?:{_USUAL_CARD})(?![ .-]\d)", False),
+    ("card", _SOLID_CARD, True),
     ("phone", "|".join((*_PHONES, _SPANISH)), False),
     ("card", _LONG_CARD, True),
     ("card", _USUAL_CARD, True),
@@ -88,11 +97,21 @@ def _script(text: str) -> str:
     return name.split(" ")[0].title() if name.split(" ")[0].title() in SYLLABLES else "Latin"
 
 
+def name_lines(more: Mapping[tuple[str, str], str] | None = None) -> dict[tuple[str, str], list[str]]:
+    """Given names by script and gender, with ``more`` of them; a name stays in the first line that has it."""
+    lines, seen = {}, set()
+    for line in GIVEN:
+        names = [name for name in dict.fromkeys(f"{GIVEN[line]} {(more or {}).get(line, '')}".split()) if name not in seen]
+        seen.update(names)
+        lines[line] = names
+    return lines
+
+
 class Detector:
-    """Finds e-mail addresses, network addresses, phone, card and social security numbers, access tokens and names."""
+    """Finds e-mail and network addresses, phone, card, account and social security numbers, access tokens and names."""
 
-    def __init__(self):
-        self.given = {name: (script, gender) for (script, gender), names in GIVEN.items() for name in names.split()}
+    def __init__(self, more_names: Mapping[tuple[str, str], str] | None = None):
+        self.given = {name: line for line, names in name_lines(more_names).items() for name in names}
         self.titles = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
         self.starts = self.given.keys() | self.titles.keys()
 
@@ -100,6 +119,7 @@ class Detector:
         """All entities in order; where two overlap, the one that starts first, then the longer."""
         found = [*self._emails(text), *self._numbers(text), *self._names(text)]
         found += [Entity(*match.span(), "secret", match[0].lower()) for match in _SECRET.finditer(text)]
+        found += [*self._accounts(text), *self._addresses6(text)]
         kept, end = [], 0
         for entity in sorted(found, key=lambda entity: (entity.start, -entity.end)):
             if entity.start >= end:
@@ -116,6 +136,25 @@ class Detector:
                 yield Entity(start, host.end(), "email", text[start:host.end()].lower())
             at = text.find("@", at + 1)
 
+    @staticmethod
+    def _accounts(text: str):
+        for match in _ACCOUNT.finditer(text):
+            # The groups may run on into a capitalised word or a number after the account.
+            shown = match[0]
+            while len(number := shown.replace(" ", "")) >= 15:
+                if _remainder(number) == 1:
+                    yield Entity(match.start(), match.start() + len(shown), "account", number)
+                    break
+                shown = shown.rpartition(" ")[0]
+
+    @staticmethod
+    def _addresses6(text: str):
+        for match in _ADDRESS6.finditer(text):
+            try:
+                yield Entity(*match.span(), "address6", str(IPv6Address(match[0])))
+            except AddressValueError:
+                continue
+
     def _numbers(self, text: str):
         for run in _RUN.finditer(text):
             # With two characters before and after, which tell whether a number starts and ends here.
@@ -184,12 +223,12 @@ class Detector:
 class Surrogates:
     """Keyed surrogates; ``attempt`` numbers the draws for one value."""
 
-    def __init__(self, key: bytes):
+    def __init__(self, key: bytes, more_names: Mapping[tuple[str, str], str] | None = None):
         self.key = blake2b(key, digest_size=32).digest()
         self.given = {}
-        for names in GIVEN.values():
+        for names in name_lines(more_names).values():
             # A keyed rotation: every name moves, and no two to the same.
-            ring = sorted(names.split(), key=lambda name: self._number("given", name, 0))
+            ring = sorted(names, key=lambda name: self._number("given", name, 0))
             self.given.update(zip(ring, [*ring[1:], ring[0]], strict=True))
 
     def _number(self, kind: str, value: str, attempt: int) -> int:
@@ -220,6 +259,12 @@ class Surrogates:
         if kind == "address":
             number = self._number(kind, value, attempt)
             return ".".join(str(1 + (number >> 8 * place) % 254) for place in range(4))
+        if kind == "address6":
+            # One of the eighth of all addresses that is in public use.
+            return str(IPv6Address((1 << 125) + self._number(kind, value, attempt) % (1 << 125)))
+        if kind == "account":
+            rest = self._like(kind, value[4:], attempt).upper()
+            return f"{value[:2]}{98 - _remainder(f'{value[:2]}00{rest}'):02d}{rest}"
         if kind == "secret":
             return f"{self._number(kind, value, attempt):0128x}"[:len(value)]
         if kind.startswith("family "):
@@ -245,6 +290,9 @@ class Surrogates:
             for letter in reversed(shown):
                 out.append(digits.pop() if letter.isdigit() and digits else letter)
             return "".join(reversed(out))
+        if entity.kind == "account":
+            letters = iter(surrogate)
+            return "".join(letter if letter == " " else next(letters) for letter in shown)
         return surrogate.upper() if shown.isupper() else surrogate
 
 
@@ -254,6 +302,11 @@ def _luhn(digits: str) -> int:
     return sum(value - 9 * (value > 9) for value in doubled) % 10
 
 
+def _remainder(account: str) -> int:
+    """The checksum of an international account number, 1 for a valid one."""
+    return int("".join(str(int(letter, 36)) for letter in account[4:] + account[:4])) % 97
+
+
 def _redrawn(values: DataFrame, key: bytes) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` of the values whose first surrogate clashed.
 
@@ -291,21 +344,24 @@ def _redrawn(values: DataFrame, key: bytes) -> DataFrame:
         attempt += 1
 
 
-def replace_personal_data(documents: DataFrame, key: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def replace_personal_data(documents: DataFrame, key: bytes, id_column: str = "doc_id", text_column: str = "text",
+                          more_names: Mapping[tuple[str, str], str] | None = None) -> DataFrame:
     """Replace all personal data found in whole texts by surrogates.
 
     Returns ``doc_id``, ``text`` and ``n_replaced``.  A text without personal data
     is returned unchanged, a NULL text stays NULL.  Given names move within
     their gender and script; a family name keeps both; numbers keep their
-    length and separators, and a valid card number stays valid.  The texts are
-    read twice; other columns are not carried.
+    length and separators, and valid card and account numbers stay valid.  The texts
+    are read twice; repeated rows are replaced alike; other columns are not carried.
+    ``more_names`` adds given names to those of :data:`~cyclestat.llm.person_names.GIVEN`,
+    by script and gender, separated by spaces.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     texts = texts.withColumn("code", F.xxhash64("doc_id", "text"))
 
     def detect(batches):
-        detector = Detector()
+        detector = Detector(more_names)
         for batch in batches:
             found = [(code, *pair) for code, text in zip(batch.column("code").to_pylist(), batch.column("text").to_pylist(), strict=True)
                      for pair in {(entity.kind, entity.value) for entity in detector.find(text or "")}]
@@ -319,7 +375,7 @@ def replace_personal_data(documents: DataFrame, key: bytes, id_column: str = "do
     own = materialize(spark, own, "surrogates")
 
     def replace(batches):
-        detector, source = Detector(), Surrogates(key)
+        detector, source = Detector(more_names), Surrogates(key, more_names)
         for batch in batches:
             texts, counts = [], []
             for text, redrawn in zip(batch.column("text").to_pylist(), batch.column("redrawn").to_pylist(), strict=True):

@@ -295,6 +295,39 @@ def test_numbers_end_where_they_end():
             assert [(text[x.start:x.end], x.kind) for x in find(text)] == expected, text
 
 
+def test_other_long_numbers_are_no_cards():
+    # Article numbers, times and checksums that are made up or in common use as examples.
+    find = surrogates.Detector().find
+    for number in ("9783161484100", "978-3-16-148410-0", "1609459200000", "123456789012345678", "42424242424243"):
+        assert not find(f"see {number} there"), number
+    assert [x.kind for x in find("pay 378282246310005 now")] == ["card"]
+
+
+def test_accounts_and_long_network_addresses_keep_their_form():
+    # Account numbers and addresses from public examples, in made-up sentences.
+    find, source = surrogates.Detector().find, surrogates.Surrogates(b"test key")
+    for shown, kind in (("DE89 3704 0044 0532 0130 00", "account"), ("GB82WEST12345698765432", "account"), ("FR14 2004 1010 0505 0001 3M02 606", "account"),
+                        ("2001:db8::8a2e:370:7334", "address6"), ("2001:0db8:0000:0000:0000:8a2e:0370:7334", "address6")):
+        for text in (f"to {shown}, please", f"to {shown} 2024 OVER"):
+            entity, = find(text)
+            assert (text[entity.start:entity.end], entity.kind) == (shown, kind)
+            drawn = source.show(entity, shown, source.draw(kind, entity.value))
+            again, = find(f"to {drawn}")
+            assert again.kind == kind and drawn != shown and (kind == "address6" or [len(x) for x in drawn.split()] == [len(x) for x in shown.split()])
+    assert find("2001:db8::8a2e:370:7334")[0].value == find("2001:0DB8:0:0:0:8A2E:370:7334")[0].value
+    assert not find("at 12:30:45 std::abs face::add(1)")
+    assert "account" not in [x.kind for x in find("DE88 3704 0044 0532 0130 00")]
+
+
+def test_names_can_be_added():
+    # Invented people.
+    more = {("Latin", "female"): "Zsófia Mary", ("Latin", "male"): "Mary Zoltán"}
+    shown = "Zsófia Nagy met Klaus Müller and Wei Chen"
+    assert [shown[x.start:x.end] for x in surrogates.Detector(more).find(shown)] == ["Zsófia", "Nagy", "Klaus", "Müller", "Wei", "Chen"]
+    given = surrogates.Surrogates(b"test key", more).given
+    assert len(set(given.values())) == len(given) and not any(name == new for name, new in given.items())
+
+
 def test_one_phone_number_in_several_layouts_is_one_value():
     # All numbers are made up for this test.
     find = surrogates.Detector().find

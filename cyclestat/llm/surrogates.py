@@ -79,6 +79,8 @@ _NUMBERS = tuple((kind, re.compile(f"{_EDGE}(?:{layout}){_STOP}"), checked) for
     ("card", _USUAL_CARD, False),
     ("card", _ANY_CARD, True),
 ))
+#: Draws after which a surrogate may equal other real data.
+_AVOIDING = 12
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -313,6 +315,8 @@ def _redrawn(values: DataFrame, key: bytes) -> DataFrame:
     A surrogate clashes if it stands for several values or is itself a value
     of the corpus.  Of the values that share one, the first keeps it.  All
     others draw again until every surrogate stands for one value.
+    Where real data fills most numbers of a length, a value that has drawn
+    many times may take another's real number, so that this always ends.
     """
     spark = values.sparkSession
 
@@ -336,7 +340,8 @@ def _redrawn(values: DataFrame, key: bytes) -> DataFrame:
         claims = claims if settled is None else settled.unionByName(claims)
         first = claims.groupBy("class", "surrogate").agg(F.min(F.struct("round", "value")).alias("owner"))
         judged = claims.join(first, ["class", "surrogate"]).join(real, ["class", "surrogate"], "left").withColumn(
-            "good", (F.col("owner.round") == F.col("round")) & (F.col("owner.value") == F.col("value")) & F.col("real").isNull())
+            "good", (F.col("owner.round") == F.col("round")) & (F.col("owner.value") == F.col("value"))
+            & (F.col("real").isNull() | (F.lit(attempt >= _AVOIDING) & (F.col("surrogate") != F.col("value")))))
         judged = materialize(spark, judged.select("class", "kind", "value", "surrogate", "round", "good"), "surrogates")
         settled, waiting = judged.where("good").drop("good"), judged.where("NOT good").select("kind", "value")
         if waiting.isEmpty():

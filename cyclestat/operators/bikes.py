@@ -11,24 +11,43 @@ TIMED_RIDE = ["trip_id", "bikeid", "start_time", "stop_time", "from_station_id",
 _TIME = r"\A(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?(?: [AP]M)?\z"
 
 
+def _time_parts(text: str) -> Column:
+    return F.split(F.when(F.col(text).rlike(_TIME), F.col(text)), "[-/ :]")
+
+
+def _time_of(parts: Column) -> Column:
+    part = lambda number: F.get(parts, F.lit(number)).try_cast("int")
+    year_first = F.length(F.get(parts, F.lit(0))) == 4
+    year, month, day = (F.when(year_first, part(dashed)).otherwise(part(slashed)) for dashed, slashed in ((0, 2), (1, 0), (2, 1)))
+    half = F.element_at(parts, -1)
+    hour = F.when(~half.isin("AM", "PM"), part(3)).when(part(3).between(1, 12), part(3) % 12 + F.when(half == "PM", 12).otherwise(0))
+    second = F.coalesce(part(5), F.lit(0))
+    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, part(4), second))
+
+
 def local_time(text: str) -> Column:
     """A time written as month/day/year or year-month-day, then hours and minutes, perhaps seconds and AM or PM.
 
     NULL for any other text and for dates or times that do not exist.
     """
-    parts = F.split(F.when(F.col(text).rlike(_TIME), F.col(text)), "[-/ :]")
-    part = lambda number: F.get(parts, F.lit(number)).try_cast("int")
-    slashes = F.contains(F.col(text), F.lit("/"))
-    year, month, day = F.when(slashes, part(2)).otherwise(part(0)), F.when(slashes, part(0)).otherwise(part(1)), F.when(slashes, part(1)).otherwise(part(2))
-    half = F.when(F.endswith(F.col(text), F.lit("M")), F.element_at(parts, -1))
-    hour = F.when(half.isNull(), part(3)).when(part(3).between(1, 12), part(3) % 12 + F.when(half == "PM", 12).otherwise(0))
-    second = F.coalesce(part(5), F.lit(0))
-    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, part(4), second))
+    return _time_of(_time_parts(text))
+
+
+def read_times(trips: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Trip records with a :func:`local_time` column for each text column, e.g. ``{"start_time": "starttime"}``.
+
+    A text is split once a row.  The times come out of a one-row generator, so later filters and
+    aggregations test the finished time instead of reading the text anew each time they name it.
+    """
+    kept = [column for column in trips.columns if column not in texts]
+    split = trips.select(*kept, *[_time_parts(text).alias(f"_{time}") for time, text in texts.items()])
+    times = F.inline(F.array(F.struct(*[_time_of(F.col(f"_{time}")).alias(time) for time in texts])))
+    return split.select(*kept, times)
 
 
 def with_times(trips: DataFrame) -> DataFrame:
     """Trip records with ``start_time`` and ``stop_time``, and the ``reason`` why a record is no usable trip (else NULL)."""
-    timed = trips.withColumns({"start_time": local_time("starttime"), "stop_time": local_time("stoptime")})
+    timed = read_times(trips, {"start_time": "starttime", "stop_time": "stoptime"})
     return timed.withColumn("reason", F.when(~all_present(["trip_id"]), "no trip id").when(~all_present(["bikeid"]), "no bike id")
                             .when(F.col("start_time").isNull(), "unreadable start time").when(F.col("stop_time").isNull(), "unreadable stop time")
                             .when(F.col("stop_time") < F.col("start_time"), "stops before it starts"))
@@ -37,9 +56,9 @@ def with_times(trips: DataFrame) -> DataFrame:
 def timed_rides(timed: DataFrame) -> DataFrame:
     """One row per trip, from records with times (see :func:`with_times`); of a trip sent again the last file's version counts.
 
-    Equal records collapse in each task before they are shuffled.
+    All versions of a trip are brought together once; equal ones collapse there and the last file is found there.
     """
-    versions = timed.where("reason IS NULL").groupBy(*TIMED_RIDE).agg(F.max("source_file").alias("source_file"))
+    versions = timed.where("reason IS NULL").select(*TIMED_RIDE, "source_file").repartition("trip_id").distinct()
     latest = F.max("source_file").over(Window.partitionBy("trip_id"))
     return versions.withColumn("latest", latest).where(F.col("source_file").eqNullSafe(F.col("latest"))).select(*TIMED_RIDE)
 

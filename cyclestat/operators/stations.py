@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestat.functions.text import all_present, present
-from cyclestat.operators.bikes import local_time
+from cyclestat.operators.bikes import read_times
 from cyclestat.plans.common import materialize
 
 _STEPS = 5
@@ -127,7 +127,7 @@ def departure_spells(trips: DataFrame, limit_hours: int) -> DataFrame:
     Departures within one stretch are never further apart than the limit, so
     nothing between the first and the last of them can be a silence.
     """
-    departures = trips.select("from_station_id", local_time("starttime").alias("start_time")).where(present("from_station_id"))
+    departures = read_times(trips.select("from_station_id", "starttime"), {"start_time": "starttime"}).where(present("from_station_id"))
     stretch = F.window("start_time", f"{limit_hours} hours").start.alias("stretch")
     return departures.groupBy("from_station_id", stretch).agg(F.min("start_time").alias("first"), F.max("start_time").alias("last"))
 

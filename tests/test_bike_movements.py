@@ -35,3 +35,8 @@ def test_unusable_records_keep_their_reason(spark, data_root, scratch):
     unusable = spark.read.parquet(f"{scratch}/timed/unusable")
     assert rides.count() and {row[0] for row in unusable.select("reason").distinct().collect()} >= {"unreadable start time", "unreadable stop time"}
     assert unusable.where("reason IS NULL").count() == 0
+
+
+def test_each_time_text_is_read_once(spark, data_root):
+    plan = bikes.rides_with_times(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(") == 2

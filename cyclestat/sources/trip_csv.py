@@ -8,9 +8,9 @@ differs between exports.
 Two inputs are supported:
 
 * a table of whole files (``file_name``, ``body``), parsed with
-  :func:`parse_trip_files` -- one Arrow batch of file bodies at a time, in
-  parallel across Spark tasks; a file is the unit of work, as in any
-  multi-line CSV reader;
+  :func:`parse_trip_files` -- in parallel across Spark tasks, each of which
+  holds the records of a few thousand lines at a time; a file is the unit of
+  work, as in any multi-line CSV reader;
 * CSV files in a folder, streamed by Spark's own reader, so that a file may be
   larger than memory (:func:`read_trip_csv`).
 """
@@ -20,6 +20,8 @@ from __future__ import annotations
 import csv
 import io
 import re
+from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +42,12 @@ PARSED_RECORD = T.StructType(
     + [T.StructField("header", T.StringType())]
 )
 
+# Records that a task holds before it hands them on.
+_BATCH_RECORDS = 4096
 _BOM = "﻿"
 
 
-def split_records(body: str) -> list[list[str]]:
+def iter_records(body: str) -> Iterator[list[str]]:
     """CSV records of one file body; blank lines give no record and a leading BOM is dropped.
 
     Lines end in LF or CRLF.  A CR anywhere else is data, but Python's reader
@@ -56,8 +60,14 @@ def split_records(body: str) -> list[list[str]]:
         stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in body)
         body = re.sub(r"\r(?!\n)", stand_in, body)
     reader = csv.reader(io.StringIO(body, newline=""), delimiter=",", quotechar='"', doublequote=True)
-    records = [record for record in reader if record]
-    return [[field.replace(stand_in, "\r") for field in record] for record in records] if lone else records
+    for record in reader:
+        if record:
+            yield [field.replace(stand_in, "\r") for field in record] if lone else record
+
+
+def split_records(body: str) -> list[list[str]]:
+    """All records of :func:`iter_records`."""
+    return list(iter_records(body))
 
 
 def _parse_batches(batches):
@@ -67,28 +77,20 @@ def _parse_batches(batches):
         + [(name, pa.string()) for name in TRIP_FIELDS]
         + [("header", pa.string())]
     )
+
+    def rows(name, body):
+        records = iter_records(body) if body is not None else iter(())
+        # A file without any record still reports itself, with no header.
+        header = next(records, None)
+        yield (name, 0, len(header or []), *[None] * width, None if header is None else ",".join(header))
+        for i, record in enumerate(records, 1):
+            yield (name, i, len(record), *record[:width], *[None] * (width - len(record)), None)
+
     for batch in batches:
-        names = batch.column("file_name").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        file_col, no_col, n_col, header_col = [], [], [], []
-        field_cols = [[] for _ in range(width)]
-        for name, body in zip(names, bodies):
-            records = split_records(body) if body is not None else []
-            if not records:
-                # A file without any record still reports itself, with no header.
-                records = [None]
-            for i, record in enumerate(records):
-                file_col.append(name)
-                no_col.append(i)
-                n_col.append(0 if record is None else len(record))
-                header_col.append(",".join(record) if i == 0 and record is not None else None)
-                padded = (record or [])[:width]
-                for j in range(width):
-                    field_cols[j].append(padded[j] if j < len(padded) and i > 0 else None)
-        arrays = [pa.array(file_col, pa.string()), pa.array(no_col, pa.int64()), pa.array(n_col, pa.int32())]
-        arrays += [pa.array(col, pa.string()) for col in field_cols]
-        arrays.append(pa.array(header_col, pa.string()))
-        yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        files = (row for name, body in zip(batch.column("file_name"), batch.column("body")) for row in rows(name.as_py(), body.as_py()))
+        for some in batched(files, _BATCH_RECORDS):
+            columns = zip(*some, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow_schema, strict=True)], schema=arrow_schema)
 
 
 def parse_trip_files(trip_files: DataFrame) -> DataFrame:

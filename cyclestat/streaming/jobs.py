@@ -332,15 +332,25 @@ def stream_dedup_trip_records(spark: SparkSession, tables_dir: str, out_dir: str
                               max_files: int | None = None) -> DataFrame:
     """Drop exact re-deliveries of trip records, however far apart the copies arrive.
 
-    The state store keeps every distinct row seen (keyed by all thirteen
-    columns, NULL equal to NULL), spread over the state partitions; use the
-    RocksDB state store provider for large inputs.
+    Records are equal if all thirteen columns are, NULL equal to NULL.  The
+    written records are the memory of what was seen: each micro-batch drops
+    its own copies and those of earlier batches by a join, so that no
+    executor has to hold all distinct records.
     """
     out_dir = out_dir or new_output_dir(spark, "stream_dedup_trip_records")
+    path, key = f"{out_dir}/records", [*TRIP_FIELDS, "source_file"]
     records = stream_table(spark, tables_dir, "trip_records", max_files)
-    distinct = records.dropDuplicates([*TRIP_FIELDS, "source_file"])
-    run_to_end(distinct.writeStream.format("parquet").option("path", f"{out_dir}/records"), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/records")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.repartition(*key).dropDuplicates(key)
+        earlier = [f"{path}/{name}" for name in list_children(spark, path) if name.startswith("batch=") and int(name[6:]) < batch_id]
+        if earlier:
+            seen = spark.read.schema(records.schema).parquet(*earlier).select(*[F.col(c).alias(f"_{c}") for c in key])
+            fresh = fresh.join(seen, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]), "left_anti")
+        _write_batch(fresh, path, batch_id)
+
+    run_to_end(records.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
+    return read_batches(spark, path, records.schema)
 
 
 SPELLS = T.StructType([

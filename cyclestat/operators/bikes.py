@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestat.functions.text import all_present, present
+from cyclestat.operators.rides import latest_versions
 
 TIMED_RIDE = ["trip_id", "bikeid", "start_time", "stop_time", "from_station_id", "to_station_id", "usertype"]
 _TIME = r"\A(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?(?: [AP]M)?\z"
@@ -58,9 +59,7 @@ def timed_rides(timed: DataFrame) -> DataFrame:
 
     All versions of a trip are brought together once; equal ones collapse there and the last file is found there.
     """
-    versions = timed.where("reason IS NULL").select(*TIMED_RIDE, "source_file").repartition("trip_id").distinct()
-    latest = F.max("source_file").over(Window.partitionBy("trip_id"))
-    return versions.withColumn("latest", latest).where(F.col("source_file").eqNullSafe(F.col("latest"))).select(*TIMED_RIDE)
+    return latest_versions(timed.where("reason IS NULL").select(*TIMED_RIDE, "source_file")).select(*TIMED_RIDE)
 
 
 def bike_relocations(rides: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ within ``sqrt(2 - 2c)`` of each other, the epsilon.  The vectors are sorted by
 the cells that a grid of that width makes on their leading principal
 dimensions, and cut into intervals of the sequence.  Two intervals are joined
 by halving them until they are small enough to compare, skipping every two
-parts whose bounds lie further apart than epsilon.  Equal vectors are compared
-once, and links are counted where they are found, never listed.
+parts whose bounds lie further apart than epsilon.  The intervals are written
+once and read again for each comparison, so the disk space grows with the
+vectors, not with the pairs of intervals.  Equal vectors are compared once, and
+links are counted where they are found, never listed.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cyclestat.llm.components import connected_components, merge_labels
 from cyclestat.plans.common import materialize
@@ -23,22 +26,25 @@ from cyclestat.sources.tables import read_table
 DIMENSIONS = 8
 _LEAF = 512
 _FOUND = "id long, links long, root long"
-_INTERVALS = "number long, low binary, high binary, ids binary, copies binary, vectors binary"
+_INTERVALS = "number long, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
 
 
-def _directions(column, width: int) -> np.ndarray:
+def _directions(values: np.ndarray, width: int) -> np.ndarray:
     """Unit vectors in double precision."""
-    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    vectors = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+    vectors = values.astype(np.float64).reshape(-1, width)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _numbers(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
 def principal_axes(vectors: DataFrame, width: int, count: int = DIMENSIONS) -> np.ndarray:
     """Directions in which the unit vectors of ``vector`` vary most, as columns."""
     def moments(batches):
         for batch in batches:
-            found = _directions(batch.column("vector"), width)
+            found = _directions(_numbers(batch.column("vector")), width)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([len(found)]), pa.array([found.sum(axis=0)]), pa.array([(found.T @ found).ravel()])], ["n", "sums", "products"])
 
@@ -90,17 +96,31 @@ def _close_parts(left: _Interval, right: _Interval, epsilon: float):
             pending += [(a, half) for half in b.halves()]
 
 
-def _links_of_length(distinct: DataFrame, width: int, least_cosine: float, interval_rows: int) -> DataFrame:
+def _pairs(intervals: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
+    """Every two intervals whose bounds lie within epsilon, once, and each interval with itself."""
+    one, other = (intervals.select(*[F.col(name).alias(f"{name}_{side}") for name in intervals.columns]) for side in "ab")
+    gaps = [F.greatest(F.lit(0.0), F.col("low_a")[place] - F.col("high_b")[place], F.col("low_b")[place] - F.col("high_a")[place]) for place in range(dimensions)]
+    close = sum((gap * gap for gap in gaps), F.lit(0.0)) <= epsilon * epsilon
+    # Which of the two comes first alternates, so that all tasks get as many pairs.
+    first, second = F.col("number_a"), F.col("number_b")
+    once = (first == second) | ((first < second) == ((first + second) % 2 == 0))
+    return one.join(other.hint("shuffle_replicate_nl"), once & close)
+
+
+def _links_of_length(rows: DataFrame, width: int, least_cosine: float, interval_rows: int) -> DataFrame:
     """Links between different vectors of one length: ``id``, its number of ``links``, and the ``root`` it is linked to."""
-    spark = distinct.sparkSession
-    axes, epsilon = principal_axes(distinct, width), float(np.sqrt(2 - 2 * least_cosine)) + 1e-9
+    spark = rows.sparkSession
+    axes, epsilon = principal_axes(rows, width), float(np.sqrt(2 - 2 * least_cosine)) + 1e-9
+    distinct = rows.groupBy("digest").agg(F.first("vector").alias("vector"), F.min("vec_id").alias("id"), F.count("*").alias("copies")).drop("digest")
+    kind = distinct.schema["vector"].dataType.elementType.simpleString()
+    number_type = np.float32 if kind == "float" else np.float64
 
     def place(batches):
         for batch in batches:
-            cells = np.floor(_directions(batch.column("vector"), width) @ axes / epsilon).astype(np.int32)
+            cells = np.floor(_directions(_numbers(batch.column("vector")), width) @ axes / epsilon).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cells), pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
 
-    placed = distinct.mapInArrow(place, "vector array<double>, id long, copies long, cells array<int>")
+    placed = distinct.mapInArrow(place, f"vector array<{kind}>, id long, copies long, cells array<int>")
     ordered = placed.repartitionByRange("cells", "id").sortWithinPartitions("cells", "id").withColumn("part", F.spark_partition_id())
 
     def pack(batches):
@@ -108,54 +128,50 @@ def _links_of_length(distinct: DataFrame, width: int, least_cosine: float, inter
         for batch in batches:
             for start in range(0, batch.num_rows, interval_rows):
                 part = batch.slice(start, interval_rows)
-                vectors = _directions(part.column("vector"), width)
-                places = vectors @ axes
-                columns = (places.min(axis=0), places.max(axis=0), part.column("id").to_numpy(), part.column("copies").to_numpy(), vectors)
+                vectors = _numbers(part.column("vector"))
+                places = _directions(vectors, width) @ axes
+                columns = (part.column("id").to_numpy(), part.column("copies").to_numpy(), vectors)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([(part.column("part")[0].as_py() << 32) + number]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)],
+                    [pa.array([(part.column("part")[0].as_py() << 32) + number]), pa.array([places.min(axis=0)]), pa.array([places.max(axis=0)]),
+                     *(pa.array([x.tobytes()], pa.binary()) for x in columns)],
                     ["number", "low", "high", "ids", "copies", "vectors"])
                 number += 1
 
-    intervals = materialize(spark, ordered.mapInArrow(pack, _INTERVALS), "embeddings")
-    # Two bounds per interval of thousands of vectors: a few megabytes for a thousand million vectors.
-    bounds = intervals.select("number", "low", "high").orderBy("number").toPandas()
-    boxes = spark.sparkContext.broadcast((bounds["number"].to_numpy(dtype=np.int64), *(
-        np.frombuffer(b"".join(bounds[side]), dtype=np.float64).reshape(len(bounds), axes.shape[1]) for side in ("low", "high"))))
+    def side(row: dict, name: str) -> _Interval:
+        vectors = _directions(np.frombuffer(row[f"vectors_{name}"], dtype=number_type), width)
+        return _Interval(np.frombuffer(row[f"ids_{name}"], dtype=np.int64), np.frombuffer(row[f"copies_{name}"], dtype=np.int64), vectors, vectors @ axes)
 
-    def deal(batches):
-        numbers, low, high = boxes.value
+    def join(batches):
         for batch in batches:
-            for row in range(batch.num_rows):
-                part = batch.slice(row, 1)
-                own = int(np.searchsorted(numbers, part.column("number")[0].as_py()))
-                for other in np.flatnonzero(_distance(low[own], high[own], low, high) <= epsilon).tolist():
-                    yield pa.RecordBatch.from_arrays([pa.array([min(own, other)]), pa.array([max(own, other)]), *part.columns[3:], part.column("number")],
-                                                     ["first", "second", "ids", "copies", "vectors", "number"])
-
-    def join(table):
-        sides = []
-        for row in table.sort_by("number").to_pylist():
-            vectors = np.frombuffer(row["vectors"], dtype=np.float64).reshape(-1, width)
-            sides.append(_Interval(np.frombuffer(row["ids"], dtype=np.int64), np.frombuffer(row["copies"], dtype=np.int64), vectors, vectors @ axes))
-        ids = np.unique(np.concatenate([side.ids for side in sides]))
-        links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for a, b in _close_parts(sides[0], sides[-1], epsilon):
-            near = a.vectors @ b.vectors.T >= least_cosine
-            if a is b:
-                np.fill_diagonal(near, False)
-            left, right = np.nonzero(near)
-            if not len(left):
-                continue
-            rows_of, columns_of = np.searchsorted(ids, a.ids), np.searchsorted(ids, b.ids)
-            np.add.at(links, rows_of, near @ b.copies)
-            if a is not b:
-                np.add.at(links, columns_of, a.copies @ near)
-            labels = merge_labels(labels, rows_of[left], columns_of[right])
-        found = np.flatnonzero(links)
-        return pa.table({"id": ids[found], "links": links[found], "root": ids[labels[found]]})
-
-    pairs = intervals.mapInArrow(deal, "first long, second long, ids binary, copies binary, vectors binary, number long")
-    return materialize(spark, pairs.groupBy("first", "second").applyInArrow(join, _FOUND), "embeddings")
+            for number in range(batch.num_rows):
+                row, = batch.slice(number, 1).to_pylist()
+                one = side(row, "a")
+                found = _links_between(one, one if row["number_a"] == row["number_b"] else side(row, "b"), epsilon, least_cosine)
+                if found.num_rows:
+                    yield found
+
+    intervals = materialize(spark, ordered.mapInArrow(pack, _INTERVALS), "embeddings")
+    return materialize(spark, _pairs(intervals, axes.shape[1], epsilon).mapInArrow(join, _FOUND), "embeddings")
+
+
+def _links_between(one: _Interval, other: _Interval, epsilon: float, least_cosine: float) -> pa.RecordBatch:
+    """Number of links of each linked vector of two intervals, and the smallest one that it reaches there."""
+    ids = np.unique(np.concatenate([one.ids, other.ids]))
+    links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+    for a, b in _close_parts(one, other, epsilon):
+        near = a.vectors @ b.vectors.T >= least_cosine
+        if a is b:
+            np.fill_diagonal(near, False)
+        left, right = np.nonzero(near)
+        if not len(left):
+            continue
+        rows_of, columns_of = np.searchsorted(ids, a.ids), np.searchsorted(ids, b.ids)
+        np.add.at(links, rows_of, near @ b.copies)
+        if a is not b:
+            np.add.at(links, columns_of, a.copies @ near)
+        labels = merge_labels(labels, rows_of[left], columns_of[right])
+    found = np.flatnonzero(links)
+    return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found]), pa.array(ids[labels[found]])], ["id", "links", "root"])
 
 
 def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id",
@@ -172,22 +188,26 @@ def link_embeddings(embeddings: DataFrame, least_cosine: float = 0.9, id_column:
     and different vectors of one id share a group.  Other columns are not carried.
     """
     spark = embeddings.sparkSession
-    rows = embeddings.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    single = embeddings.schema[vector_column].dataType.elementType == T.FloatType()
+    vector = F.col(vector_column) if single else F.col(vector_column).cast("array<double>")
+    rows = embeddings.select(F.col(id_column).cast("long").alias("vec_id"), vector.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
-    rows = rows.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("vector")).alias("vector"))
-    distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(spark, distinct, "embeddings")
+    # Equal vectors meet by their digest, which takes a fraction of the space of the vectors.
+    rows = rows.select("vec_id", F.when(F.coalesce(usable, F.lit(False)), F.col("vector")).alias("vector")).withColumn(
+        "digest", F.unhex(F.sha2(F.col("vector").cast("string").cast("binary"), 256)))
+    compared = rows.where("vector IS NOT NULL")
 
     found = spark.createDataFrame([], _FOUND)
-    for width, in distinct.select(F.size("vector").alias("width")).distinct().orderBy("width").collect():
-        found = found.unionByName(_links_of_length(distinct.where(F.size("vector") == width), width, least_cosine, interval_rows))
+    for width, in compared.select(F.size("vector").alias("width")).distinct().orderBy("width").collect():
+        found = found.unionByName(_links_of_length(compared.where(F.size("vector") == width), width, least_cosine, interval_rows))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    distinct = compared.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     groups = distinct.join(links, "id", "left").join(components, "id", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-    result = rows.join(groups, "vector", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                                                        F.coalesce("component_id", "vec_id").alias("component_id"))
+        "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    result = rows.select("vec_id", "digest").join(groups, "digest", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 

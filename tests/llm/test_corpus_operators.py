@@ -121,6 +121,14 @@ def test_embedding_links_match_brute_force(spark):
     assert embedding_links.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_intervals_meet_once_without_a_shuffle(spark):
+    intervals = spark.createDataFrame([(n, [float(n)], [n + 0.5]) for n in range(6)], "number long, low array<double>, high array<double>")
+    pairs = embedding_links._pairs(intervals, 1, 2.0)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    got = sorted(tuple(sorted(row)) for row in pairs.select("number_a", "number_b").collect())
+    assert got == [(a, b) for a in range(6) for b in range(a, min(a + 3, 6))]
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 0.0, 1.0]), (4, [1.0, 2.0]), (5, [1.0, 2.0]), (6, [2.0, 4.1]), (7, [3.0]), (8, [1.0]), (9, [-1.0])]
     got = by_id(embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")

@@ -31,20 +31,23 @@ def flow_rank(rides: DataFrame, damping: float = 0.85, precision: float = 1e-8)
     ends = flows.select(F.col("from_station_id").alias("station_id"), F.col("trips").alias("departures"), zero.alias("arrivals")).unionByName(
         flows.select(F.col("to_station_id").alias("station_id"), zero.alias("departures"), F.col("trips").alias("arrivals")))
     stations = materialize(spark, ends.groupBy("station_id").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")), "flow_rank")
-    shares = materialize(spark, flows.join(stations, flows["from_station_id"] == stations["station_id"]).select(
-        "from_station_id", "to_station_id", (damping * F.col("trips") / F.col("departures")).alias("share")), "flow_rank")
-
-    ranks = stations.select("station_id", F.lit(1.0).alias("flow"))
+    moves = flows.join(stations, flows["from_station_id"] == stations["station_id"]).select(
+        "from_station_id", "to_station_id", (damping * F.col("trips") / F.col("departures")).alias("share"), F.lit(False).alias("stays"))
+    # One more row from each station to itself moves nothing.  It keeps stations without arrivals, and their flow before the step.
+    stays = stations.select(F.col("station_id").alias("from_station_id"), F.col("station_id").alias("to_station_id"), F.lit(0.0).alias("share"), F.lit(True).alias("stays"))
+    shares = materialize(spark, moves.unionByName(stays), "flow_rank")
+
+    # If trips depart everywhere, this is the mean of the flows sought.  What is left to correct then fades much faster than by damping alone.
+    ranks = stations.select("station_id", F.lit(1 / (1 - damping)).alias("flow"))
     while True:
         for _ in range(_STEPS):
             before = ranks.select(F.col("station_id").alias("from_station_id"), F.col("flow").alias("before"))
-            moved = shares.join(before, "from_station_id").groupBy(F.col("to_station_id").alias("station_id")).agg(F.sum(F.col("share") * F.col("before")).alias("moved"))
-            ranks = ranks.select("station_id", F.col("flow").alias("last")).join(moved, "station_id", "left").select(
-                "station_id", "last", (1 + F.coalesce("moved", F.lit(0.0))).alias("flow"))
+            ranks = shares.join(before, "from_station_id").groupBy(F.col("to_station_id").alias("station_id")).agg(
+                F.max(F.when(F.col("stays"), F.col("before"))).alias("last"), (1 + F.sum(F.col("share") * F.col("before"))).alias("flow"))
         ranks = materialize(spark, ranks, "flow_rank")
-        # Flows only grow, and what is still to come is at most the last growth carried on by all flows.
-        growth, most, total = ranks.agg(F.max((F.col("flow") - F.col("last")) / F.col("flow")), F.max("flow"), F.sum("flow")).first()
-        if growth is None or growth * most <= precision:
+        # What is still to come is at most the last change carried on by all flows.
+        change, most, total = ranks.agg(F.max(F.abs(F.col("flow") - F.col("last")) / F.col("flow")), F.max("flow"), F.sum("flow")).first()
+        if change is None or change * most <= precision:
             return stations.join(ranks, "station_id").select("station_id", "departures", "arrivals", (F.col("flow") / F.lit(total or 1.0)).alias("rank"))
 
 

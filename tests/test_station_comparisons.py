@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cyclestat.operators import facts, sketches, stations
 from cyclestat.plans import bikes
+from cyclestat.plans.common import materialize
 from cyclestat.schemas import DAILY_RIDES, DAILY_WEATHER
 
 
@@ -49,6 +50,15 @@ def test_flow_rank_solves_its_equations(spark):
     assert stations.flow_rank(spark.createDataFrame([], "from_station_id string, to_station_id string")).count() == 0
 
 
+def test_flow_rank_of_a_busy_network_takes_few_steps(spark, monkeypatch):
+    # Made-up trips between all pairs of twelve stations, some far busier than others.
+    trips = [(str(a), str(b)) for a in range(12) for b in range(12) for _ in range(1 + a * b % 7)]
+    written = []
+    monkeypatch.setattr(stations, "materialize", lambda *given: written.append(given) or materialize(*given))
+    ranks = stations.flow_rank(spark.createDataFrame(trips, "from_station_id string, to_station_id string"))
+    assert abs(ranks.agg({"rank": "sum"}).first()[0] - 1) < 1e-9 and len(written) <= 8
+
+
 def test_best_runs_match_every_split():
     rng = np.random.default_rng(9)
     for _ in range(20):

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestat.functions.text import all_present, present
-from cyclestat.operators.rides import latest_versions
 
 TIMED_RIDE = ["trip_id", "bikeid", "start_time", "stop_time", "from_station_id", "to_station_id", "usertype"]
 _TIME = r"\A(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?(?: [AP]M)?\z"
@@ -57,9 +56,13 @@ def with_times(trips: DataFrame) -> DataFrame:
 def timed_rides(timed: DataFrame) -> DataFrame:
     """One row per trip, from records with times (see :func:`with_times`); of a trip sent again the last file's version counts.
 
-    All versions of a trip are brought together once; equal ones collapse there and the last file is found there.
+    All versions of a trip are brought together and sorted once: the last file's come first, and equal ones follow each other.
     """
-    return latest_versions(timed.where("reason IS NULL").select(*TIMED_RIDE, "source_file")).select(*TIMED_RIDE)
+    versions = timed.where("reason IS NULL").select(*TIMED_RIDE, "source_file").repartition("trip_id")
+    in_order = Window.partitionBy("trip_id").orderBy(F.desc("source_file"), *TIMED_RIDE[1:])
+    placed = versions.select("*", F.first("source_file").over(in_order).alias("latest"), F.rank().over(in_order).alias("rank"), F.row_number().over(in_order).alias("row"))
+    # Equal versions share the rank of the first of them.
+    return placed.where(F.col("source_file").eqNullSafe(F.col("latest")) & (F.col("rank") == F.col("row"))).select(*TIMED_RIDE)
 
 
 def bike_relocations(rides: DataFrame) -> DataFrame:

@@ -40,3 +40,14 @@ def test_unusable_records_keep_their_reason(spark, data_root, scratch):
 def test_each_time_text_is_read_once(spark, data_root):
     plan = bikes.rides_with_times(spark, f"{data_root}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE(") == 2
+
+
+def test_versions_of_a_trip_are_sorted_once(spark):
+    # Made-up trips: one sent again with another end, one with a repeated row, one known from a nameless file only.
+    rows = [("1", "x", "a.csv"), ("1", "y", "b.csv"), ("1", "y", "b.csv"), ("1", None, "b.csv"), ("2", "x", "a.csv"), ("2", "x", "a.csv"), ("3", "x", None), ("3", "x", None), ("4", "x", None), ("4", "z", "a.csv")]
+    records = spark.createDataFrame(rows, "trip_id string, to_station_id string, source_file string").selectExpr(
+        "*", "'7' AS bikeid", "'1/2/2014 9:05' AS starttime", "'1/2/2014 9:10' AS stoptime", "'s' AS from_station_id", "NULL AS usertype")
+    rides = B.timed_rides(B.with_times(records))
+    assert sorted((row["trip_id"], row["to_station_id"] or "") for row in rides.collect()) == [("1", ""), ("1", "y"), ("2", "x"), ("3", "x"), ("4", "z")]
+    plan = B.timed_rides(B.with_times(records))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan

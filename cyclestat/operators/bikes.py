@@ -112,8 +112,9 @@ def station_bike_need(rides: DataFrame) -> DataFrame:
     """Per station and day, the bikes and free docks that must be there at midnight so that it never runs empty or full."""
     ends = F.explode(F.array(F.struct(F.col("from_station_id").alias("station_id"), F.col("start_time").alias("moment"), F.lit(1).alias("departures"), F.lit(0).alias("arrivals")),
                              F.struct(F.col("to_station_id").alias("station_id"), F.col("stop_time").alias("moment"), F.lit(0).alias("departures"), F.lit(1).alias("arrivals"))))
-    moments = rides.select(ends.alias("end")).select("end.*").where(present("station_id")).groupBy("station_id", "moment").agg(
-        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")).withColumn("day", F.to_date("moment"))
+    # Brought together by station and day once, which serves all steps below.
+    events = rides.select(ends.alias("end")).select("end.*").where(present("station_id")).withColumn("day", F.to_date("moment")).repartition("station_id", "day")
+    moments = events.groupBy("station_id", "day", "moment").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     so_far = Window.partitionBy("station_id", "day").orderBy("moment")
     balance = moments.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
     return balance.groupBy("station_id", "day").agg(

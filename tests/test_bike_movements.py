@@ -51,3 +51,10 @@ def test_versions_of_a_trip_are_sorted_once(spark):
     assert sorted((row["trip_id"], row["to_station_id"] or "") for row in rides.collect()) == [("1", ""), ("1", "y"), ("2", "x"), ("3", "x"), ("4", "z")]
     plan = B.timed_rides(B.with_times(records))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_station_events_are_brought_together_once(spark):
+    rides = spark.range(3).selectExpr("timestamp_ntz '2014-01-02 09:05:00' AS start_time", "timestamp_ntz '2014-01-03 09:05:00' AS stop_time",
+                                      "CAST(id AS STRING) AS from_station_id", "'1' AS to_station_id")
+    plan = B.station_bike_need(rides)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

@@ -12,7 +12,11 @@ _TIME = r"\A(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}) [0
 
 
 def _time_parts(text: str) -> Column:
-    return F.split(F.when(F.col(text).rlike(_TIME), F.col(text)), "[-/ :]")
+    # Splitting at a single character needs no regular expression, which would be compiled anew for each text.
+    spaced = F.when(F.col(text).rlike(_TIME), F.col(text))
+    for mark in "-/:":
+        spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _time_of(parts: Column) -> Column:

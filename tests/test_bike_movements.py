@@ -42,6 +42,11 @@ def test_each_time_text_is_read_once(spark, data_root):
     assert plan.count("RLIKE(") == 2
 
 
+def test_times_are_split_at_single_characters(spark):
+    plan = spark.range(1).selectExpr("CAST(id AS STRING) AS text").select(B.local_time("text"))._jdf.queryExecution().analyzed().toString()
+    assert "[-/ :]" not in plan and ",  , -1)" in plan
+
+
 def test_versions_of_a_trip_are_sorted_once(spark):
     # Made-up trips: one sent again with another end, one with a repeated row, one known from a nameless file only.
     rows = [("1", "x", "a.csv"), ("1", "y", "b.csv"), ("1", "y", "b.csv"), ("1", None, "b.csv"), ("2", "x", "a.csv"), ("2", "x", "a.csv"), ("3", "x", None), ("3", "x", None), ("4", "x", None), ("4", "z", "a.csv")]

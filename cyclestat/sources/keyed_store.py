@@ -40,7 +40,9 @@ def publish(batch: DataFrame, store_path: str, key: str = "key") -> None:
     batch = batch.persist()
     try:
         check_unique_keys(batch, key)
-        store = VersionedTable(batch.sparkSession, store_path, batch.schema)
+        # A folder name cannot tell an empty text from NULL, so only whole numbers name folders.
+        folders_by = (key,) if isinstance(batch.schema[key].dataType, T.IntegralType) else ()
+        store = VersionedTable(batch.sparkSession, store_path, batch.schema, folders_by=folders_by)
         store.upsert(store.next_version(), batch, [key])
     finally:
         batch.unpersist()

@@ -25,11 +25,13 @@ _PREFIX = "v="
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keep: int = 2):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keep: int = 2, folders_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keep = keep
+        # Columns whose values get folders of their own, so that a lookup reads only what it needs.
+        self.folders_by = folders_by
         self._written: list[int] = []
 
     def _dir(self, version: int) -> str:
@@ -52,7 +54,8 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._dir(versions[-1]))
 
     def write(self, version: int, df: DataFrame) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._dir(version))
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            self._dir(version), partitionBy=list(self.folders_by) or None)
         if version not in self._written:
             self._written.append(version)
         # Versions older than the newest `keep` are no longer read, not even
